@@ -165,13 +165,16 @@ def sales_with_attributes(
     customer_attrs: Sequence[str] = (),
     measures: Sequence[Column] = (),
 ) -> DataFrame:
-    """Sales lines joined to the dimension rows the fact would link them to, without numbering the
-    dimensions: each line meets every current product version of its product number and every dimension
-    row of its customer, exactly like the fact joined back to the dimensions on its keys.
+    """Sales at the fact's grain with dimension attributes, without numbering the dimensions.
 
-    With ``measures`` (partial aggregates over sales lines such as ``F.sum(...)``), lines are first
-    aggregated per (product key, customer id, ``group_by``), so the joins see one row per combination
-    instead of one per line; callers combine the partial measures after the join.
+    Each sales line meets every current product row of its product number and every dimension row of its
+    customer, exactly as the fact does (a product number under two categories, or a customer with two
+    location rows, multiplies the line) - so the result equals the fact joined back to its dimensions.
+
+    With ``measures`` (partial aggregates over silver sales columns such as ``F.sum("sls_sales")``), lines
+    are first aggregated per (product key, customer id, ``group_by``). The joins then see one row per
+    combination instead of one per line, and a hot product collapses in map-side partial aggregation;
+    callers combine the partial measures after the join.
     """
     sales = silver.sales
     if measures:
@@ -180,13 +183,10 @@ def sales_with_attributes(
         ).agg(*measures)
     else:
         sales = sales.withColumn("_prd", text.text_key("sls_prd_key")).withColumn("_cust", F.col("sls_cust_id"))
-    if product_attrs:
-        prod = product_rows(silver).select(text.text_key("product_number").alias("_pk"), *product_attrs)
-        sales = sales.join(prod, F.col("_prd") == F.col("_pk"), "left").drop("_pk")
-    if customer_attrs:
-        cust = customer_rows(silver).select(F.col("customer_id").alias("_ck"), *customer_attrs)
-        sales = sales.join(cust, F.col("_cust") == F.col("_ck"), "left").drop("_ck")
-    return sales
+    prod = product_rows(silver).select(text.text_key("product_number").alias("_pk"), *product_attrs)
+    sales = sales.join(prod, F.col("_prd") == F.col("_pk"), "left").drop("_pk")
+    cust = customer_rows(silver).select(F.col("customer_id").alias("_ck"), *customer_attrs)
+    return sales.join(cust, F.col("_cust") == F.col("_ck"), "left").drop("_ck")
 
 
 def sales_by_country_category(silver: Silver) -> DataFrame:

@@ -55,6 +55,11 @@ def products_from_bronze(crm_prd_info: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -
     """Every product version kept; key split into category id and product number, cost defaulted to 0,
     line decoded, and validity rebuilt: a version ends the day before the next version of the same raw key
     starts. The window runs over the full raw key before it is split."""
+    return products_with_raw_key(crm_prd_info, as_of).drop("_raw_key")
+
+
+def products_with_raw_key(crm_prd_info: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """:func:`products_from_bronze` plus the full raw product key as ``_raw_key``, which groups versions."""
     with_end = history.validity_intervals(
         crm_prd_info, text.text_key("prd_key"), start="prd_start_dt", order_tie="prd_id", end_name="_end"
     )
@@ -67,6 +72,7 @@ def products_from_bronze(crm_prd_info: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -
         text.decode_codes("prd_line", text.PRODUCT_LINE_CODES).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
         F.col("_end").alias("prd_end_dt"),
+        F.col("prd_key").alias("_raw_key"),
     )
     return _stamp(cleaned, as_of)
 

@@ -42,5 +42,6 @@ def truncating_div(numerator: str | Column, denominator: str | Column) -> Column
 def measure_violation(amount: str | Column, quantity: str | Column, price: str | Column) -> Column:
     """Amount, quantity or price NULL or <= 0, or amount != quantity * price."""
     a, q, p = col(amount), col(quantity), col(price)
-    bad = a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0) | (a != q * p)
+    product = q.cast("bigint") * p.cast("bigint")
+    bad = a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0) | (a.cast("bigint") != product)
     return F.coalesce(bad, F.lit(False))

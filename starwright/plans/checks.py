@@ -19,7 +19,7 @@ from starwright.plans.gold import Gold, gold_sources
 from starwright.plans.silver import AsOf, Silver, silver_sources
 from starwright.session import DEFAULT_AS_OF
 from starwright.sources.bronze import Bronze
-from starwright.sources.warehouse import Warehouse
+from starwright.sources.warehouse import warehouse_for
 
 #: Earliest plausible birthdate.
 OLDEST_BIRTHDATE = _dt.date(1924, 1, 1)
@@ -595,16 +595,16 @@ def run_reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile_layers(Bronze(spark, source_dir), silver_sources(spark, source_dir))
 
 
-def store_report(spark: SparkSession, report: DataFrame, name: str, root: str | None = None) -> DataFrame:
+def store_report(spark: SparkSession, source_dir: str, report: DataFrame, name: str) -> DataFrame:
     """Store a quality report as a table of the ``quality`` layer and return the stored rows."""
-    warehouse = Warehouse(spark, root)
+    warehouse = warehouse_for(spark, source_dir)
     warehouse.full_refresh(report, "quality", name)
     return warehouse.read("quality", name)
 
 
 def run_silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return store_report(spark, silver_quality_report(silver_sources(spark, source_dir)), "silver_quality_report")
+    return store_report(spark, source_dir, silver_quality_report(silver_sources(spark, source_dir)), "silver_quality_report")
 
 
 def run_gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return store_report(spark, gold_quality_report(gold_sources(spark, source_dir)), "gold_quality_report")
+    return store_report(spark, source_dir, gold_quality_report(gold_sources(spark, source_dir)), "gold_quality_report")

@@ -18,7 +18,7 @@ from starwright.operators import history
 from starwright.schemas import SILVER
 from starwright.session import DEFAULT_AS_OF
 from starwright.sources.bronze import Bronze
-from starwright.sources.warehouse import Warehouse
+from starwright.sources.warehouse import Warehouse, warehouse_for
 
 AsOf = _dt.datetime | _dt.date | str
 
@@ -177,7 +177,7 @@ def refresh_silver_table(
     spark: SparkSession, source_dir: str, name: str, as_of: AsOf = DEFAULT_AS_OF, root: str | None = None
 ) -> DataFrame:
     """Full refresh of one silver table from ``<source_dir>/<name>.parquet``; returns the stored table."""
-    warehouse = Warehouse(spark, root)
+    warehouse = warehouse_for(spark, source_dir, root)
     df = BUILDERS[name](Bronze(spark, source_dir)[name], as_of)
     warehouse.full_refresh(df.select(*SILVER[name].fieldNames()), "silver", name)
     return warehouse.read("silver", name)

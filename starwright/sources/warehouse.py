@@ -16,6 +16,7 @@ readable. Old versions are kept, so a reader that resolved a path keeps a consis
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -136,3 +137,12 @@ class Warehouse:
     def _point_view(self, layer: str, name: str, path: str) -> None:
         """Repoint the session view ``<layer>_<name>`` at a published version."""
         self.spark.read.parquet(path).createOrReplaceTempView(f"{layer}_{name}")
+
+
+def warehouse_for(spark: SparkSession, source_dir: str, root: str | None = None) -> Warehouse:
+    """The warehouse fed by one source folder: ``root`` if given, else a folder under the checkpoint
+    directory named after the source folder, so that warehouses of different sources never mix."""
+    if root:
+        return Warehouse(spark, root)
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return Warehouse(spark, f"{warehouse_root(spark)}/{digest}")

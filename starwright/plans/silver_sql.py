@@ -3,7 +3,9 @@ own names. Tests compare the Spark jobs with these statements; the run date is p
 
 AS_OF_SQL = "TIMESTAMP '2025-04-01 00:00:00'"
 
-SILVER_CUSTOMERS_SQL = f"""
+def silver_customers_sql(source: str = "crm_cust_info") -> str:
+    """Silver customers over any relation with the raw customer columns."""
+    return f"""
 SELECT cst_id, cst_key, trim(cst_firstname) AS cst_firstname, trim(cst_lastname) AS cst_lastname,
        CASE upper(trim(cst_marital_status)) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END
          AS cst_marital_status,
@@ -14,12 +16,17 @@ FROM (
     PARTITION BY cst_id
     ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST,
              cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
-  FROM crm_cust_info WHERE cst_id IS NOT NULL
+  FROM {source} WHERE cst_id IS NOT NULL
 ) ranked
 WHERE rn = 1
 """
 
-SILVER_PRODUCTS_SQL = f"""
+
+SILVER_CUSTOMERS_SQL = silver_customers_sql()
+
+def silver_products_sql(source: str = "crm_prd_info") -> str:
+    """Silver products over any relation with the raw product columns."""
+    return f"""
 SELECT prd_id,
        replace(substr(prd_key, 1, 5), '-', '_') AS cat_id,
        substr(prd_key, 7) AS prd_key,
@@ -32,9 +39,12 @@ SELECT prd_id,
                                      ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST) AS DATE) - 1
          AS prd_end_dt,
        {AS_OF_SQL} AS dwh_create_date
-FROM crm_prd_info
+FROM {source}
 """
 
+
+SILVER_PRODUCTS_SQL = silver_products_sql()
+
 _INT_DATE = (
     "CASE WHEN {c} BETWEEN 10000000 AND 99999999 "
     "THEN CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END"

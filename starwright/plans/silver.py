@@ -77,9 +77,11 @@ def products_with_raw_key(crm_prd_info: DataFrame, as_of: AsOf = DEFAULT_AS_OF)
     return _stamp(cleaned, as_of)
 
 
-def sales_from_bronze(crm_sales_details: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def sales_from_bronze(
+    crm_sales_details: DataFrame, as_of: AsOf = DEFAULT_AS_OF, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Every sales line kept; integer dates converted, amount and price repaired from the raw values in one
-    projection (so the two repairs never see each other's output)."""
+    projection (so the two repairs never see each other's output). ``carry`` columns pass through at the end."""
     cleaned = crm_sales_details.select(
         "sls_ord_num",
         "sls_prd_key",
@@ -90,8 +92,10 @@ def sales_from_bronze(crm_sales_details: DataFrame, as_of: AsOf = DEFAULT_AS_OF)
         measures.repaired_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         "sls_quantity",
         measures.derived_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
+        *carry,
     )
-    return _stamp(cleaned, as_of)
+    stamped = _stamp(cleaned, as_of)
+    return stamped.select(*[c for c in stamped.columns if c not in carry], *carry)
 
 
 def demographics_from_bronze(erp_cust_az12: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starwright.schemas import schema_of
+
 from starwright.functions.text import over_width
 from starwright.plans import checks
 from starwright.plans.gold import Gold
@@ -25,10 +27,7 @@ from starwright.sources import delivery
 from starwright.sources.bronze import Bronze
 from starwright.sources.warehouse import Warehouse, new_run_id, warehouse_for
 
-AUDIT_SCHEMA = StructType.fromDDL(
-    "run_id string, layer string, table_name string, rows_read bigint, rows_written bigint, status string, "
-    "error_message string, started_at timestamp_ntz, seconds bigint"
-)
+AUDIT_SCHEMA = schema_of(("run_id", "string"), ("layer", "string"), ("table_name", "string"), ("rows_read", "bigint"), ("rows_written", "bigint"), ("status", "string"), ("error_message", "string"), ("started_at", "timestamp_ntz"), ("seconds", "bigint"))
 
 SUCCESS, FAILED, SKIPPED = "success", "failed", "skipped"
 

@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starwright.schemas import schema_of
+
 from starwright.session import warehouse_root
 
-CATALOG_SCHEMA = StructType.fromDDL(
-    "layer string, table_name string, path string, version string, run_id string, "
-    "row_count bigint, published_at timestamp_ntz"
-)
+CATALOG_SCHEMA = schema_of(("layer", "string"), ("table_name", "string"), ("path", "string"), ("version", "string"), ("run_id", "string"), ("row_count", "bigint"), ("published_at", "timestamp_ntz"))
 
 
 def new_version() -> str:

@@ -100,3 +100,50 @@ def any_missing(columns: Sequence[str]) -> Column:
     for c in columns:
         out = out | F.col(c).isNull()
     return out
+
+
+def enrich(master: DataFrame, lookups: Sequence[tuple[DataFrame, str | Column, str | Column]]) -> DataFrame:
+    """Left-join each ``(lookup, master key, lookup key)`` in turn on text keys (case and trailing spaces
+    ignored). Every master row is kept; duplicate lookup keys multiply rows."""
+    out = master
+    for i, (lookup, master_key, lookup_key) in enumerate(lookups):
+        out = left_join_on_text_key(out, master_key, lookup, lookup_key, f"l{i}")
+    return out
+
+
+def lookup_surrogate_keys(
+    fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str, str, bool]]
+) -> DataFrame:
+    """Replace business keys by dimension keys: for each ``(dimension, fact column, dimension business key,
+    dimension surrogate key, text)`` left-join and add the surrogate key; unmatched facts keep a NULL key."""
+    out = fact
+    for i, (dim, fact_col, business_key, surrogate_key, is_text) in enumerate(dims):
+        k = f"_bk{i}"
+        side = dim.select(F.col(business_key).alias(k), surrogate_key)
+        if is_text:
+            out = left_join_on_text_key(out, fact_col, side, k, f"sk{i}").drop(k)
+        else:
+            out = out.join(side, F.col(fact_col) == F.col(k), "left").drop(k)
+    return out
+
+
+def orphan_keys(child: DataFrame, fk: Column, parent: DataFrame, pk: Column, nulls: str = NOT_IN) -> DataFrame:
+    """Child rows whose foreign key has no parent (see :func:`orphan_rows` for the NULL semantics)."""
+    return orphan_rows(child, fk, parent, pk, nulls)
+
+
+def unmatched_after_cleaning(child: DataFrame, key_expr: Column, parent: DataFrame, pk: Column) -> DataFrame:
+    """Try a key-cleaning rule on raw data: child rows whose cleaned key (text, case and trailing spaces
+    ignored) still matches no parent key, with NOT IN semantics. Adds the cleaned key as ``cleaned_key``."""
+    keyed = child.withColumn("cleaned_key", key_expr)
+    return orphan_rows(keyed, text_key("cleaned_key"), parent, text_key(pk))
+
+
+def missing_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Fact rows whose key matches no dimension row, NULL keys included."""
+    return orphan_rows(fact, F.col(key), dim, F.col(key), REPORT_NULLS)
+
+
+def star_connectivity(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fact rows missing any dimension (a NULL surrogate key), each once, with a flag per key."""
+    return fact.where(any_missing(keys)).withColumns({f"missing_{k.removesuffix('_key')}": F.col(k).isNull() for k in keys})

@@ -69,3 +69,8 @@ def extend_key_map(
     )
     top = key_map.agg(F.coalesce(F.max(surrogate_key), F.lit(0)).alias("_top")).first()["_top"]
     return dense_keys(new_keys, [business_key], surrogate_key, start=int(top) + 1).select(business_key, surrogate_key)
+
+
+def surrogate_keys(df: DataFrame, order_by: Sequence[str | Column], name: str) -> DataFrame:
+    """Dense keys 1..N in a total global order (see :func:`dense_keys`)."""
+    return dense_keys(df, order_by, name)

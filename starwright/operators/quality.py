@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions import dates, measures
 from starwright.functions.text import text_key, untrimmed
 
 
@@ -95,3 +96,80 @@ def count_violations(df: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     counted = df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).cast("bigint").alias(f"c{i}") for i, p in enumerate(checks.values())])
     stacked = ", ".join(f"'{name}', c{i}" for i, name in enumerate(checks))
     return counted.selectExpr(f"stack({len(checks)}, {stacked}) as (check, violations)")
+
+
+def missing_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows with a NULL in any of ``cols``."""
+    return df.where(any_true([F.col(c).isNull() for c in cols]))
+
+
+def negative_or_missing(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose value is NULL or below zero (zero passes)."""
+    return df.where(F.col(col).isNull() | (F.col(col) < 0))
+
+
+def date_order_violations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows where an earlier date is after its later date for any ``(earlier, later)`` pair; equal dates
+    and NULLs pass."""
+    return df.where(any_true([F.col(a) > F.col(b) for a, b in pairs]))
+
+
+def date_range_violations(df: DataFrame, col: str, low, as_of) -> DataFrame:
+    """Distinct dates before ``low`` or after the run date, with row counts."""
+    c = F.col(col)
+    return value_counts(df.where((c < F.lit(low)) | (c > dates.as_of_date(as_of))), [col])
+
+
+def malformed_int_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Raw integer dates <= 0 or not 8 characters long, per column and value, with row counts."""
+    melted = df.select(*cols).unpivot([], list(cols), "column_name", "raw_value")
+    return value_counts(melted.where(dates.malformed_int_date("raw_value")), ["column_name", "raw_value"])
+
+
+def measure_violations(df: DataFrame, amount: str, qty: str, price: str, distinct: bool = True) -> DataFrame:
+    """Rows breaking the amount rule (a value NULL or <= 0, or amount != quantity * price); with
+    ``distinct`` the distinct triples with row counts."""
+    rows = df.where(measures.measure_violation(amount, qty, price))
+    return value_counts(rows, [amount, qty, price]) if distinct else rows
+
+
+def before_after(df: DataFrame, keep: Sequence[str], rules: Mapping[str, Column]) -> DataFrame:
+    """Each row's raw value (``old_<col>``) beside its cleaned value, for every ruled column."""
+    cols = [F.col(c) for c in keep]
+    for name, rule in rules.items():
+        cols += [F.col(name).alias(f"old_{name}"), rule.alias(name)]
+    return df.select(*cols)
+
+
+def repair_summary(df: DataFrame, rules: Mapping[str, Column], context: Sequence[str] = ()) -> DataFrame:
+    """Distinct combinations of old and new values (plus ``context`` columns) over rows where any rule
+    changes its column, with row counts."""
+    pairs = df.select(*context, *[F.col(c).alias(f"old_{c}") for c in rules], *[r.alias(f"new_{c}") for c, r in rules.items()])
+    changed_any = any_true([changed(F.col(f"old_{c}"), F.col(f"new_{c}")) for c in rules])
+    return value_counts(pairs.where(changed_any), pairs.columns)
+
+
+def value_combinations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct combinations of ``cols``, sorted ascending with NULLs first."""
+    return sorted_listing(df, cols)
+
+
+def join_fanout(master: DataFrame, key: str, lookups: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Master keys that enrichment multiplies: per master key, matching row counts of each lookup
+    (``(lookup, master text key column, lookup text key column)``) and the product ``rows`` > 1. Counts
+    are aggregated per key first, so no multiplied rows are built."""
+    out = master.select(key, *{m for _, m, _ in lookups})
+    factors = []
+    for i, (lookup, master_key, lookup_key) in enumerate(lookups):
+        counts = lookup.groupBy(text_key(lookup_key).alias(f"_k{i}")).agg(F.count(F.lit(1)).alias(f"_n{i}"))
+        out = out.join(counts, text_key(master_key) == F.col(f"_k{i}"), "left").drop(f"_k{i}")
+        factors.append(F.greatest(F.coalesce(F.col(f"_n{i}"), F.lit(0)), F.lit(1)))
+    rows = factors[0]
+    for f in factors[1:]:
+        rows = rows * f
+    return out.withColumn("rows", rows.cast("bigint")).where(F.col("rows") > 1)
+
+
+def preview_rows(df: DataFrame, n: int = 1000, order_by: Sequence[str] | None = None) -> DataFrame:
+    """Any ``n`` rows, or the first ``n`` in ``order_by`` where the preview must be repeatable."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

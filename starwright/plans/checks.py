@@ -80,11 +80,7 @@ def sales_date_violations(silver: Silver) -> DataFrame:
 
 def malformed_int_dates(bronze: Bronze) -> DataFrame:
     """Raw integer dates that are <= 0 or not 8 characters long, per column and value."""
-    sales = bronze.sales
-    melted = sales.select(*SALES_DATES).unpivot([], list(SALES_DATES), "column_name", "raw_value")
-    return melted.where(dates.malformed_int_date("raw_value")).groupBy("column_name", "raw_value").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows")
-    )
+    return quality.malformed_int_dates(bronze.sales, SALES_DATES)
 
 
 def measure_violation_rows(df: DataFrame) -> DataFrame:
@@ -93,7 +89,7 @@ def measure_violation_rows(df: DataFrame) -> DataFrame:
 
 def measure_violations(silver: Silver) -> DataFrame:
     """Distinct (amount, quantity, price) triples still breaking the amount rule after cleaning."""
-    return quality.value_counts(measure_violation_rows(silver.sales), ["sls_sales", "sls_quantity", "sls_price"])
+    return quality.measure_violations(silver.sales, "sls_sales", "sls_quantity", "sls_price")
 
 
 def birthdate_out_of_range(c: Column, as_of: AsOf) -> Column:
@@ -101,8 +97,7 @@ def birthdate_out_of_range(c: Column, as_of: AsOf) -> Column:
 
 
 def birthdate_range_violations(silver: Silver, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    rows = silver.demographics.where(birthdate_out_of_range(F.col("bdate"), as_of))
-    return quality.value_counts(rows, ["bdate"])
+    return quality.date_range_violations(silver.demographics, "bdate", OLDEST_BIRTHDATE, as_of)
 
 
 def cost_missing_or_negative(c: Column) -> Column:
@@ -111,7 +106,7 @@ def cost_missing_or_negative(c: Column) -> Column:
 
 def product_cost_violations(bronze: Bronze) -> DataFrame:
     """Raw product versions with a missing or negative cost, beside the cleaned cost."""
-    return bronze.products.where(cost_missing_or_negative(F.col("prd_cost"))).select(
+    return quality.negative_or_missing(bronze.products, "prd_cost").select(
         "prd_id", "prd_key", "prd_cost", F.coalesce(F.col("prd_cost"), F.lit(0)).alias("clean_cost")
     )
 
@@ -125,7 +120,7 @@ def value_domain(silver: Silver) -> DataFrame:
 
 def value_combinations(silver: Silver) -> DataFrame:
     """Distinct (category, subcategory) pairs of current products, sorted."""
-    return quality.sorted_listing(gold_plan.product_rows(silver), ["category", "subcategory"])
+    return quality.value_combinations(gold_plan.product_rows(silver), ["category", "subcategory"])
 
 
 def country_listing(silver: Silver) -> DataFrame:
@@ -146,29 +141,27 @@ def source_conflicts(silver: Silver) -> DataFrame:
 
 def repair_summary(bronze: Bronze) -> DataFrame:
     """Distinct combinations of raw and repaired amount and price, for rows the repairs change."""
-    raw = bronze.sales
-    new_sales = measures.repaired_amount("sls_sales", "sls_quantity", "sls_price")
-    new_price = measures.derived_price("sls_sales", "sls_quantity", "sls_price")
-    pairs = raw.select(
-        F.col("sls_sales").alias("old_sales"), F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("old_price"), new_sales.alias("new_sales"), new_price.alias("new_price"),
-    ).where(quality.changed(F.col("old_sales"), F.col("new_sales")) | quality.changed(F.col("old_price"), F.col("new_price")))
-    return quality.value_counts(pairs, ["old_sales", "quantity", "old_price", "new_sales", "new_price"])
+    rules = {
+        "sls_sales": measures.repaired_amount("sls_sales", "sls_quantity", "sls_price"),
+        "sls_price": measures.derived_price("sls_sales", "sls_quantity", "sls_price"),
+    }
+    summary = quality.repair_summary(bronze.sales, rules, context=["sls_quantity"])
+    return summary.select(
+        F.col("old_sls_sales").alias("old_sales"), F.col("sls_quantity").alias("quantity"),
+        F.col("old_sls_price").alias("old_price"), F.col("new_sls_sales").alias("new_sales"),
+        F.col("new_sls_price").alias("new_price"), "rows",
+    )
 
 
 def before_after(bronze: Bronze) -> DataFrame:
     """Every raw sales line's dates and measures beside their cleaned values."""
-    raw = bronze.sales
-    return raw.select(
-        "sls_ord_num",
-        F.col("sls_order_dt").alias("old_sls_order_dt"), dates.int_to_date("sls_order_dt").alias("sls_order_dt"),
-        F.col("sls_ship_dt").alias("old_sls_ship_dt"), dates.int_to_date("sls_ship_dt").alias("sls_ship_dt"),
-        F.col("sls_due_dt").alias("old_sls_due_dt"), dates.int_to_date("sls_due_dt").alias("sls_due_dt"),
-        F.col("sls_sales").alias("old_sls_sales"),
-        measures.repaired_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
-        "sls_quantity",
-        F.col("sls_price").alias("old_sls_price"),
-        measures.derived_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
+    rules = {c: dates.int_to_date(c) for c in SALES_DATES}
+    rules["sls_sales"] = measures.repaired_amount("sls_sales", "sls_quantity", "sls_price")
+    rules["sls_price"] = measures.derived_price("sls_sales", "sls_quantity", "sls_price")
+    reviewed = quality.before_after(bronze.sales, ["sls_ord_num", "sls_quantity"], rules)
+    return reviewed.select(
+        "sls_ord_num", "old_sls_order_dt", "sls_order_dt", "old_sls_ship_dt", "sls_ship_dt", "old_sls_due_dt",
+        "sls_due_dt", "old_sls_sales", "sls_sales", "sls_quantity", "old_sls_price", "sls_price",
     )
 
 
@@ -213,17 +206,14 @@ def join_fanout(silver: Silver) -> DataFrame:
 
     Match counts are aggregated per key before meeting the customers, so no multiplied rows are built.
     """
-    demo = silver.demographics.groupBy(text.text_key("cid").alias("_dk")).agg(F.count(F.lit(1)).alias("_d"))
-    loc = silver.locations.groupBy(text.text_key("cid").alias("_lk")).agg(F.count(F.lit(1)).alias("_l"))
-    cust = silver.customers.select("cst_id", text.text_key("cst_key").alias("_ck"))
-    joined = cust.join(demo, F.col("_ck") == F.col("_dk"), "left").join(loc, F.col("_ck") == F.col("_lk"), "left")
-    d = F.coalesce(F.col("_d"), F.lit(0)).cast("bigint")
-    l = F.coalesce(F.col("_l"), F.lit(0)).cast("bigint")
-    rows = F.greatest(d, F.lit(1)) * F.greatest(l, F.lit(1))
-    return joined.select(
-        F.col("cst_id").alias("customer_id"), rows.cast("bigint").alias("rows"),
-        d.alias("demographics_rows"), l.alias("location_rows"),
-    ).where(F.col("rows") > 1)
+    fanout = quality.join_fanout(
+        silver.customers, "cst_id", [(silver.demographics, "cst_key", "cid"), (silver.locations, "cst_key", "cid")]
+    )
+    return fanout.select(
+        F.col("cst_id").alias("customer_id"), "rows",
+        F.coalesce(F.col("_n0"), F.lit(0)).cast("bigint").alias("demographics_rows"),
+        F.coalesce(F.col("_n1"), F.lit(0)).cast("bigint").alias("location_rows"),
+    )
 
 
 def _relationships(silver: Silver) -> list[tuple[str, DataFrame, Column, DataFrame, Column]]:
@@ -252,15 +242,14 @@ def unmatched_after_cleaning(bronze: Bronze) -> DataFrame:
     """Raw ERP ids and category prefixes that still fail to match after the key-cleaning rules."""
     cust_keys = bronze.customers
     tests = [
-        ("erp_cust_az12", bronze.demographics, "cid", text.strip_key_prefix("cid", "NAS"), cust_keys, text.text_key("cst_key")),
-        ("erp_loc_a101", bronze.locations, "cid", text.strip_key_separators("cid", "-"), cust_keys, text.text_key("cst_key")),
-        ("crm_prd_info", bronze.products, "prd_key", text.category_id_of("prd_key"), bronze.categories, text.text_key("id")),
+        ("erp_cust_az12", bronze.demographics, "cid", text.strip_key_prefix("cid", "NAS"), cust_keys, F.col("cst_key")),
+        ("erp_loc_a101", bronze.locations, "cid", text.strip_key_separators("cid", "-"), cust_keys, F.col("cst_key")),
+        ("crm_prd_info", bronze.products, "prd_key", text.category_id_of("prd_key"), bronze.categories, F.col("id")),
     ]
     frames = []
     for name, child, raw, cleaned, parent, parent_key in tests:
-        keyed = child.select(F.col(raw).alias("raw_key"), cleaned.alias("cleaned_key"))
-        orphans = joins.orphan_rows(keyed, text.text_key("cleaned_key"), parent, parent_key)
-        frames.append(orphans.select(F.lit(name).alias("source_table"), "raw_key", "cleaned_key"))
+        orphans = joins.unmatched_after_cleaning(child, cleaned, parent, parent_key)
+        frames.append(orphans.select(F.lit(name).alias("source_table"), F.col(raw).alias("raw_key"), "cleaned_key"))
     return _union(frames)
 
 
@@ -274,12 +263,8 @@ def unreferenced_products(silver: Silver) -> DataFrame:
 
 def star_connectivity(gold: Gold) -> DataFrame:
     """Fact rows missing the product or the customer dimension (a row missing both appears once)."""
-    fact = gold.fact_sales
-    return fact.where(F.col("product_key").isNull() | F.col("customer_key").isNull()).select(
-        "order_number", "product_key", "customer_key", "order_date",
-        F.col("product_key").isNull().alias("missing_product"),
-        F.col("customer_key").isNull().alias("missing_customer"),
-    )
+    broken = joins.star_connectivity(gold.fact_sales, ["product_key", "customer_key"])
+    return broken.select("order_number", "product_key", "customer_key", "order_date", "missing_product", "missing_customer")
 
 
 # -- reports ------------------------------------------------------------------------------------------------

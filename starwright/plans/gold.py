@@ -65,8 +65,7 @@ def customer_rows(silver: Silver) -> DataFrame:
     location row (cid equal to cst_key ignoring case and trailing spaces)."""
     demo = silver.demographics.select(F.col("cid").alias("_d_cid"), "bdate", F.col("gen").alias("_erp_gen"))
     loc = silver.locations.select(F.col("cid").alias("_l_cid"), "cntry")
-    enriched = joins.left_join_on_text_key(silver.customers, "cst_key", demo, "_d_cid", "demo")
-    enriched = joins.left_join_on_text_key(enriched, "cst_key", loc, "_l_cid", "loc")
+    enriched = joins.enrich(silver.customers, [(demo, "cst_key", "_d_cid"), (loc, "cst_key", "_l_cid")])
     return enriched.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -87,7 +86,7 @@ def product_rows(silver: Silver) -> DataFrame:
         F.col("id").alias("_c_id"), F.col("cat").alias("_cat"), F.col("subcat").alias("_subcat"),
         F.col("maintenance").alias("_maint"),
     )
-    enriched = joins.left_join_on_text_key(current, "cat_id", cats, "_c_id", "cat")
+    enriched = joins.enrich(current, [(cats, "cat_id", "_c_id")])
     return enriched.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -105,23 +104,23 @@ def product_rows(silver: Silver) -> DataFrame:
 def dim_customers(silver: Silver) -> DataFrame:
     """Customer dimension numbered by customer_id, then every other column (a total order)."""
     rows = customer_rows(silver)
-    return keys.dense_keys(rows, list(CUSTOMER_COLUMNS), "customer_key").select("customer_key", *CUSTOMER_COLUMNS)
+    return keys.surrogate_keys(rows, list(CUSTOMER_COLUMNS), "customer_key").select("customer_key", *CUSTOMER_COLUMNS)
 
 
 def dim_products(silver: Silver) -> DataFrame:
     """Product dimension numbered by start date, product number, then every other column."""
     rows = product_rows(silver)
     order = ["start_date", "product_number"] + [c for c in PRODUCT_COLUMNS if c not in ("start_date", "product_number")]
-    return keys.dense_keys(rows, order, "product_key").select("product_key", *PRODUCT_COLUMNS)
+    return keys.surrogate_keys(rows, order, "product_key").select("product_key", *PRODUCT_COLUMNS)
 
 
 def fact_sales(silver: Silver, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales lines with product and customer surrogate keys; unmatched lines keep a NULL key, several
     matches multiply the line. Products link to their current version whatever the order date."""
-    prod = products.select(F.col("product_number").alias("_pn"), "product_key")
-    cust = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-    lines = joins.left_join_on_text_key(silver.sales, "sls_prd_key", prod, "_pn", "prd")
-    lines = lines.join(cust, F.col("sls_cust_id") == F.col("_cid"), "left")
+    lines = joins.lookup_surrogate_keys(silver.sales, [
+        (products, "sls_prd_key", "product_number", "product_key", True),
+        (customers, "sls_cust_id", "customer_id", "customer_key", False),
+    ])
     return lines.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions import dates, measures, text
-from starwright.operators import history
-from starwright.schemas import SILVER
+from starwright.functions import text
+from starwright.operators import cleanse, history
+from starwright.schemas import BRONZE, SILVER
 from starwright.session import DEFAULT_AS_OF
 from starwright.sources.bronze import Bronze
 from starwright.sources.warehouse import Warehouse, warehouse_for
@@ -26,29 +26,18 @@ AsOf = _dt.datetime | _dt.date | str
 CUSTOMER_TIE_BREAKERS = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
 
-def _stamp(df: DataFrame, as_of: AsOf) -> DataFrame:
-    """Add the load timestamp ``dwh_create_date`` (the run's as_of) to every row."""
-    return df.withColumn("dwh_create_date", dates.as_of_literal(as_of))
-
-
 def customers_from_bronze(crm_cust_info: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """One newest record per non-NULL ``cst_id``, names trimmed, marital status and gender decoded."""
     newest = history.latest_per_key(
-        history.drop_null_keys(crm_cust_info, ["cst_id"]),
+        cleanse.drop_null_keys(crm_cust_info, ["cst_id"]),
         keys=["cst_id"],
         newest="cst_create_date",
         tie_breakers=CUSTOMER_TIE_BREAKERS,
     )
-    cleaned = newest.select(
-        "cst_id",
-        "cst_key",
-        text.trim_spaces("cst_firstname").alias("cst_firstname"),
-        text.trim_spaces("cst_lastname").alias("cst_lastname"),
-        text.decode_codes("cst_marital_status", text.MARITAL_STATUS_CODES).alias("cst_marital_status"),
-        text.decode_codes("cst_gndr", text.GENDER_CODES).alias("cst_gndr"),
-        "cst_create_date",
-    )
-    return _stamp(cleaned, as_of)
+    cleaned = cleanse.trim_columns(newest, ["cst_firstname", "cst_lastname"])
+    cleaned = cleanse.decode_codes(cleaned, "cst_marital_status", text.MARITAL_STATUS_CODES)
+    cleaned = cleanse.decode_codes(cleaned, "cst_gndr", text.GENDER_CODES)
+    return cleanse.audit_stamp(cleaned, as_of)
 
 
 def products_from_bronze(crm_prd_info: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -58,23 +47,24 @@ def products_from_bronze(crm_prd_info: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -
     return products_with_raw_key(crm_prd_info, as_of).drop("_raw_key")
 
 
+#: Product key layout: characters 1-5 are the category id (with '-' for '_'), 7 onward the product number.
+PRODUCT_KEY_PARTS = {"cat_id": (1, 5, ("-", "_")), "prd_key": (7, None, None)}
+
+
 def products_with_raw_key(crm_prd_info: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """:func:`products_from_bronze` plus the full raw product key as ``_raw_key``, which groups versions."""
     with_end = history.validity_intervals(
-        crm_prd_info, text.text_key("prd_key"), start="prd_start_dt", order_tie="prd_id", end_name="_end"
+        crm_prd_info, text.text_key("prd_key"), start="prd_start_dt", order_tie="prd_id", end_name="prd_end_dt_new"
+    ).withColumn("_raw_key", F.col("prd_key"))
+    cleaned = cleanse.split_composite_key(with_end, "prd_key", PRODUCT_KEY_PARTS)
+    cleaned = cleanse.fill_defaults(cleaned, {"prd_cost": 0})
+    cleaned = cleanse.decode_codes(cleaned, "prd_line", text.PRODUCT_LINE_CODES)
+    cleaned = cleanse.truncate_to_date(cleaned, ["prd_start_dt"])
+    cleaned = cleaned.select(
+        "prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt",
+        F.col("prd_end_dt_new").alias("prd_end_dt"), "_raw_key",
     )
-    cleaned = with_end.select(
-        "prd_id",
-        text.category_id_of("prd_key").alias("cat_id"),
-        text.product_number_of("prd_key").alias("prd_key"),
-        "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
-        text.decode_codes("prd_line", text.PRODUCT_LINE_CODES).alias("prd_line"),
-        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        F.col("_end").alias("prd_end_dt"),
-        F.col("prd_key").alias("_raw_key"),
-    )
-    return _stamp(cleaned, as_of)
+    return cleanse.audit_stamp(cleaned, as_of)
 
 
 def sales_from_bronze(
@@ -82,44 +72,31 @@ def sales_from_bronze(
 ) -> DataFrame:
     """Every sales line kept; integer dates converted, amount and price repaired from the raw values in one
     projection (so the two repairs never see each other's output). ``carry`` columns pass through at the end."""
-    cleaned = crm_sales_details.select(
-        "sls_ord_num",
-        "sls_prd_key",
-        "sls_cust_id",
-        dates.int_to_date("sls_order_dt").alias("sls_order_dt"),
-        dates.int_to_date("sls_ship_dt").alias("sls_ship_dt"),
-        dates.int_to_date("sls_due_dt").alias("sls_due_dt"),
-        measures.repaired_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
-        "sls_quantity",
-        measures.derived_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
-        *carry,
-    )
-    stamped = _stamp(cleaned, as_of)
+    lines = crm_sales_details.select(*BRONZE["crm_sales_details"].fieldNames(), *carry)
+    cleaned = cleanse.convert_int_dates(lines, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
+    cleaned = cleanse.repair_measures(cleaned, "sls_sales", "sls_quantity", "sls_price")
+    stamped = cleanse.audit_stamp(cleaned, as_of)
     return stamped.select(*[c for c in stamped.columns if c not in carry], *carry)
 
 
 def demographics_from_bronze(erp_cust_az12: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Every row kept: NAS prefix removed, future birthdates nulled, gender standardised."""
-    cleaned = erp_cust_az12.select(
-        text.strip_key_prefix("cid", "NAS").alias("cid"),
-        dates.null_after("bdate", as_of).alias("bdate"),
-        text.decode_synonyms("gen", text.GENDER_SYNONYMS).alias("gen"),
-    )
-    return _stamp(cleaned, as_of)
+    cleaned = cleanse.strip_key_prefix(erp_cust_az12.select("cid", "bdate", "gen"), "cid", "NAS")
+    cleaned = cleanse.null_future_dates(cleaned, "bdate", as_of)
+    cleaned = cleanse.decode_synonyms(cleaned, "gen", text.GENDER_SYNONYMS)
+    return cleanse.audit_stamp(cleaned, as_of)
 
 
 def locations_from_bronze(erp_loc_a101: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Every row kept: dashes removed from customer numbers, country names normalised."""
-    cleaned = erp_loc_a101.select(
-        text.strip_key_separators("cid", "-").alias("cid"),
-        text.normalize_values("cntry", text.COUNTRY_ALIASES).alias("cntry"),
-    )
-    return _stamp(cleaned, as_of)
+    cleaned = cleanse.strip_key_separators(erp_loc_a101.select("cid", "cntry"), "cid", "-")
+    cleaned = cleanse.normalize_values(cleaned, "cntry", text.COUNTRY_ALIASES)
+    return cleanse.audit_stamp(cleaned, as_of)
 
 
 def categories_from_bronze(erp_px_cat_g1v2: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """The category lookup copied unchanged."""
-    return _stamp(erp_px_cat_g1v2.select("id", "cat", "subcat", "maintenance"), as_of)
+    return cleanse.audit_stamp(erp_px_cat_g1v2.select("id", "cat", "subcat", "maintenance"), as_of)
 
 
 #: Silver builders by source table name, in load order.

@@ -214,12 +214,20 @@ def historical_margin(silver: Silver) -> DataFrame:
     return out.withColumn("margin", (F.col("revenue") - F.col("cost")).cast("bigint"))
 
 
+#: Distinct products of one order paired within one task; larger orders are salted over several tasks.
+PAIR_ITEMS_PER_TASK = 2_000
+#: Upper bound on the salts of one order.
+MAX_PAIR_SALTS = 256
+
+
 def basket_pairs(silver: Silver, min_orders: int = 2) -> DataFrame:
     """Pairs of different products bought together in at least ``min_orders`` orders.
 
     Baskets are distinct (order, product) pairs. A pair can only reach ``min_orders`` if both products
-    do, so products in fewer orders are pruned before the self-join (exact pruning). The self-join is an
-    equi-join on the order number; adaptive execution splits a very large order's partition on both sides.
+    do, so products in fewer orders are pruned before pairing (exact pruning). Pairs come from a self-join
+    on the order number. An order with many products is salted: its left rows are spread over ``s`` salts
+    by product hash and its right rows copied to every salt, so its pairs are produced by ``s`` tasks, each
+    pair exactly once. Pair counts are partially aggregated before the final shuffle.
     """
     items = (
         silver.sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
@@ -230,9 +238,23 @@ def basket_pairs(silver: Silver, min_orders: int = 2) -> DataFrame:
         F.col("_orders") >= min_orders
     )
     items = items.join(frequent.select("product"), "product", "left_semi")
-    a = items.select("order_number", F.col("product").alias("product_a"))
-    b = items.select(F.col("order_number").alias("_o"), F.col("product").alias("product_b"))
-    pairs = a.join(b, (F.col("order_number") == F.col("_o")) & (F.col("product_a") < F.col("product_b")))
+    big = (
+        items.groupBy("order_number").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > PAIR_ITEMS_PER_TASK)
+        .select("order_number", F.least(F.ceil(F.col("_n") / PAIR_ITEMS_PER_TASK), F.lit(MAX_PAIR_SALTS)).cast("int").alias("_salts"))
+    )
+    salted = items.join(big, "order_number", "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
+    a = salted.select(
+        "order_number", F.col("product").alias("product_a"), F.pmod(F.hash("product"), F.col("_salts")).alias("_salt")
+    )
+    b = salted.select(
+        F.col("order_number").alias("_o"), F.col("product").alias("product_b"),
+        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_s"),
+    )
+    pairs = a.join(
+        b,
+        (F.col("order_number") == F.col("_o")) & (F.col("_salt") == F.col("_s")) & (F.col("product_a") < F.col("product_b")),
+    )
     return (
         pairs.groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
@@ -360,14 +382,10 @@ def customer_age_bands(silver: Silver, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame
         F.count(F.lit(1)).cast("bigint").alias("customers")
     )
     partial = sales_with_attributes(
-        silver, customer_attrs=["birthdate"], measures=[F.sum("sls_sales").alias("_amount")]
-    ).where(F.col("_cust").isNotNull())
-    # Fact rows without a matching customer carry no birthdate and belong to no band.
-    matched = partial.join(
-        gold_plan.customer_rows(silver).select(F.col("customer_id").alias("_m")).distinct(),
-        F.col("_cust") == F.col("_m"),
-        "left_semi",
+        silver, customer_attrs=["birthdate", "customer_id"], measures=[F.sum("sls_sales").alias("_amount")]
     )
+    # Fact rows without a matching customer belong to no band.
+    matched = partial.where(F.col("customer_id").isNotNull())
     spend = matched.groupBy(age_band(F.col("birthdate"), as_of).alias("age_band")).agg(
         F.sum("_amount").alias("_amount")
     )

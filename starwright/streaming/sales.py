@@ -10,20 +10,25 @@ Delivered files land in a folder, one file per delivery. A file stream picks the
 4. clean them as silver does and append them to the incremental silver sales table;
 5. add the batch's daily totals to a per-batch partial table and set aside lines over a week late.
 
-Every output of batch ``n`` is written into its own ``batch_id=n`` folder with overwrite, so a batch that
-is replayed after a crash (Spark replays the last uncommitted batch with the same files) replaces its own
-output instead of adding to it: together with the stream checkpoint this gives exactly-once results. The
-final totals are aggregated over the per-batch partials, so they do not depend on how the stream was
-split into batches.
+Every output of batch ``n`` is written into a new attempt folder, and the batch becomes visible when one
+record per output table is appended to the stream's batch log (one append, so a batch's outputs appear
+together). Readers take the latest committed attempt of each batch. A batch replayed after a crash (Spark
+replays the last uncommitted batch with the same files) therefore supersedes its earlier attempt instead
+of adding to it, and nothing is ever deleted: together with the stream checkpoint this gives exactly-once
+results. The final totals are aggregated over the per-batch partials, so they do not depend on how the
+stream was split into batches.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.plans.silver import AsOf, sales_from_bronze
-from starwright.schemas import BRONZE, EXTRACT_LINES
+from starwright.schemas import BRONZE, EXTRACT_LINES, schema_of
 from starwright.session import DEFAULT_AS_OF
 from starwright.sources import delivery
 from starwright.sources.bronze import Bronze
@@ -44,16 +49,45 @@ LATE_LINES = ("gold", "late_sales_lines")
 BRONZE_BATCH = -1
 
 
-def batch_path(warehouse: Warehouse, table: tuple[str, str], batch_id: int) -> str:
-    return f"{warehouse.appended_path(*table)}/batch_id={batch_id}"
+BATCH_LOG = ("bronze", "sales_delivery_batches")
+LOG_SCHEMA = schema_of(
+    ("layer", "string"), ("table_name", "string"), ("batch_id", "bigint"), ("path", "string"),
+    ("committed_at", "timestamp_ntz"),
+)
+
+
+def stage_batch_output(warehouse: Warehouse, table: tuple[str, str], batch_id: int, df: DataFrame) -> str:
+    """Write one batch's rows of an incremental table into a new attempt folder (not yet visible)."""
+    path = f"{warehouse.root}/{table[0]}/{table[1]}/_batches/b{batch_id + 1:09d}-{uuid.uuid4().hex[:12]}"
+    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def commit_batch(warehouse: Warehouse, batch_id: int, staged: dict[tuple[str, str], str]) -> None:
+    """Make a batch's staged outputs visible together: one append to the batch log."""
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    rows = [(layer, name, int(batch_id), path, now) for (layer, name), path in staged.items()]
+    warehouse.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        warehouse.appended_path(*BATCH_LOG)
+    )
+
+
+def committed_paths(warehouse: Warehouse, table: tuple[str, str], before: int | None = None) -> list[str]:
+    """Folder of the latest committed attempt of every batch of ``table`` (optionally before a batch)."""
+    log = warehouse.read_appended(*BATCH_LOG, schema=LOG_SCHEMA)
+    if log is None:
+        return []
+    mine = log.where((F.col("layer") == table[0]) & (F.col("table_name") == table[1]))
+    if before is not None:
+        mine = mine.where(F.col("batch_id") < before)
+    latest = mine.groupBy("batch_id").agg(F.max(F.struct("committed_at", "path")).alias("_last"))
+    return [r["path"] for r in latest.select("_last.path").collect()]
 
 
 def read_batches(warehouse: Warehouse, table: tuple[str, str], before: int | None = None) -> DataFrame | None:
-    """All batches of an incremental table (optionally only those before ``before``), or None."""
-    df = warehouse.read_appended(*table)
-    if df is None:
-        return None
-    return df if before is None else df.where(F.col("batch_id") < before)
+    """All committed batches of an incremental table (optionally only those before ``before``), or None."""
+    paths = committed_paths(warehouse, table, before)
+    return warehouse.spark.read.parquet(*paths) if paths else None
 
 
 def is_late(order_date: Column, received_at: Column) -> Column:
@@ -80,36 +114,40 @@ def new_sales_lines(batch: DataFrame, earlier_hashes: DataFrame | None) -> tuple
 
 
 def process_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, as_of: AsOf = DEFAULT_AS_OF) -> None:
-    """Apply one micro-batch of delivered lines to every incremental table (idempotent per batch_id)."""
+    """Apply one micro-batch of delivered lines to every incremental table; replaying a batch supersedes
+    its earlier attempt."""
     spark = warehouse.spark
     earlier = read_batches(warehouse, APPENDED, before=batch_id)
     hashes = None if earlier is None else earlier.select("line_hash").distinct()
     lines, rejects = new_sales_lines(batch.where(F.col("source") == "crm_sales_details"), hashes)
-    lines.write.mode("overwrite").parquet(batch_path(warehouse, APPENDED, batch_id))
-    rejects.write.mode("overwrite").parquet(batch_path(warehouse, QUARANTINE, batch_id))
-
-    appended = spark.read.parquet(batch_path(warehouse, APPENDED, batch_id))
-    cleaned = sales_from_bronze(appended, as_of, carry=("received_at",))
-    cleaned.drop("received_at").withColumn("origin", F.lit("delivery")).write.mode("overwrite").parquet(
-        batch_path(warehouse, SILVER_STREAM, batch_id)
+    staged = {
+        APPENDED: stage_batch_output(warehouse, APPENDED, batch_id, lines),
+        QUARANTINE: stage_batch_output(warehouse, QUARANTINE, batch_id, rejects),
+    }
+    appended = spark.read.parquet(staged[APPENDED])
+    cleaned = sales_from_bronze(appended.drop("batch_id"), as_of, carry=("received_at",))
+    staged[SILVER_STREAM] = stage_batch_output(
+        warehouse, SILVER_STREAM, batch_id, cleaned.drop("received_at").withColumn("origin", F.lit("delivery"))
     )
     late = F.coalesce(is_late(F.col("sls_order_dt"), F.col("received_at")), F.lit(False))
-    cleaned.where(late).write.mode("overwrite").parquet(batch_path(warehouse, LATE_LINES, batch_id))
-    cleaned.where(F.col("sls_order_dt").isNotNull() & ~late).groupBy(F.col("sls_order_dt").alias("order_date")).agg(
+    staged[LATE_LINES] = stage_batch_output(warehouse, LATE_LINES, batch_id, cleaned.where(late))
+    partials = cleaned.where(F.col("sls_order_dt").isNotNull() & ~late).groupBy(
+        F.col("sls_order_dt").alias("order_date")
+    ).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("sls_quantity").alias("quantity"),
         F.sum("sls_sales").alias("sales_amount"),
-    ).write.mode("overwrite").parquet(batch_path(warehouse, DAILY_PARTIALS, batch_id))
+    )
+    staged[DAILY_PARTIALS] = stage_batch_output(warehouse, DAILY_PARTIALS, batch_id, partials)
+    commit_batch(warehouse, batch_id, staged)
 
 
 def seed_silver_from_bronze(warehouse: Warehouse, crm_sales_details: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> None:
     """Clean the bronze sales table once into the incremental silver table; later runs leave it alone."""
-    existing = read_batches(warehouse, SILVER_STREAM)
-    if existing is not None and existing.where(F.col("batch_id") == BRONZE_BATCH).limit(1).count() > 0:
+    if committed_paths(warehouse, SILVER_STREAM, before=0):
         return
-    sales_from_bronze(crm_sales_details, as_of).withColumn("origin", F.lit("bronze")).write.mode("overwrite").parquet(
-        batch_path(warehouse, SILVER_STREAM, BRONZE_BATCH)
-    )
+    seeded = sales_from_bronze(crm_sales_details, as_of).withColumn("origin", F.lit("bronze"))
+    commit_batch(warehouse, BRONZE_BATCH, {SILVER_STREAM: stage_batch_output(warehouse, SILVER_STREAM, BRONZE_BATCH, seeded)})
 
 
 def ingest_sales_deliveries(

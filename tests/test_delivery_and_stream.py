@@ -128,6 +128,6 @@ def test_replayed_batch_replaces_its_own_output(spark):
     sales.process_batch(warehouse, batch, 0)
     sales.process_batch(warehouse, batch, 0)  # the same batch again, as after a crash before its commit
     assert sales.appended_sales(warehouse).count() == 4
-    late = spark.read.parquet(warehouse.appended_path(*sales.LATE_LINES))
+    late = sales.read_batches(warehouse, sales.LATE_LINES)
     assert [r.sls_ord_num for r in late.collect()] == ["SO2"]
     assert sales.daily_sales(warehouse).agg(F.sum("lines")).first()[0] == 3

@@ -192,3 +192,13 @@ def test_quality_reports_fire(spark):
     assert len(report) == 11
     assert report["3.2"].violations > 0 and report["3.4"].violations > 0
     assert report["1.1"].violations == 0 and report["2.1"].violations == 0
+
+
+def test_salted_basket_pairs_equal_plain_pairs(spark, monkeypatch):
+    s = silver.silver_sources(spark, data_dir("sf0.001"))
+    plain = sorted(tuple(r) for r in reports.basket_pairs(s).collect())
+    # force every order with more than one product through the salted path
+    monkeypatch.setattr(reports, "PAIR_ITEMS_PER_TASK", 1)
+    monkeypatch.setattr(reports, "MAX_PAIR_SALTS", 3)
+    salted = sorted(tuple(r) for r in reports.basket_pairs(s).collect())
+    assert salted == plain and plain

@@ -23,7 +23,7 @@ from starwright.plans.gold import Gold
 from starwright.plans.silver import BUILDERS, AsOf, Silver
 from starwright.schemas import BRONZE, DELIVERED_SOURCES, GOLD, SILVER, SOURCE_TABLES, TEXT_WIDTH
 from starwright.session import DEFAULT_AS_OF
-from starwright.sources import delivery
+from starwright.sources import csv_files, delivery
 from starwright.sources.bronze import Bronze
 from starwright.sources.warehouse import Warehouse, new_run_id, warehouse_for
 
@@ -105,6 +105,40 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, as_
     )
 
 
+def load_bronze_files(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse, tables: tuple[str, ...] = SOURCE_TABLES
+) -> DataFrame:
+    """Full reload of bronze tables from CSV extracts in ``<source_dir>/<table>/`` (one or more files each).
+
+    All tables and the reject table are staged first and published together; the old tables stay
+    readable until the whole load succeeds. Returns one row per table: files, files_failed, rows_loaded,
+    rows_rejected.
+    """
+    run_id = new_run_id()
+    staged, results, rejects = [], [], None
+    for name in tables:
+        lines = csv_files.read_delivery_files(spark, f"{source_dir.rstrip('/')}/{name}", name)
+        parsed = delivery.parse_lines(lines, name)
+        path, version, rows = warehouse.stage(
+            delivery.accepted_rows(parsed).select(*BRONZE[name].fieldNames()), "bronze", name
+        )
+        staged.append(("bronze", name, path, version, rows))
+        rej = delivery.rejected_rows(parsed)
+        rejects = rej if rejects is None else rejects.unionByName(rej)
+        stats = parsed.agg(
+            F.countDistinct("file_name").alias("files"),
+            F.countDistinct(F.when(~F.col("file_loads"), F.col("file_name"))).alias("files_failed"),
+            F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"),
+        ).first()
+        results.append((name, int(stats["files"]), int(stats["files_failed"]), rows, int(stats["rows_rejected"])))
+    rpath, rversion, rrows = warehouse.stage(rejects, "bronze", "extract_rejects")
+    staged.append(("bronze", "extract_rejects", rpath, rversion, rrows))
+    warehouse.publish(staged, run_id)
+    return spark.createDataFrame(
+        results, "table_name string, files bigint, files_failed bigint, rows_loaded bigint, rows_rejected bigint"
+    )
+
+
 # -- silver -------------------------------------------------------------------------------------------------
 def load_silver(
     bronze: Bronze, warehouse: Warehouse, as_of: AsOf = DEFAULT_AS_OF, run_id: str | None = None

@@ -131,3 +131,40 @@ def test_replayed_batch_replaces_its_own_output(spark):
     late = sales.read_batches(warehouse, sales.LATE_LINES)
     assert [r.sls_ord_num for r in late.collect()] == ["SO2"]
     assert sales.daily_sales(warehouse).agg(F.sum("lines")).first()[0] == 3
+
+
+def test_csv_files_read_like_delivered_lines(spark):
+    from starwright.sources import csv_files
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up product extract with Windows line ends, a quoted comma and a missing cost.
+    with open(os.path.join(folder, "prd_info.csv"), "w", newline="") as f:
+        f.write("prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt\r\n")
+        f.write("210,CO-RF-FR-R92B-58,HL Road Frame - Black- 58,,R ,2003-07-01,\r\n")
+        f.write('211,CO-RF-FR-R92R-58,"HL Road Frame, Red",1431,R ,2003-07-01 00:00:00,\r\n')
+    accepted, rejected = csv_files.csv_ingest(spark, folder, "crm_prd_info")
+    rows = accepted.collect()
+    assert [(r.prd_id, r.prd_cost, r.prd_line, r.prd_start_dt) for r in rows] == [
+        (210, None, "R ", dt.datetime(2003, 7, 1))
+    ]
+    assert [(r.line_no, r.reason) for r in rejected.collect()] == [(3, "field_count")]
+    lines = csv_files.read_delivery_files(spark, folder, "crm_prd_info").orderBy("line_no").collect()
+    assert [r.line_no for r in lines] == [1, 2, 3] and lines[0].file_name == "prd_info.csv"
+
+
+def test_bronze_load_from_csv_folders(spark):
+    from starwright.plans import loads
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up extracts for two tables; the location file has one line with a field too many.
+    os.makedirs(os.path.join(root, "erp_loc_a101"))
+    os.makedirs(os.path.join(root, "erp_cust_az12"))
+    with open(os.path.join(root, "erp_loc_a101", "LOC_A101.csv"), "w") as f:
+        f.write("CID,CNTRY\nAW-00011000,Australia\nAW-00011001,US\nAW-00011002,Germany,x\n")
+    with open(os.path.join(root, "erp_cust_az12", "CUST_AZ12.csv"), "w") as f:
+        f.write("CID,BDATE,GEN\nNASAW00011000,1971-10-06,Male\nAW00011001,2099-01-01, F\n")
+    warehouse = Warehouse(spark, os.path.join(root, "wh"))
+    report = loads.load_bronze_files(spark, root, warehouse, tables=("erp_loc_a101", "erp_cust_az12"))
+    got = {r.table_name: (r.files, r.files_failed, r.rows_loaded, r.rows_rejected) for r in report.collect()}
+    assert got == {"erp_loc_a101": (1, 0, 2, 1), "erp_cust_az12": (1, 0, 2, 0)}
+    assert sorted(r.gen for r in warehouse.read("bronze", "erp_cust_az12").collect()) == [" F", "Male"]

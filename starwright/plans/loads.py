@@ -219,30 +219,37 @@ def refresh_warehouse(bronze: Bronze, warehouse: Warehouse, as_of: AsOf = DEFAUL
     """Silver load, gold build and both quality reports in order, under one run date.
 
     Every step publishes only complete tables, so a stop at any point leaves each published table with its
-    previous or its new contents, and a rerun completes the same warehouse.
+    previous or its new contents, and a rerun completes the same warehouse. A failing step is recorded in
+    the audit and its error raised.
     """
-    spark = bronze.spark
     run_id = new_run_id()
     _, silver_result = load_silver(bronze, warehouse, as_of, run_id)
     silver = Silver.from_warehouse(warehouse)
-    gold_result = publish_gold(silver, warehouse, run_id)
-    gold = stored_gold(warehouse, silver)
-    reports = []
-    for name, report in (
-        ("silver_quality_report", checks.silver_quality_report(silver, as_of)),
-        ("gold_quality_report", checks.gold_quality_report(gold)),
-    ):
-        path, version, rows = warehouse.stage(report, "quality", name)
-        reports.append(("quality", name, path, version, rows))
-    warehouse.publish(reports, run_id)
-    started = _now()
-    append_audit(warehouse, [(run_id, "gold", n, None, r, SUCCESS, None, started, 0)
-                             for n, r in gold_result.collect()])
+    started, clock = _now(), time.monotonic()
+    try:
+        gold_result = publish_gold(silver, warehouse, run_id)
+        gold = stored_gold(warehouse, silver)
+        reports = []
+        for name, report in (
+            ("silver_quality_report", checks.silver_quality_report(silver, as_of)),
+            ("gold_quality_report", checks.gold_quality_report(gold)),
+        ):
+            path, version, rows = warehouse.stage(report, "quality", name)
+            reports.append(("quality", name, path, version, rows))
+        warehouse.publish(reports, run_id)
+    except Exception as exc:  # recorded in the audit, then raised
+        append_audit(warehouse, [(run_id, "gold", None, None, None, FAILED, str(exc)[:4000], started,
+                                  int(time.monotonic() - clock))])
+        raise
+    seconds = int(time.monotonic() - clock)
+    gold_rows = gold_result.collect()
+    append_audit(warehouse, [(run_id, "gold", n, None, r, SUCCESS, None, started, seconds) for n, r in gold_rows]
+                 + [(run_id, "quality", n, None, r, SUCCESS, None, started, seconds) for _, n, _, _, r in reports])
     silver_rows = silver_result.select(F.lit("silver").alias("step"), "table_name", "rows_written", "status")
-    gold_rows = gold_result.select(
+    gold_out = gold_result.select(
         F.lit("gold").alias("step"), "table_name", F.col("row_count").alias("rows_written"), F.lit(SUCCESS).alias("status")
     )
-    return silver_rows.unionByName(gold_rows)
+    return silver_rows.unionByName(gold_out)
 
 
 # -- entry points taking (spark, source folder) -------------------------------------------------------------

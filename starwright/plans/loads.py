@@ -11,6 +11,7 @@ import datetime as _dt
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -77,10 +78,14 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, as_
     run_id = new_run_id()
     staged, audit, results = [], [], []
     rejects = None
+    cached = []
     for source in DELIVERED_SOURCES:
         started = _now()
         clock = time.monotonic()
-        parsed = delivery.parse_lines(lines, source)
+        # Parsed once and kept (memory, spilling to disk) for the write, the statistics and the rejects;
+        # deliveries are small next to the warehouse, and a lost block is recomputed from the lines.
+        parsed = delivery.parse_lines(lines, source).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(parsed)
         path, version, rows = warehouse.stage(
             delivery.accepted_rows(parsed).select(*BRONZE[source].fieldNames()), "bronze", source
         )
@@ -98,6 +103,8 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, as_
                       int(time.monotonic() - clock)))
     rpath, rversion, rrows = warehouse.stage(rejects, "bronze", "delivery_rejects")
     staged.append(("bronze", "delivery_rejects", rpath, rversion, rrows))
+    for parsed in cached:
+        parsed.unpersist()
     warehouse.publish(staged, run_id)
     append_audit(warehouse, audit)
     return spark.createDataFrame(

@@ -45,6 +45,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = warehouse_root(spark, root)
+        self._current: dict[tuple[str, str], str] | None = None
 
     # -- paths -------------------------------------------------------------------------------------------
     @property
@@ -83,6 +84,7 @@ class Warehouse:
         self.spark.createDataFrame(records, CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.catalog_path
         )
+        self._current = None
         for layer, name, path, _version, _rows in staged:
             self._point_view(layer, name, path)
 
@@ -103,18 +105,25 @@ class Warehouse:
         except Exception:  # no catalog written yet
             return None
 
+    def current_paths(self) -> dict[tuple[str, str], str]:
+        """Latest published version folder of every table, read from the catalog in one aggregation.
+
+        The catalog holds one small record per publication, so this is metadata the size of the table
+        list; it is kept until this warehouse object publishes again.
+        """
+        if self._current is None:
+            catalog = self._catalog()
+            if catalog is None:
+                return {}
+            latest = catalog.groupBy("layer", "table_name").agg(F.max(F.struct("version", "path")).alias("_last"))
+            self._current = {
+                (r["layer"], r["table_name"]): r["path"] for r in latest.select("layer", "table_name", "_last.path").collect()
+            }
+        return self._current
+
     def current_path(self, layer: str, name: str) -> str | None:
         """Folder of the latest published version of a table, or None if it was never published."""
-        catalog = self._catalog()
-        if catalog is None:
-            return None
-        row = (
-            catalog.where((F.col("layer") == layer) & (F.col("table_name") == name))
-            .orderBy(F.col("version").desc())
-            .select("path")
-            .first()
-        )
-        return row["path"] if row else None
+        return self.current_paths().get((layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
         path = self.current_path(layer, name)

@@ -26,21 +26,21 @@ def latest_per_key(
 
     Planned as an aggregation of ``min(struct(...))`` rather than a ranking window, so each map task keeps
     only its best candidate per key before the shuffle (partial aggregation). A key holding a large share
-    of all rows therefore never reaches one task whole.
+    of all rows therefore never reaches one task whole. The struct orders by two derived fields (missing
+    date, negated date) and then carries every other column once, tie-breakers first.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c != newest and c not in tie_breakers]
+    age = -F.unix_date(col(newest)) if _is_date(df, newest) else -col(newest)
     rank = F.struct(
         col(newest).isNull().alias("_missing"),
-        (-F.unix_date(col(newest))).alias("_age") if _is_date(df, newest) else (-col(newest)).alias("_age"),
-        *[col(c).alias(f"_t{i}") for i, c in enumerate(tie_breakers)],
-        *[col(c).alias(f"_r{i}") for i, c in enumerate(rest)],
-        *[col(c) for c in df.columns if c not in keys],
+        age.alias("_age"),
+        *[col(c).alias(c) for c in tie_breakers],
+        *[col(c).alias(c) for c in rest],
+        col(newest).alias(newest),
     )
     best = df.groupBy(*keys).agg(F.min(rank).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c not in keys]).select(
-        *df.columns
-    )
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
 def _is_date(df: DataFrame, name: str) -> bool:

@@ -206,7 +206,9 @@ def publish_gold(silver: Silver, warehouse: Warehouse, run_id: str | None = None
         dims[name] = spark.read.parquet(path)
     from starwright.plans.gold import fact_sales
 
-    fact = fact_sales(silver, dims["dim_products"], dims["dim_customers"])
+    # Sorted by order date inside each file (a local sort, no shuffle): Parquet row-group statistics then
+    # let date filters of period reports skip most of the fact.
+    fact = fact_sales(silver, dims["dim_products"], dims["dim_customers"]).sortWithinPartitions("order_date")
     path, version, rows = warehouse.stage(fact.select(*GOLD["fact_sales"].fieldNames()), "gold", "fact_sales")
     staged.append(("gold", "fact_sales", path, version, rows))
     warehouse.publish(staged, run_id)

@@ -18,17 +18,39 @@ NOT_IN = "not_in"
 REPORT_NULLS = "report"
 
 
+#: Buckets over which rows with a NULL join key are spread (they match nothing, so any bucket will do).
+NULL_KEY_BUCKETS = 64
+
+
+def null_key_spread(df: DataFrame, key: Column) -> Column:
+    """0 for rows with a key; for rows with a NULL key a hash of the row in ``1..NULL_KEY_BUCKETS``.
+
+    Joined together with the key, it keeps a left join exact (a NULL key matches nothing either way) but
+    hashes NULL-key rows to many partitions instead of one, so a table whose key is mostly NULL does not
+    send all those rows to a single task.
+    """
+    return F.when(key.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_BUCKETS)) + 1).otherwise(F.lit(0))
+
+
+def left_join_on_key(master: DataFrame, master_key: Column, lookup: DataFrame, lookup_key: Column, tag: str) -> DataFrame:
+    """Left-join ``lookup`` to ``master`` on ``master_key == lookup_key``; every master row is kept and a
+    master row matching several lookup rows is multiplied. NULL master keys are spread over partitions."""
+    k, sm, sl = f"_k_{tag}", f"_sm_{tag}", f"_sl_{tag}"
+    keyed = lookup.select(*lookup.columns, lookup_key.alias(k), F.lit(0).cast("bigint").alias(sl))
+    spread = master.withColumn(sm, null_key_spread(master, master_key).cast("bigint"))
+    joined = spread.join(keyed, (master_key == F.col(k)) & (F.col(sm) == F.col(sl)), "left")
+    return joined.drop(k, sm, sl)
+
+
 def left_join_on_text_key(
     master: DataFrame, master_key: str | Column, lookup: DataFrame, lookup_key: str | Column, tag: str
 ) -> DataFrame:
     """Left-join ``lookup`` to ``master`` where the keys are equal ignoring case and trailing spaces.
 
     Every master row is kept; a master row matching several lookup rows is multiplied. NULL keys never
-    match. The helper key column ``_k_<tag>`` of the lookup is dropped again.
+    match (and are spread over partitions, see :func:`null_key_spread`).
     """
-    k = f"_k_{tag}"
-    keyed = lookup.withColumn(k, text_key(lookup_key))
-    return master.join(keyed, text_key(master_key) == F.col(k), "left").drop(k)
+    return left_join_on_key(master, text_key(master_key), lookup, text_key(lookup_key), tag)
 
 
 def parent_key_stats(parent: DataFrame, parent_key: Column) -> tuple[int, int]:
@@ -85,14 +107,16 @@ def versions_in_force(
     An equi-join on the item key with the range as a join condition, so it partitions on the key (and
     adaptive execution splits a hot item's partition) instead of comparing all pairs.
     """
-    vk = "_vk"
-    keyed = versions.withColumn(vk, text_key(version_key))
+    vk, sm, sl = "_vk", "_vsm", "_vsl"
+    keyed = versions.withColumn(vk, text_key(version_key)).withColumn(sl, F.lit(0).cast("bigint"))
+    spread = facts.withColumn(sm, null_key_spread(facts, text_key(fact_key)).cast("bigint"))
     cond = (
         (text_key(fact_key) == F.col(vk))
+        & (F.col(sm) == F.col(sl))
         & (F.col(start) <= col(at))
         & (F.col(end).isNull() | (col(at) <= F.col(end)))
     )
-    return facts.join(keyed, cond, "left").drop(vk)
+    return spread.join(keyed, cond, "left").drop(vk, sm, sl)
 
 
 def any_missing(columns: Sequence[str]) -> Column:
@@ -123,7 +147,7 @@ def lookup_surrogate_keys(
         if is_text:
             out = left_join_on_text_key(out, fact_col, side, k, f"sk{i}").drop(k)
         else:
-            out = out.join(side, F.col(fact_col) == F.col(k), "left").drop(k)
+            out = left_join_on_key(out, F.col(fact_col), side, F.col(k), f"sk{i}").drop(k)
     return out
 
 

@@ -151,3 +151,19 @@ def test_silver_products_window_before_split(spark):
     assert [(r.cat_id, r.prd_key, r.prd_cost, r.prd_line, r.prd_end_dt) for r in out] == [
         ("AA_01", "PN-1", 5, "Mountain", None), ("BB_01", "PN-1", 0, "n/a", None)
     ]
+
+
+def test_null_keys_are_spread_over_partitions(spark):
+    master = spark.createDataFrame([(None, i) for i in range(2000)] + [(1, -1)], "k int, v int")
+    lookup = spark.createDataFrame([(1, "one")], "k2 int, name string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = joins.left_join_on_key(master, F.col("k"), lookup, F.col("k2"), "t")
+        parts = joined.where(F.col("k").isNull()).select(F.spark_partition_id().alias("p")).distinct().count()
+        rows = joined.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert parts > 1
+    assert len(rows) == 2001 and sum(r.name == "one" for r in rows) == 1 and all(r.name is None for r in rows if r.k is None)

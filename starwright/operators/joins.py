@@ -36,7 +36,9 @@ def left_join_on_key(master: DataFrame, master_key: Column, lookup: DataFrame, l
     """Left-join ``lookup`` to ``master`` on ``master_key == lookup_key``; every master row is kept and a
     master row matching several lookup rows is multiplied. NULL master keys are spread over partitions."""
     k, sm, sl = f"_k_{tag}", f"_sm_{tag}", f"_sl_{tag}"
-    keyed = lookup.select(*lookup.columns, lookup_key.alias(k), F.lit(0).cast("bigint").alias(sl))
+    # The lookup side's spread depends on its key (0, or -1 for a NULL key) so that the optimizer cannot
+    # fold it into a constant and drop it from the join keys.
+    keyed = lookup.select(*lookup.columns, lookup_key.alias(k), F.when(lookup_key.isNull(), -1).otherwise(0).cast("bigint").alias(sl))
     spread = master.withColumn(sm, null_key_spread(master, master_key).cast("bigint"))
     joined = spread.join(keyed, (master_key == F.col(k)) & (F.col(sm) == F.col(sl)), "left")
     return joined.drop(k, sm, sl)
@@ -108,7 +110,9 @@ def versions_in_force(
     adaptive execution splits a hot item's partition) instead of comparing all pairs.
     """
     vk, sm, sl = "_vk", "_vsm", "_vsl"
-    keyed = versions.withColumn(vk, text_key(version_key)).withColumn(sl, F.lit(0).cast("bigint"))
+    keyed = versions.withColumn(vk, text_key(version_key)).withColumn(
+        sl, F.when(F.col(vk).isNull(), -1).otherwise(0).cast("bigint")
+    )
     spread = facts.withColumn(sm, null_key_spread(facts, text_key(fact_key)).cast("bigint"))
     cond = (
         (text_key(fact_key) == F.col(vk))

@@ -32,27 +32,72 @@ def null_key_spread(df: DataFrame, key: Column) -> Column:
     return F.when(key.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_BUCKETS)) + 1).otherwise(F.lit(0))
 
 
-def left_join_on_key(master: DataFrame, master_key: Column, lookup: DataFrame, lookup_key: Column, tag: str) -> DataFrame:
+#: Share of a table's rows from which a join key counts as hot (at most 1 / share keys can qualify).
+HOT_KEY_SHARE = 0.01
+#: Salts a hot key's rows are spread over.
+HOT_KEY_SALTS = 32
+
+
+def hot_keys(df: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> list:
+    """Non-NULL key values held by at least ``share`` of the rows: an exact grouped count (partially
+    aggregated, so the hot keys themselves are counted map-side). At most ``1 / share`` values come back."""
+    total = df.count()
+    if total == 0:
+        return []
+    counts = df.groupBy(key.alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
+    return [r["_hot"] for r in counts.where(F.col("_hot").isNotNull() & (F.col("_n") >= share * total)).collect()]
+
+
+def left_join_on_key(
+    master: DataFrame,
+    master_key: Column,
+    lookup: DataFrame,
+    lookup_key: Column,
+    tag: str,
+    hot: list | None = None,
+    salts: int = HOT_KEY_SALTS,
+) -> DataFrame:
     """Left-join ``lookup`` to ``master`` on ``master_key == lookup_key``; every master row is kept and a
-    master row matching several lookup rows is multiplied. NULL master keys are spread over partitions."""
+    master row matching several lookup rows is multiplied.
+
+    The join also matches on a spread column, so no key sends all its rows to one task: rows with a NULL
+    key (which match nothing) are hashed over many buckets, and rows of the ``hot`` keys over ``salts``
+    buckets, with the lookup rows of those keys copied once per bucket. The result is unchanged.
+    """
     k, sm, sl = f"_k_{tag}", f"_sm_{tag}", f"_sl_{tag}"
-    # The lookup side's spread depends on its key (0, or -1 for a NULL key) so that the optimizer cannot
-    # fold it into a constant and drop it from the join keys.
-    keyed = lookup.select(*lookup.columns, lookup_key.alias(k), F.when(lookup_key.isNull(), -1).otherwise(0).cast("bigint").alias(sl))
-    spread = master.withColumn(sm, null_key_spread(master, master_key).cast("bigint"))
+    hot = list(hot or [])
+    row_hash = F.xxhash64(*[F.col(c) for c in master.columns])
+    master_spread = F.when(master_key.isNull(), F.pmod(row_hash, F.lit(NULL_KEY_BUCKETS)) + 1)
+    if hot:
+        master_spread = master_spread.when(master_key.isin(hot), F.pmod(row_hash, F.lit(salts)))
+    spread = master.withColumn(sm, master_spread.otherwise(F.lit(0)).cast("bigint"))
+    # The lookup side's spread depends on its key (-1 for a NULL key, every salt for a hot key, else 0),
+    # so the optimizer cannot fold it into a constant and drop it from the join keys.
+    lookup_spread = F.when(lookup_key.isNull(), F.array(F.lit(-1)))
+    if hot:
+        lookup_spread = lookup_spread.when(lookup_key.isin(hot), F.sequence(F.lit(0), F.lit(salts - 1)))
+    keyed = lookup.select(
+        *lookup.columns, lookup_key.alias(k),
+        F.explode(lookup_spread.otherwise(F.array(F.lit(0))).cast("array<bigint>")).alias(sl),
+    )
     joined = spread.join(keyed, (master_key == F.col(k)) & (F.col(sm) == F.col(sl)), "left")
     return joined.drop(k, sm, sl)
 
 
 def left_join_on_text_key(
-    master: DataFrame, master_key: str | Column, lookup: DataFrame, lookup_key: str | Column, tag: str
+    master: DataFrame,
+    master_key: str | Column,
+    lookup: DataFrame,
+    lookup_key: str | Column,
+    tag: str,
+    hot: list | None = None,
 ) -> DataFrame:
     """Left-join ``lookup`` to ``master`` where the keys are equal ignoring case and trailing spaces.
 
     Every master row is kept; a master row matching several lookup rows is multiplied. NULL keys never
-    match (and are spread over partitions, see :func:`null_key_spread`).
+    match; NULL and ``hot`` keys (in normalised form) are spread over partitions, see :func:`left_join_on_key`.
     """
-    return left_join_on_key(master, text_key(master_key), lookup, text_key(lookup_key), tag)
+    return left_join_on_key(master, text_key(master_key), lookup, text_key(lookup_key), tag, hot)
 
 
 def parent_key_stats(parent: DataFrame, parent_key: Column) -> tuple[int, int]:
@@ -140,18 +185,25 @@ def enrich(master: DataFrame, lookups: Sequence[tuple[DataFrame, str | Column, s
 
 
 def lookup_surrogate_keys(
-    fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str, str, bool]]
+    fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str, str, bool]], salt_hot_keys: bool = True
 ) -> DataFrame:
     """Replace business keys by dimension keys: for each ``(dimension, fact column, dimension business key,
-    dimension surrogate key, text)`` left-join and add the surrogate key; unmatched facts keep a NULL key."""
+    dimension surrogate key, text)`` left-join and add the surrogate key; unmatched facts keep a NULL key.
+
+    With ``salt_hot_keys`` the fact keys holding at least 1% of the rows are found first (one grouped
+    count) and salted in the join, so a product or customer with a large share of all lines is joined by
+    many tasks.
+    """
     out = fact
     for i, (dim, fact_col, business_key, surrogate_key, is_text) in enumerate(dims):
         k = f"_bk{i}"
         side = dim.select(F.col(business_key).alias(k), surrogate_key)
+        key = text_key(fact_col) if is_text else F.col(fact_col)
+        hot = hot_keys(fact.select(key.alias("_key")), F.col("_key")) if salt_hot_keys else None
         if is_text:
-            out = left_join_on_text_key(out, fact_col, side, k, f"sk{i}").drop(k)
+            out = left_join_on_text_key(out, fact_col, side, k, f"sk{i}", hot).drop(k)
         else:
-            out = left_join_on_key(out, F.col(fact_col), side, F.col(k), f"sk{i}").drop(k)
+            out = left_join_on_key(out, F.col(fact_col), side, F.col(k), f"sk{i}", hot).drop(k)
     return out
 
 

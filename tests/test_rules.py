@@ -167,3 +167,21 @@ def test_null_keys_are_spread_over_partitions(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert parts > 1
     assert len(rows) == 2001 and sum(r.name == "one" for r in rows) == 1 and all(r.name is None for r in rows if r.k is None)
+
+
+def _sortable(row):
+    return tuple((v is not None, v) for v in row)
+
+
+def test_hot_key_salting_keeps_results(spark):
+    master = spark.createDataFrame([(1, i) for i in range(500)] + [(2, 0), (None, 1), (3, 2)], "k int, v int")
+    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], "k2 int, name string")
+    hot = joins.hot_keys(master, F.col("k"), share=0.5)
+    assert hot == [1]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = sorted(_sortable(r) for r in joins.left_join_on_key(master, F.col("k"), lookup, F.col("k2"), "h", hot, 4).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plain = sorted(_sortable(r) for r in master.join(lookup, master.k == lookup.k2, "left").collect())
+    assert salted == plain and len(salted) == 1003

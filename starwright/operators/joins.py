@@ -22,16 +22,6 @@ REPORT_NULLS = "report"
 NULL_KEY_BUCKETS = 64
 
 
-def null_key_spread(df: DataFrame, key: Column) -> Column:
-    """0 for rows with a key; for rows with a NULL key a hash of the row in ``1..NULL_KEY_BUCKETS``.
-
-    Joined together with the key, it keeps a left join exact (a NULL key matches nothing either way) but
-    hashes NULL-key rows to many partitions instead of one, so a table whose key is mostly NULL does not
-    send all those rows to a single task.
-    """
-    return F.when(key.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_BUCKETS)) + 1).otherwise(F.lit(0))
-
-
 #: Share of a table's rows from which a join key counts as hot (at most 1 / share keys can qualify).
 HOT_KEY_SHARE = 0.01
 #: Salts a hot key's rows are spread over.
@@ -56,9 +46,10 @@ def left_join_on_key(
     tag: str,
     hot: list | None = None,
     salts: int = HOT_KEY_SALTS,
+    condition: Column | None = None,
 ) -> DataFrame:
-    """Left-join ``lookup`` to ``master`` on ``master_key == lookup_key``; every master row is kept and a
-    master row matching several lookup rows is multiplied.
+    """Left-join ``lookup`` to ``master`` on ``master_key == lookup_key`` (and ``condition``, if given);
+    every master row is kept and a master row matching several lookup rows is multiplied.
 
     The join also matches on a spread column, so no key sends all its rows to one task: rows with a NULL
     key (which match nothing) are hashed over many buckets, and rows of the ``hot`` keys over ``salts``
@@ -80,7 +71,8 @@ def left_join_on_key(
         *lookup.columns, lookup_key.alias(k),
         F.explode(lookup_spread.otherwise(F.array(F.lit(0))).cast("array<bigint>")).alias(sl),
     )
-    joined = spread.join(keyed, (master_key == F.col(k)) & (F.col(sm) == F.col(sl)), "left")
+    on = (master_key == F.col(k)) & (F.col(sm) == F.col(sl))
+    joined = spread.join(keyed, on if condition is None else on & condition, "left")
     return joined.drop(k, sm, sl)
 
 
@@ -147,25 +139,18 @@ def versions_in_force(
     version_key: str | Column,
     start: str,
     end: str,
+    salt_hot_keys: bool = True,
 ) -> DataFrame:
     """Left-join each fact to every version of its item whose closed ``[start, end]`` contains ``at``
     (a NULL end is open). Facts with a NULL ``at`` or no such version keep one row with NULL version columns.
 
-    An equi-join on the item key with the range as a join condition, so it partitions on the key (and
-    adaptive execution splits a hot item's partition) instead of comparing all pairs.
+    An equi-join on the item key with the range as a join condition, so it partitions on the key instead
+    of comparing all pairs; NULL and hot item keys are spread over many tasks (see :func:`left_join_on_key`).
     """
-    vk, sm, sl = "_vk", "_vsm", "_vsl"
-    keyed = versions.withColumn(vk, text_key(version_key)).withColumn(
-        sl, F.when(F.col(vk).isNull(), -1).otherwise(0).cast("bigint")
-    )
-    spread = facts.withColumn(sm, null_key_spread(facts, text_key(fact_key)).cast("bigint"))
-    cond = (
-        (text_key(fact_key) == F.col(vk))
-        & (F.col(sm) == F.col(sl))
-        & (F.col(start) <= col(at))
-        & (F.col(end).isNull() | (col(at) <= F.col(end)))
-    )
-    return spread.join(keyed, cond, "left").drop(vk, sm, sl)
+    key = text_key(fact_key)
+    hot = hot_keys(facts.select(key.alias("_key")), F.col("_key")) if salt_hot_keys else None
+    in_force = (F.col(start) <= col(at)) & (F.col(end).isNull() | (col(at) <= F.col(end)))
+    return left_join_on_key(facts, key, versions, text_key(version_key), "v", hot, condition=in_force)
 
 
 def any_missing(columns: Sequence[str]) -> Column:

@@ -143,8 +143,15 @@ class Warehouse:
 
     # -- views -------------------------------------------------------------------------------------------
     def _point_view(self, layer: str, name: str, path: str) -> None:
-        """Repoint the session view ``<layer>_<name>`` at a published version."""
-        self.spark.read.parquet(path).createOrReplaceTempView(f"{layer}_{name}")
+        """Repoint the catalog view ``<layer>.<name>`` (one database per layer) at a published version, so
+        consumers read ``spark.table("gold.fact_sales")``; where the catalog refuses views, the session
+        view ``<layer>_<name>`` is used instead."""
+        location = path.replace("`", "``")
+        try:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM parquet.`{location}`")
+        except Exception:  # a catalog without persistent views: fall back to a session view
+            self.spark.read.parquet(path).createOrReplaceTempView(f"{layer}_{name}")
 
 
 def warehouse_for(spark: SparkSession, source_dir: str, root: str | None = None) -> Warehouse:

@@ -202,3 +202,11 @@ def test_salted_basket_pairs_equal_plain_pairs(spark, monkeypatch):
     monkeypatch.setattr(reports, "MAX_PAIR_SALTS", 3)
     salted = sorted(tuple(r) for r in reports.basket_pairs(s).collect())
     assert salted == plain and plain
+
+
+def test_published_tables_are_views_by_layer(spark):
+    wh = _warehouse(spark)
+    wh.full_refresh(spark.range(4), "gold", "numbers_view_test")
+    assert spark.table("gold.numbers_view_test").count() == 4
+    wh.full_refresh(spark.range(2), "gold", "numbers_view_test")
+    assert spark.table("gold.numbers_view_test").count() == 2

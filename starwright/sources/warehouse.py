@@ -99,11 +99,16 @@ class Warehouse:
         df.write.mode("append").parquet(self.appended_path(layer, name))
 
     # -- reading -----------------------------------------------------------------------------------------
+    def path_exists(self, path: str) -> bool:
+        """Whether a folder exists on the warehouse's file system (HDFS, object store or local)."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
     def _catalog(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(CATALOG_SCHEMA).parquet(self.catalog_path)
-        except Exception:  # no catalog written yet
+        if not self.path_exists(self.catalog_path):
             return None
+        return self.spark.read.schema(CATALOG_SCHEMA).parquet(self.catalog_path)
 
     def current_paths(self) -> dict[tuple[str, str], str]:
         """Latest published version folder of every table, read from the catalog in one aggregation.
@@ -132,11 +137,12 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     def read_appended(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame | None:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        try:
-            return reader.parquet(self.appended_path(layer, name))
-        except Exception:  # nothing appended yet
+        """An append-only table, or None if nothing was appended yet."""
+        path = self.appended_path(layer, name)
+        if not self.path_exists(path):
             return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None

@@ -24,18 +24,28 @@ NULL_KEY_BUCKETS = 64
 
 #: Share of a table's rows from which a join key counts as hot (at most 1 / share keys can qualify).
 HOT_KEY_SHARE = 0.01
+#: Rows a key must also hold to count as hot: below this one task joins it comfortably.
+HOT_KEY_MIN_ROWS = 1_000_000
 #: Salts a hot key's rows are spread over.
 HOT_KEY_SALTS = 32
 
 
-def hot_keys(df: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> list:
-    """Non-NULL key values held by at least ``share`` of the rows: an exact grouped count (partially
-    aggregated, so the hot keys themselves are counted map-side). At most ``1 / share`` values come back."""
-    total = df.count()
-    if total == 0:
+def hot_keys(
+    df: DataFrame,
+    key: Column,
+    share: float = HOT_KEY_SHARE,
+    min_rows: int = HOT_KEY_MIN_ROWS,
+    total: int | None = None,
+) -> list:
+    """Non-NULL key values held by at least ``share`` of the rows and at least ``min_rows`` rows: an exact
+    grouped count (partially aggregated, so the hot keys themselves are counted map-side). At most
+    ``1 / share`` values come back. A table too small to hold such a key is not grouped at all."""
+    total = df.count() if total is None else total
+    if total == 0 or total < min_rows:
         return []
     counts = df.groupBy(key.alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
-    return [r["_hot"] for r in counts.where(F.col("_hot").isNotNull() & (F.col("_n") >= share * total)).collect()]
+    threshold = max(share * total, min_rows)
+    return [r["_hot"] for r in counts.where(F.col("_hot").isNotNull() & (F.col("_n") >= threshold)).collect()]
 
 
 def left_join_on_key(
@@ -175,16 +185,17 @@ def lookup_surrogate_keys(
     """Replace business keys by dimension keys: for each ``(dimension, fact column, dimension business key,
     dimension surrogate key, text)`` left-join and add the surrogate key; unmatched facts keep a NULL key.
 
-    With ``salt_hot_keys`` the fact keys holding at least 1% of the rows are found first (one grouped
-    count) and salted in the join, so a product or customer with a large share of all lines is joined by
-    many tasks.
+    With ``salt_hot_keys`` the fact keys holding at least 1% of the rows (and a million rows) are found
+    first (one grouped count) and salted in the join, so a product or customer with a large share of all
+    lines is joined by many tasks.
     """
     out = fact
+    total = fact.count() if salt_hot_keys else 0
     for i, (dim, fact_col, business_key, surrogate_key, is_text) in enumerate(dims):
         k = f"_bk{i}"
         side = dim.select(F.col(business_key).alias(k), surrogate_key)
         key = text_key(fact_col) if is_text else F.col(fact_col)
-        hot = hot_keys(fact.select(key.alias("_key")), F.col("_key")) if salt_hot_keys else None
+        hot = hot_keys(fact.select(key.alias("_key")), F.col("_key"), total=total) if salt_hot_keys else None
         if is_text:
             out = left_join_on_text_key(out, fact_col, side, k, f"sk{i}", hot).drop(k)
         else:

@@ -433,6 +433,43 @@ def approx_sales_quantiles(silver: Silver, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+# -- deliveries ---------------------------------------------------------------------------------------------
+#: The business date of each delivered source, compared with the delivery's arrival.
+DELIVERY_BUSINESS_DATES = {
+    "crm_cust_info": F.col("cst_create_date"),
+    "crm_prd_info": F.col("prd_start_dt").cast("date"),
+    "crm_sales_details": dates.int_to_date("sls_order_dt"),
+}
+
+
+def delivery_freshness(lines: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per delivered source: accepted lines, lines with a business date, mean and largest lag in days
+    from business date to arrival, and lines arriving more than ``late_after_days`` days after it."""
+    from starwright.sources import delivery
+
+    frames = []
+    for source, business_date in DELIVERY_BUSINESS_DATES.items():
+        accepted = delivery.accepted_rows(delivery.parse_lines(lines, source))
+        lag = F.datediff(F.col("received_at").cast("date"), business_date)
+        frames.append(accepted.select(F.lit(source).alias("source"), lag.alias("lag")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.groupBy("source").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count("lag").cast("bigint").alias("dated_lines"),
+        F.avg("lag").cast("double").alias("avg_lag_days"),
+        F.max("lag").cast("int").alias("max_lag_days"),
+        F.count_if(F.col("lag") > late_after_days).cast("bigint").alias("late_lines"),
+    )
+
+
+def run_delivery_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.sources.bronze import Bronze
+
+    return delivery_freshness(Bronze(spark, source_dir).extract_lines)
+
+
 # -- entry points taking (spark, source folder) -------------------------------------------------------------
 def run_sales_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_by_period(silver_sources(spark, source_dir))

@@ -3,6 +3,7 @@ their own names; run date 2025-04-01. Approximate reports have no statement here
 bounded estimate, checked against exact counts by the tests instead."""
 
 from starwright.plans.gold_sql import GOLD_CTES
+from starwright.plans.loads_sql import parsed_lines_sql
 from starwright.plans.silver_sql import AS_OF_SQL, SILVER_CTES
 
 _AS_OF_DATE = f"CAST({AS_OF_SQL} AS DATE)"
@@ -269,3 +270,20 @@ SELECT c.customer_key, c.customer_id, c.country, c.gender, CAST(coalesce(per.ord
        CAST(coalesce(per.amount, 0) AS BIGINT) AS sales_amount, per.first_order, per.last_order
 FROM dim_customers c LEFT JOIN per ON per.customer_key = c.customer_key
 """
+
+_LAGS = {
+    "crm_cust_info": "cst_create_date",
+    "crm_prd_info": "CAST(prd_start_dt AS DATE)",
+    "crm_sales_details": (
+        "CASE WHEN sls_order_dt BETWEEN 10000000 AND 99999999 "
+        "THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END"
+    ),
+}
+
+DELIVERY_FRESHNESS_SQL = "SELECT source, CAST(count(*) AS BIGINT) AS lines, CAST(count(lag) AS BIGINT) AS dated_lines, " \
+    "CAST(avg(lag) AS DOUBLE) AS avg_lag_days, CAST(max(lag) AS INTEGER) AS max_lag_days, " \
+    "CAST(count(*) FILTER (WHERE lag > 7) AS BIGINT) AS late_lines FROM (" + "\nUNION ALL\n".join(
+        f"SELECT '{src}' AS source, CAST(received_at AS DATE) - ({expr}) AS lag "
+        f"FROM ({parsed_lines_sql(src)}) p WHERE is_data AND reason IS NULL"
+        for src, expr in _LAGS.items()
+    ) + ") t GROUP BY source"

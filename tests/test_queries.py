@@ -38,7 +38,7 @@ for _name in [
     "product_performance", "top_products_per_category", "heavy_hitter_products", "price_change_history",
     "product_version_at_order", "historical_margin", "basket_pairs", "order_summary", "shipping_performance",
     "customer_rfm", "customer_segments", "cohort_retention", "new_vs_returning_customers", "customer_age_bands",
-    "customer_sales_profile",
+    "customer_sales_profile", "delivery_freshness",
 ]:
     CASES[_name] = (getattr(reports, f"run_{_name}"), getattr(reports_sql, f"{_name.upper()}_SQL"))
 for _name in [

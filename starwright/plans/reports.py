@@ -434,12 +434,13 @@ def approx_sales_quantiles(silver: Silver, accuracy: int = 10_000) -> DataFrame:
 
 
 # -- deliveries ---------------------------------------------------------------------------------------------
-#: The business date of each delivered source, compared with the delivery's arrival.
-DELIVERY_BUSINESS_DATES = {
-    "crm_cust_info": F.col("cst_create_date"),
-    "crm_prd_info": F.col("prd_start_dt").cast("date"),
-    "crm_sales_details": dates.int_to_date("sls_order_dt"),
-}
+def delivery_business_dates() -> dict[str, Column]:
+    """The business date of each delivered source, compared with the delivery's arrival."""
+    return {
+        "crm_cust_info": F.col("cst_create_date"),
+        "crm_prd_info": F.col("prd_start_dt").cast("date"),
+        "crm_sales_details": dates.int_to_date("sls_order_dt"),
+    }
 
 
 def delivery_freshness(lines: DataFrame, late_after_days: int = 7) -> DataFrame:
@@ -448,7 +449,7 @@ def delivery_freshness(lines: DataFrame, late_after_days: int = 7) -> DataFrame:
     from starwright.sources import delivery
 
     frames = []
-    for source, business_date in DELIVERY_BUSINESS_DATES.items():
+    for source, business_date in delivery_business_dates().items():
         accepted = delivery.accepted_rows(delivery.parse_lines(lines, source))
         lag = F.datediff(F.col("received_at").cast("date"), business_date)
         frames.append(accepted.select(F.lit(source).alias("source"), lag.alias("lag")))

@@ -210,3 +210,23 @@ def test_published_tables_are_views_by_layer(spark):
     assert spark.table("gold.numbers_view_test").count() == 4
     wh.full_refresh(spark.range(2), "gold", "numbers_view_test")
     assert spark.table("gold.numbers_view_test").count() == 2
+
+
+def test_customer_merge_ignores_delivery_order(spark):
+    # Made-up customer records: two deliveries touching the same ids, with a same-day tie.
+    cols = "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, " \
+           "cst_marital_status string, cst_gndr string, cst_create_date date"
+    base = spark.createDataFrame([(1, "CR1", "Ann", "Lee", "S", "F", dt.date(2024, 1, 1)),
+                                  (2, "CR2", "Bo", "Ek", "M", "M", dt.date(2024, 1, 1))], cols)
+    d1 = spark.createDataFrame([(1, "CR1", "Anna", "Lee", "M", "F", dt.date(2025, 1, 5)),
+                                (3, "CR3", "Cy", "Ng", None, None, None)], cols)
+    d2 = spark.createDataFrame([(1, "CR1", "Ann-Marie", "Lee", "M", "F", dt.date(2025, 1, 5)),
+                                (2, "CR2", "Bo", "Ek", "M", "M", dt.date(2023, 6, 1))], cols)
+    winners = merges.newest_records(base)
+    one_way = merges.merge_customer_records(merges.merge_customer_records(winners, d1), d2)
+    other_way = merges.merge_customer_records(merges.merge_customer_records(winners, d2), d1)
+    again = merges.merge_customer_records(one_way, d1)
+    assert _rows(one_way) == _rows(other_way) == _rows(again)
+    got = {r.cst_id: r.cst_firstname for r in one_way.collect()}
+    # id 1: same date, the smaller first name wins the tie; id 2 keeps its newer record
+    assert got == {1: "Ann-Marie", 2: "Bo", 3: "Cy"}

@@ -167,3 +167,12 @@ def warehouse_for(spark: SparkSession, source_dir: str, root: str | None = None)
         return Warehouse(spark, root)
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return Warehouse(spark, f"{warehouse_root(spark)}/{digest}")
+
+
+def publish_view(spark: SparkSession, layer: str, name: str, df: DataFrame) -> str:
+    """Publish a lazy DataFrame as the session view ``<layer>_<name>``, computed on every read (as gold views
+    on silver are when nothing is stored); consumers and other views scan it with ``spark.table``. Returns
+    the view name. Use :meth:`Warehouse.full_refresh` to store the result instead."""
+    view = f"{layer}_{name}"
+    df.createOrReplaceTempView(view)
+    return view

@@ -230,3 +230,11 @@ def test_customer_merge_ignores_delivery_order(spark):
     got = {r.cst_id: r.cst_firstname for r in one_way.collect()}
     # id 1: same date, the smaller first name wins the tie; id 2 keeps its newer record
     assert got == {1: "Ann-Marie", 2: "Bo", 3: "Cy"}
+
+
+def test_lazy_gold_views(spark):
+    from starwright.sources.warehouse import publish_view
+
+    s = silver.silver_sources(spark, data_dir("sf0.001"))
+    view = publish_view(spark, "gold", "dim_products_lazy", gold.dim_products(s))
+    assert spark.table(view).count() == gold.dim_products(s).count() > 0

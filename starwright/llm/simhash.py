@@ -117,7 +117,7 @@ def near_duplicates(
     group = linked.groupBy("component").agg(F.min("first_id").alias("smallest"))
     linked = linked.join(group, "component").select("fingerprint", "smallest")
     named = distinct.join(linked, "fingerprint", "left")
-    named = named.select("fingerprint", F.coalesce("smallest", "first_id").alias("component_id"))
+    named = stored(named.select("fingerprint", F.coalesce("smallest", "first_id").alias("component_id")), "groups")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

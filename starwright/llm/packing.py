@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from starwright.llm.tokens import read_definition, token_ids
 
 #: Documents packed together. Each group leaves about one sequence partly filled.
-GROUP_DOCS = 25_000
+GROUP_DOCS = 10_000
 
 
 class OpenBins:
@@ -64,49 +63,39 @@ class OpenBins:
         return chosen, self.capacity - room
 
 
-def pack(ids: DataFrame, groups: int, capacity: int = 2048) -> DataFrame:
-    """Place every document's ids into sequences of at most ``capacity`` tokens.
+def pack(pieces: DataFrame, groups: int, capacity: int = 2048) -> DataFrame:
+    """Place pieces of documents into sequences of at most ``capacity`` tokens.
 
-    ``ids`` has ``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers). Longer documents are cut into
-    pieces of ``capacity`` tokens, the last one shorter; a document without ids has no piece. Returns
-    ``doc_id``, ``piece``, ``start``, ``ids``, ``sequence_id`` and ``offset``; pieces fill a sequence from 0 on
-    without gaps. Pieces are dealt by hash to ``groups`` groups, each packed by one task that reads its pieces
-    from the longest down and keeps only its open sequences in memory. Repeated rows are packed like others.
+    ``pieces`` has ``doc_id``, ``piece`` and ``ids`` (little-endian unsigned 32-bit integers, at most
+    ``capacity``). Returns them with ``sequence_id`` and ``offset``; pieces fill a sequence from 0 on without
+    gaps. They are dealt by hash to ``groups`` groups, each packed by one task that reads its pieces from the
+    longest down and keeps only its open sequences in memory. Repeated rows are packed like others.
     """
-    id_type = ids.schema["doc_id"].dataType.simpleString()
-    step = 4 * capacity
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = [x.as_buffer() for x in batch.column(1)]
-            rows = np.repeat(np.arange(len(data)), [-(-len(x) // step) for x in data])
-            pieces = np.arange(len(rows)) - np.searchsorted(rows, rows)
-            ids = pa.array([data[r].slice(p * step)[:step].to_pybytes() for r, p in zip(rows, pieces)], pa.binary())
-            columns = [batch.column(0).take(pa.array(rows)), pa.array(pieces, pa.int32()), ids]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "ids"])
+    id_type = pieces.schema["doc_id"].dataType.simpleString()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins, own = OpenBins(capacity), TaskContext.get().partitionId() << 33
         for batch in batches:
-            places = [bins.place(n // 4) for n in batch.column(3).to_pylist()]
-            starts = pa.array(batch.column(1).to_numpy().astype(np.int64) * capacity)
-            sequences = pa.array([own + x for x, _ in places], pa.int64())
-            offsets = pa.array([x for _, x in places], pa.int64())
+            places = [bins.place(n) for n in batch.column(3).to_pylist()]
+            found = pa.array([own + x for x, _ in places], pa.int64()), pa.array([x for _, x in places], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], starts, batch.column(2), sequences, offsets],
-                ["doc_id", "piece", "start", "ids", "sequence_id", "offset"],
+                [*batch.columns[:3], *found], ["doc_id", "piece", "ids", "sequence_id", "offset"]
             )
 
-    shape = f"doc_id {id_type}, piece int"
-    pieces = ids.select("doc_id", "ids").mapInArrow(cut, f"{shape}, ids binary")
-    pieces = pieces.withColumns({"size": F.octet_length("ids"), "group": F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))})
-    dealt = pieces.repartition(groups, "group").sortWithinPartitions(F.desc("size"), "doc_id", "piece").drop("group")
-    return dealt.mapInArrow(place, f"{shape}, start long, ids binary, sequence_id long, offset long")
+    size, group = (F.octet_length("ids") / 4).cast("int"), F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int")
+    pieces = pieces.select("doc_id", "piece", "ids", size.alias("size"), group.alias("group"))
+    dealt = pieces.repartitionById(groups, "group").sortWithinPartitions(F.desc("size"), "doc_id", "piece").drop("group")
+    return dealt.mapInArrow(place, f"doc_id {id_type}, piece int, ids binary, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, definition: str, end_id: int = 0, capacity: int = 2048, **columns: str) -> DataFrame:
-    """``pack`` over a table of texts, tokenized by ``definition`` and each ended by ``end_id``."""
-    return pack(token_ids(docs, definition, end_id, **columns), 1 + docs.count() // GROUP_DOCS, capacity)
+    """``pack`` over a table of texts, tokenized by ``definition``, each ended by ``end_id`` and cut to fit.
+
+    Adds ``start``, the tokens of the document before the piece.
+    """
+    pieces = token_ids(docs, definition, end_id, capacity, **columns)
+    packed = pack(pieces, 1 + docs.count() // GROUP_DOCS, capacity)
+    return packed.withColumn("start", F.col("piece").cast("long") * capacity)
 
 
 def packing_report(pieces: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starwright.llm.arrow import binaries, joined
 from starwright.llm.storage import new_folder, stored
 from starwright.llm.tokens import read_definition, token_ids
 
@@ -62,6 +62,11 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     return codes
 
 
+def numbers(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on for each group of the given sizes."""
+    return np.arange(sizes.sum()) - (np.cumsum(sizes) - sizes).repeat(sizes)
+
+
 def encode(tokens: np.ndarray, sizes: np.ndarray, lengths: np.ndarray, codes: np.ndarray):
     """Bits of consecutive documents of the given sizes, each from a new byte on.
 
@@ -104,22 +109,22 @@ def decode(data: bytes, starts: np.ndarray, sizes: np.ndarray, lengths: np.ndarr
 
 
 def write_token_files(ids: DataFrame, path: str) -> None:
-    """Write ``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) as a token file folder.
+    """Write numeric ``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) as a token file folder.
 
     NULL ids come first; rows with equal ids are ordered by content.
     """
     spark = ids.sparkSession
     id_type = ids.schema["doc_id"].dataType.simpleString()
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = stored(ids.select("doc_id", "ids"), "token-ids")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for part in batch.column(0):
-                found = np.bincount(np.frombuffer(part.as_buffer(), "<u4"))
-                if len(found) > len(total):
-                    total.resize(len(found), refcheck=False)
-                total[: len(found)] += found
+            found = np.bincount(np.frombuffer(joined(batch.column(0))[0], "<u4"))
+            if len(found) > len(total):
+                total.resize(len(found), refcheck=False)
+            total[: len(found)] += found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -132,37 +137,42 @@ def write_token_files(ids: DataFrame, path: str) -> None:
     table = spark.createDataFrame([(int(i), int(lengths[i])) for i in used], "id long, bits int")
     table.coalesce(1).write.parquet(f"{path}/codes")
 
+    bounds = ids.agg(F.percentile_approx("doc_id", [i / n_parts for i in range(1, n_parts)] or [0.5], 10 * n_parts))
+    bounds = np.array(bounds.first()[0] or [])
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                data = [x.as_buffer() for x in part.column(1)]
-                sizes = np.array([len(x) // 4 for x in data], np.int64)
-                tokens = np.frombuffer(b"".join(data), "<u4")
+                data, sizes = joined(part.column(1))
+                tokens, sizes = np.frombuffer(data, "<u4"), sizes // 4
                 coded, ends, within = encode(tokens, sizes, lengths, codes)
-                firsts = np.cumsum(sizes) - sizes
+                blocks = -(-sizes // BLOCK)
+                marks = within[(np.cumsum(sizes) - sizes).repeat(blocks) + BLOCK * numbers(blocks)]
+                parts = np.searchsorted(bounds, part.column(0).fill_null(0).to_numpy()) * part.column(0).is_valid().to_numpy(False)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         pa.array(sizes),
-                        pa.array([coded[a:b] for a, b in zip([0, *ends[:-1]], ends)], pa.binary()),
-                        pa.array([within[a : a + n : BLOCK] for a, n in zip(firsts, sizes)], pa.list_(pa.int64())),
+                        binaries(coded, ends),
+                        pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(blocks)), pa.int32()), pa.array(marks)),
+                        pa.array(parts, pa.int32()),
                     ],
-                    ["doc_id", "n_tokens", "bits", "checkpoints"],
+                    ["doc_id", "n_tokens", "bits", "checkpoints", "part"],
                 )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
+        before = 0
         for batch in batches:
             sizes = batch.column(1).to_numpy()
             places = before + np.cumsum(sizes) - sizes
             before += int(sizes.sum())
-            more = [pa.array(np.full(len(sizes), part, np.int32)), pa.array(places)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, "part", "start"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places)], [*batch.schema.names, "start"])
 
-    shape = f"doc_id {id_type}, n_tokens long, bits binary, checkpoints array<long>"
-    coded = ids.mapInArrow(write, shape).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "bits")
-    coded.mapInArrow(place, f"{shape}, part int, start long").write.parquet(f"{path}/documents")
+    shape = f"doc_id {id_type}, n_tokens long, bits binary, checkpoints array<long>, part int"
+    coded = ids.mapInArrow(write, shape).repartitionById(n_parts, "part")
+    coded = coded.sortWithinPartitions("doc_id", "n_tokens", "bits")
+    coded.mapInArrow(place, f"{shape}, start long").write.parquet(f"{path}/documents")
     parts = spark.read.parquet(f"{path}/documents").groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts.select("part", before.alias("before")).coalesce(1).write.parquet(f"{path}/parts")
@@ -180,15 +190,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
-                data = [x.as_buffer() for x in part.column(3)]
-                first = 8 * np.cumsum([0, *(len(x) for x in data)])
+                data, lengths_in_bytes = joined(part.column(3))
                 sizes = part.column(2).to_numpy()
                 blocks = -(-sizes // BLOCK)
-                left = np.repeat(sizes, blocks) - BLOCK * (np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks))
-                offsets = part.column(4).flatten().to_numpy() + np.repeat(first[:-1], blocks)
-                tokens = decode(b"".join(data), offsets, np.minimum(left, BLOCK), lengths, codes)
-                ends = np.cumsum(sizes)
-                ids = pa.array([tokens[a:b].tobytes() for a, b in zip(ends - sizes, ends)], pa.binary())
+                left = sizes.repeat(blocks) - BLOCK * numbers(blocks)
+                first = 8 * (np.cumsum(lengths_in_bytes) - lengths_in_bytes)
+                offsets = part.column(4).flatten().to_numpy() + first.repeat(blocks)
+                tokens = decode(data.to_pybytes(), offsets, np.minimum(left, BLOCK), lengths, codes)
+                ids = binaries(tokens, 4 * np.cumsum(sizes))
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], ids], ["doc_id", "start", "n_tokens", "ids"])
 
     parts = F.broadcast(spark.read.parquet(f"{path}/parts"))  # a row for each task that wrote documents

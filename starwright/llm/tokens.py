@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -16,15 +19,21 @@ from starwright.llm.storage import texts
 #: Words whose ids a Python worker remembers, and the longest of them in characters.
 REMEMBERED_WORDS = 600_000
 REMEMBERED_LENGTH = 100
+#: A control character that stands between words while they are learned.
+MARK = "\x01"
+#: Byte-level tokenizers spell a byte as its Latin-1 character if that is printable, else as one from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+OTHERS = sorted(set(range(256)) - PRINTABLE)
+SPELLED = [chr(b if b in PRINTABLE else 256 + OTHERS.index(b)) for b in range(256)]
 
 
 class Encoder:
     """Encodes texts by a definition for the tokenizers library, one distinct word at a time.
 
     Such tokenizers never merge over the start of a word, so a text's ids are those of its words (each with the
-    space before it) in order. Words repeat, and remembering their ids saves most of the work. A text with white
-    space beside white space is encoded whole, unless the tokenizer drops white space. Texts that spell special
-    tokens are ordinary text.
+    space before it) in order; nor do they merge letters with the punctuation after them. Words repeat, and
+    remembering their ids saves most of the work. A text with white space beside white space is encoded whole,
+    unless the tokenizer drops white space. Texts that spell special tokens are ordinary text.
     """
 
     def __init__(self, definition: str) -> None:
@@ -33,34 +42,86 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.keeps_space = bool(self.ids([" "])[0])
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def ids(self, parts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
+        self.space = " " if self.ids(" ") else ""
+        self.known: dict[str, bytes] = {}
+        self.before = SPELLED[32] if self.space else ""
+        self.tokenize = self.tokenizer.model.tokenize
+        normalizer = self.tokenizer.normalizer
+        self.normalize = normalizer.normalize_str if normalizer else str
+        self.ascii_lower = self.normalize("A") == "a"
+        self.mark = np.frombuffer(self.ids(" " + MARK), "<u4")
+
+    def ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def learn_plain(self, words: list[str]) -> None:
+        """Encode many words in one text, with a mark after each."""
+        text = "".join(f" {w} {MARK}" for w in words)
+        found = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(found == self.mark[-1]) + 1
+        data, starts = found.tobytes(), np.append(0, ends[:-1])
+        cuts = zip(words, (4 * starts).tolist(), (4 * (ends - len(self.mark))).tolist(), strict=True)
+        self.known.update((w, data[a:b]) for w, a, b in cuts)
+
+    def word(self, word: str, after_space: bool) -> bytes | None:
+        """The ids of letters with punctuation after them, straight from the model; None for anything else."""
+        letters = word.rstrip(string.punctuation)
+        ids = self.known.get(letters) if after_space else None
+        if ids is None:
+            if not letters.isalpha():
+                return None
+            before = self.before if after_space else ""
+            if letters.isascii():
+                spelled = before + (letters.lower() if self.ascii_lower else letters)
+            else:
+                normal = self.normalize(letters)
+                if not normal.isalpha():
+                    return None
+                spelled = before + "".join(map(SPELLED.__getitem__, normal.encode()))
+            ids = array("I", [t.id for t in self.tokenize(spelled)]).tobytes()
+            if after_space:
+                self.known[letters] = ids
+        return ids + self.ending(word[len(letters) :]) if len(letters) < len(word) else ids
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of words as they stand after a space. The words met first are kept longest."""
+        known, plain = self.known, []
         if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        open_ended = (w for w in words.difference(known) if len(w) <= REMEMBERED_LENGTH)
-        new = [w for w in open_ended if not self.keeps_space or w and not w[0].isspace() and not w[-1].isspace()]
-        known.update(zip(new, self.ids([before + w for w in new])))
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        first, *words = text.split(" ")
-        try:
-            return b"".join([self.first[first], *map(self.later.__getitem__, words)])
-        except KeyError:  # a word too long to remember, or white space beside white space
-            return self.ids([text])[0]
+            for w in list(islice(reversed(known), REMEMBERED_WORDS // 2)):
+                del known[w]
+        for w in words.difference(known):
+            if len(w) > REMEMBERED_LENGTH:
+                continue
+            line, end, next_line = w.partition("\n")
+            ids = self.word(line, True)
+            if end and ids is not None:
+                more = self.word(next_line, False)
+                ids = None if more is None else ids + self.ending(end) + more
+            if ids is not None:
+                known[w] = ids
+            elif w and not (w[0].isspace() or w[-1].isspace() or MARK in w):
+                plain.append(w)
+            elif not w and not self.space:
+                known[w] = b""
+        if plain:
+            self.learn_plain(plain)
+
+    @lru_cache(maxsize=10_000)
+    def ending(self, text: str) -> bytes:
+        return self.ids(text)
 
     def encode_all(self, batch: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
         words = [t.split(" ") for t in batch]
-        self.learn(self.first, {w[0] for w in words}, "")
-        self.learn(self.later, set().union(*(w[1:] for w in words)), " " if self.keeps_space else "")
-        return [self.encode(t) for t in batch]
+        firsts = [self.ids(w.pop(0)) if self.space else b"" for w in words]
+        self.learn(set().union(*words))
+        return [self.joined(*x) for x in zip(batch, firsts, words)]
+
+    def joined(self, text: str, first: bytes, words: list[str]) -> bytes:
+        try:
+            return first + b"".join(map(self.known.__getitem__, words))
+        except KeyError:  # a word too long to remember, or white space beside white space
+            return self.ids(text)
 
 
 @lru_cache(maxsize=2)
@@ -74,10 +135,19 @@ def read_definition(tokenizer: str, folder: str | None = None) -> str:
 
 
 def token_ids(
-    docs: DataFrame, definition: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    definition: str,
+    end_id: int,
+    piece_tokens: int | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """``doc_id`` and ``ids`` of every whole text: its token ids, then ``end_id``, as little-endian unsigned
-    32-bit integers. A NULL text counts as empty and has the end id alone."""
+    """``doc_id``, ``piece`` and ``ids`` of every whole text: its token ids, then ``end_id``, as little-endian
+    unsigned 32-bit integers.
+
+    With ``piece_tokens`` longer documents are cut into pieces of that many tokens, numbered from 0, the last one
+    shorter. A NULL text counts as empty and has the end id alone.
+    """
     source = texts(docs, id_col, text_col)
     id_type = source.schema["doc_id"].dataType.simpleString()
     end = array("I", [end_id]).tobytes()
@@ -87,7 +157,15 @@ def token_ids(
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                ids = [x + end for x in encode_all(part.column(1).to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    return source.mapInArrow(run, f"doc_id {id_type}, ids binary")
+                rows, pieces, ids = [], [], []
+                for row, found in enumerate(encode_all(part.column(1).to_pylist())):
+                    found += end
+                    step = 4 * piece_tokens if piece_tokens else len(found)
+                    for number, begin in enumerate(range(0, len(found), step)):
+                        rows.append(row)
+                        pieces.append(number)
+                        ids.append(found[begin : begin + step])
+                columns = [part.column(0).take(pa.array(rows)), pa.array(pieces, pa.int32()), pa.array(ids, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "ids"])
+
+    return source.mapInArrow(run, f"doc_id {id_type}, piece int, ids binary")

@@ -38,11 +38,6 @@ __all__ = [
 AsOf = _dt.datetime | _dt.date | str
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select, order and rename columns: ``{new name: source column or expression}``."""
-    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(new) for new, src in mapping.items()])
-
-
 def trim_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Remove leading and trailing spaces (not tabs) from text columns."""
     return df.withColumns({c: text.trim_spaces(c) for c in cols})
@@ -112,16 +107,6 @@ def null_future_dates(df: DataFrame, col: str, as_of: AsOf) -> DataFrame:
     return df.withColumn(col, dates.null_after(col, as_of))
 
 
-def repair_amount(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
-    """Amount NULL, <= 0 or not quantity * |price| becomes that product (reads raw columns only)."""
-    return df.withColumn(amount, measures.repaired_amount(amount, qty, price))
-
-
-def derive_unit_price(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
-    """Price NULL or <= 0 becomes amount div quantity (reads raw columns only)."""
-    return df.withColumn(price, measures.derived_price(amount, qty, price))
-
-
 def repair_measures(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
     """Both repairs in one projection, each reading the raw values; chaining :func:`repair_amount` into
     :func:`derive_unit_price` would let the price see the repaired amount and give other answers."""
@@ -131,13 +116,6 @@ def repair_measures(df: DataFrame, amount: str, qty: str, price: str) -> DataFra
     })
 
 
-def source_precedence(df: DataFrame, out: str, cols: Sequence[str], missing: str = text.NOT_AVAILABLE) -> DataFrame:
-    """First of ``cols`` that is neither NULL nor ``missing``, else ``missing``."""
-    chosen = F.coalesce(*[F.when(F.col(c) != missing, F.col(c)) for c in cols], F.lit(missing))
-    return df.withColumn(out, chosen)
-
-
 def audit_stamp(df: DataFrame, loaded_at: AsOf, name: str = "dwh_create_date") -> DataFrame:
     """Add the load time to every row."""
     return df.withColumn(name, dates.as_of_literal(loaded_at))
-

@@ -68,13 +68,6 @@ def next_version_start(
     return df.withColumn(name, F.lead(F.col(start)).over(version_window(partition_key, start, order_tie)))
 
 
-def previous_value(
-    df: DataFrame, partition_key: Column, start: str, order_tie: str, value: str, name: str
-) -> DataFrame:
-    """Add the previous version's ``value`` (NULL for the first version) as ``name``."""
-    return df.withColumn(name, F.lag(F.col(value)).over(version_window(partition_key, start, order_tie)))
-
-
 def current_versions(df: DataFrame, end: str) -> DataFrame:
     """Keep the versions that are still open (NULL end date)."""
     return df.where(F.col(end).isNull())

@@ -24,27 +24,31 @@ NULL_KEY_BUCKETS = 64
 
 #: Share of a table's rows from which a join key counts as hot (at most 1 / share keys can qualify).
 HOT_KEY_SHARE = 0.01
-#: Rows a key must also hold to count as hot: below this one task joins it comfortably.
-HOT_KEY_MIN_ROWS = 1_000_000
-#: Salts a hot key's rows are spread over.
+#: Least number of parts a hot key's rows are spread over.
 HOT_KEY_SALTS = 32
+#: Rows that one part may hold if a single key has all rows.
+ROWS_PER_SALT = 2_000_000
+
+
+def salts_for(total: int) -> int:
+    """Parts for the hot keys of a table, growing with its rows so that a part's size is bounded."""
+    return max(HOT_KEY_SALTS, -(-total // ROWS_PER_SALT))
 
 
 def hot_keys(
     df: DataFrame,
     key: Column,
     share: float = HOT_KEY_SHARE,
-    min_rows: int = HOT_KEY_MIN_ROWS,
     total: int | None = None,
 ) -> list:
-    """Non-NULL key values held by at least ``share`` of the rows and at least ``min_rows`` rows: an exact
-    grouped count (partially aggregated, so the hot keys themselves are counted map-side). At most
-    ``1 / share`` values come back. A table too small to hold such a key is not grouped at all."""
+    """Non-NULL key values held by at least ``share`` of the rows: an exact grouped count
+    (partially aggregated, so the hot keys themselves are counted map-side). At most ``1 / share`` values
+    come back."""
     total = df.count() if total is None else total
-    if total == 0 or total < min_rows:
+    if total == 0:
         return []
     counts = df.groupBy(key.alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
-    threshold = max(share * total, min_rows)
+    threshold = share * total
     return [r["_hot"] for r in counts.where(F.col("_hot").isNotNull() & (F.col("_n") >= threshold)).collect()]
 
 
@@ -68,7 +72,7 @@ def left_join_on_key(
     k, sm, sl = f"_k_{tag}", f"_sm_{tag}", f"_sl_{tag}"
     hot = list(hot or [])
     row_hash = F.xxhash64(*[F.col(c) for c in master.columns])
-    master_spread = F.when(master_key.isNull(), F.pmod(row_hash, F.lit(NULL_KEY_BUCKETS)) + 1)
+    master_spread = F.when(master_key.isNull(), F.pmod(row_hash, F.lit(max(NULL_KEY_BUCKETS, salts))) + 1)
     if hot:
         master_spread = master_spread.when(master_key.isin(hot), F.pmod(row_hash, F.lit(salts)))
     spread = master.withColumn(sm, master_spread.otherwise(F.lit(0)).cast("bigint"))
@@ -93,13 +97,14 @@ def left_join_on_text_key(
     lookup_key: str | Column,
     tag: str,
     hot: list | None = None,
+    salts: int = HOT_KEY_SALTS,
 ) -> DataFrame:
     """Left-join ``lookup`` to ``master`` where the keys are equal ignoring case and trailing spaces.
 
     Every master row is kept; a master row matching several lookup rows is multiplied. NULL keys never
     match; NULL and ``hot`` keys (in normalised form) are spread over partitions, see :func:`left_join_on_key`.
     """
-    return left_join_on_key(master, text_key(master_key), lookup, text_key(lookup_key), tag, hot)
+    return left_join_on_key(master, text_key(master_key), lookup, text_key(lookup_key), tag, hot, salts)
 
 
 def parent_key_stats(parent: DataFrame, parent_key: Column) -> tuple[int, int]:
@@ -158,9 +163,10 @@ def versions_in_force(
     of comparing all pairs; NULL and hot item keys are spread over many tasks (see :func:`left_join_on_key`).
     """
     key = text_key(fact_key)
-    hot = hot_keys(facts.select(key.alias("_key")), F.col("_key")) if salt_hot_keys else None
+    total = facts.count() if salt_hot_keys else 0
+    hot = hot_keys(facts.select(key.alias("_key")), F.col("_key"), total=total) if salt_hot_keys else None
     in_force = (F.col(start) <= col(at)) & (F.col(end).isNull() | (col(at) <= F.col(end)))
-    return left_join_on_key(facts, key, versions, text_key(version_key), "v", hot, condition=in_force)
+    return left_join_on_key(facts, key, versions, text_key(version_key), "v", hot, salts_for(total), in_force)
 
 
 def any_missing(columns: Sequence[str]) -> Column:
@@ -185,7 +191,7 @@ def lookup_surrogate_keys(
     """Replace business keys by dimension keys: for each ``(dimension, fact column, dimension business key,
     dimension surrogate key, text)`` left-join and add the surrogate key; unmatched facts keep a NULL key.
 
-    With ``salt_hot_keys`` the fact keys holding at least 1% of the rows (and a million rows) are found
+    With ``salt_hot_keys`` the fact keys holding at least 1% of the rows are found
     first (one grouped count) and salted in the join, so a product or customer with a large share of all
     lines is joined by many tasks.
     """
@@ -197,17 +203,12 @@ def lookup_surrogate_keys(
         key = text_key(fact_col) if is_text else F.col(fact_col)
         hot = hot_keys(fact.select(key.alias("_key")), F.col("_key"), total=total) if salt_hot_keys else None
         if is_text:
-            out = left_join_on_text_key(out, fact_col, side, k, f"sk{i}", hot).drop(k)
+            out = left_join_on_text_key(out, fact_col, side, k, f"sk{i}", hot, salts_for(total)).drop(k)
         else:
-            out = left_join_on_key(out, F.col(fact_col), side, F.col(k), f"sk{i}", hot).drop(k)
+            out = left_join_on_key(out, F.col(fact_col), side, F.col(k), f"sk{i}", hot, salts_for(total)).drop(k)
     return out
 
 
-def orphan_keys(child: DataFrame, fk: Column, parent: DataFrame, pk: Column, nulls: str = NOT_IN) -> DataFrame:
-    """Child rows whose foreign key has no parent (see :func:`orphan_rows` for the NULL semantics)."""
-    return orphan_rows(child, fk, parent, pk, nulls)
-
-
 def unmatched_after_cleaning(child: DataFrame, key_expr: Column, parent: DataFrame, pk: Column) -> DataFrame:
     """Try a key-cleaning rule on raw data: child rows whose cleaned key (text, case and trailing spaces
     ignored) still matches no parent key, with NOT IN semantics. Adds the cleaned key as ``cleaned_key``."""
@@ -215,11 +216,6 @@ def unmatched_after_cleaning(child: DataFrame, key_expr: Column, parent: DataFra
     return orphan_rows(keyed, text_key("cleaned_key"), parent, text_key(pk))
 
 
-def missing_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Fact rows whose key matches no dimension row, NULL keys included."""
-    return orphan_rows(fact, F.col(key), dim, F.col(key), REPORT_NULLS)
-
-
 def star_connectivity(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fact rows missing any dimension (a NULL surrogate key), each once, with a flag per key."""
     return fact.where(any_missing(keys)).withColumns({f"missing_{k.removesuffix('_key')}": F.col(k).isNull() for k in keys})

@@ -98,22 +98,11 @@ def count_violations(df: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     return counted.selectExpr(f"stack({len(checks)}, {stacked}) as (check, violations)")
 
 
-def missing_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows with a NULL in any of ``cols``."""
-    return df.where(any_true([F.col(c).isNull() for c in cols]))
-
-
 def negative_or_missing(df: DataFrame, col: str) -> DataFrame:
     """Rows whose value is NULL or below zero (zero passes)."""
     return df.where(F.col(col).isNull() | (F.col(col) < 0))
 
 
-def date_order_violations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Rows where an earlier date is after its later date for any ``(earlier, later)`` pair; equal dates
-    and NULLs pass."""
-    return df.where(any_true([F.col(a) > F.col(b) for a, b in pairs]))
-
-
 def date_range_violations(df: DataFrame, col: str, low, as_of) -> DataFrame:
     """Distinct dates before ``low`` or after the run date, with row counts."""
     c = F.col(col)
@@ -168,8 +157,3 @@ def join_fanout(master: DataFrame, key: str, lookups: Sequence[tuple[DataFrame,
     for f in factors[1:]:
         rows = rows * f
     return out.withColumn("rows", rows.cast("bigint")).where(F.col("rows") > 1)
-
-
-def preview_rows(df: DataFrame, n: int = 1000, order_by: Sequence[str] | None = None) -> DataFrame:
-    """Any ``n`` rows, or the first ``n`` in ``order_by`` where the preview must be repeatable."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)

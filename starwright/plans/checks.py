@@ -83,19 +83,11 @@ def malformed_int_dates(bronze: Bronze) -> DataFrame:
     return quality.malformed_int_dates(bronze.sales, SALES_DATES)
 
 
-def measure_violation_rows(df: DataFrame) -> DataFrame:
-    return df.where(measures.measure_violation("sls_sales", "sls_quantity", "sls_price"))
-
-
 def measure_violations(silver: Silver) -> DataFrame:
     """Distinct (amount, quantity, price) triples still breaking the amount rule after cleaning."""
     return quality.measure_violations(silver.sales, "sls_sales", "sls_quantity", "sls_price")
 
 
-def birthdate_out_of_range(c: Column, as_of: AsOf) -> Column:
-    return (c < F.lit(OLDEST_BIRTHDATE)) | (c > dates.as_of_date(as_of))
-
-
 def birthdate_range_violations(silver: Silver, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     return quality.date_range_violations(silver.demographics, "bdate", OLDEST_BIRTHDATE, as_of)
 
@@ -465,26 +457,21 @@ def profile_bronze(bronze: Bronze, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
 
 
 def reconcile_layers(bronze: Bronze, silver: Silver) -> DataFrame:
-    """Bronze against silver row counts per table, with the rows dropped for NULL keys or as older records."""
+    """Bronze against silver row counts per table, with the rows dropped for NULL keys or as older records.
+
+    Both layers' rows are counted, each from its own table.
+    """
+    counts = ("bronze_rows", "silver_rows", "null_key_rows", "superseded_rows")
     frames = []
     for name in ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"):
-        raw = bronze[name]
+        found = {"bronze_rows": F.count(F.lit(1))}
         if name == "crm_cust_info":
-            counts = raw.agg(
-                F.count(F.lit(1)).alias("bronze_rows"),
-                F.count_if(F.col("cst_id").isNull()).alias("null_key_rows"),
-                F.countDistinct("cst_id").alias("_ids"),
-            ).select(
-                "bronze_rows", F.col("_ids").alias("silver_rows"), "null_key_rows",
-                (F.col("bronze_rows") - F.col("null_key_rows") - F.col("_ids")).alias("superseded_rows"),
-            )
-        else:
-            counts = raw.agg(F.count(F.lit(1)).alias("bronze_rows")).select(
-                "bronze_rows", F.col("bronze_rows").alias("silver_rows"), F.lit(0).alias("null_key_rows"),
-                F.lit(0).alias("superseded_rows"),
-            )
-        frames.append(counts.select(F.lit(name).alias("table_name"), *[F.col(x).cast("bigint").alias(x) for x in ("bronze_rows", "silver_rows", "null_key_rows", "superseded_rows")]))
-    return _union(frames)
+            found["null_key_rows"] = F.count_if(F.col("cst_id").isNull())
+            found["superseded_rows"] = F.count("cst_id") - F.countDistinct("cst_id")
+        for table, own in ((bronze[name], found), (silver.table(name), {"silver_rows": F.count(F.lit(1))})):
+            row = table.agg(*(own.get(c, F.max(F.lit(0))).cast("bigint").alias(c) for c in counts))
+            frames.append(row.select(F.lit(name).alias("table_name"), *(F.coalesce(c, F.lit(0)).alias(c) for c in counts)))
+    return _union(frames).groupBy("table_name").agg(*(F.sum(c).alias(c) for c in counts))
 
 
 # -- entry points taking (spark, source folder) -------------------------------------------------------------

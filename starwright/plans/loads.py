@@ -51,12 +51,6 @@ def read_audit(warehouse: Warehouse) -> DataFrame:
 
 
 # -- CSV deliveries -----------------------------------------------------------------------------------------
-def sales_from_deliveries(lines: DataFrame) -> DataFrame:
-    """Accepted sales lines of the deliveries, typed, with file and line lineage."""
-    parsed = delivery.parse_lines(lines, "crm_sales_details")
-    return delivery.accepted_rows(parsed).select("file_name", "line_no", *BRONZE["crm_sales_details"].fieldNames())
-
-
 def conform_schema(df: DataFrame, schema: StructType, width: int = TEXT_WIDTH) -> tuple[DataFrame, DataFrame]:
     """Split rows into (conforming, rejected): a row conforms when every text column is NULL or at most
     ``width`` code points long. Nothing is trimmed, cut or cast."""

@@ -57,17 +57,18 @@ def merge_customer_records(current_winners: DataFrame, delivered: DataFrame) ->
 def upsert_customers(
     bronze: Bronze, warehouse: Warehouse, as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Merge the delivered customer records into the silver customer table; returns the merged table.
+    """Merge the bronze table's and the delivered customer records into the silver customer table; returns it.
 
     The raw winning record of every id is kept beside silver (``silver.crm_cust_info_records``), because
     ties are broken on raw values that cleaning changes. Both tables are published together.
     """
     spark = bronze.spark
+    delivered = delivered_records(bronze.extract_lines, "crm_cust_info").select(*CUSTOMER_COLUMNS)
+    incoming = bronze.customers.select(*CUSTOMER_COLUMNS).unionByName(delivered)
     if warehouse.exists("silver", "crm_cust_info_records"):
-        winners = warehouse.read("silver", "crm_cust_info_records")
+        merged = merge_customer_records(warehouse.read("silver", "crm_cust_info_records"), incoming)
     else:
-        winners = newest_records(bronze.customers)
-    merged = merge_customer_records(winners, delivered_records(bronze.extract_lines, "crm_cust_info"))
+        merged = newest_records(incoming)
     rpath, rversion, rrows = warehouse.stage(merged, "silver", "crm_cust_info_records")
     stored = spark.read.parquet(rpath)
     silver = customers_from_bronze(stored, as_of)
@@ -89,6 +90,18 @@ def merge_product_versions(current: DataFrame, delivered: DataFrame) -> DataFram
     return current.unionByName(fresh.select("file_name", "line_no", *PRODUCT_COLUMNS))
 
 
+def changed_products(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``prd_key`` (normalised) of products whose bag of raw versions differs between two tables."""
+    row = F.xxhash64(*PRODUCT_COLUMNS).cast("decimal(20,0)")
+
+    def per_key(versions: DataFrame, sign: int) -> DataFrame:
+        return versions.select(text.text_key("prd_key").alias("prd_key"), F.lit(sign).alias("n"), (row * sign).alias("h"))
+
+    both = per_key(before, -1).unionByName(per_key(after, 1))
+    sums = both.groupBy("prd_key").agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
+    return sums.where("n != 0 or h != 0").select("prd_key")
+
+
 def rebuild_touched_history(
     previous_silver: DataFrame | None, versions: DataFrame, touched_keys: DataFrame, as_of: AsOf
 ) -> DataFrame:
@@ -112,20 +125,19 @@ def merge_products(bronze: Bronze, warehouse: Warehouse, as_of: AsOf = DEFAULT_A
     """
     spark = bronze.spark
     delivered = delivered_records(bronze.extract_lines, "crm_prd_info")
+    current = bronze.products.select(
+        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), *PRODUCT_COLUMNS
+    )
+    earlier = previous = None
     if warehouse.exists("silver", "crm_prd_info_versions"):
-        current = warehouse.read("silver", "crm_prd_info_versions")
+        earlier = warehouse.read("silver", "crm_prd_info_versions")
         previous = warehouse.read("silver", "crm_prd_info_history")
-    else:
-        current = bronze.products.select(
-            F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), *PRODUCT_COLUMNS
-        )
-        previous = None
+        current = current.unionByName(earlier.where(F.col("file_name").isNotNull()))
     versions = merge_product_versions(current, delivered)
     vpath, vversion, vrows = warehouse.stage(versions, "silver", "crm_prd_info_versions")
     stored_versions = spark.read.parquet(vpath)
-    new_keys = stored_versions.join(current.select("file_name", "line_no").where(F.col("file_name").isNotNull()),
-                                    ["file_name", "line_no"], "left_anti").where(F.col("file_name").isNotNull())
-    history_rows = rebuild_touched_history(previous, stored_versions, new_keys.select("prd_key"), as_of)
+    changed = stored_versions if earlier is None else changed_products(earlier, stored_versions)
+    history_rows = rebuild_touched_history(previous, stored_versions, changed.select("prd_key"), as_of)
     hpath, hversion, hrows = warehouse.stage(history_rows, "silver", "crm_prd_info_history")
     stored_history = spark.read.parquet(hpath)
     silver = stored_history.drop("_raw_key")

@@ -187,7 +187,8 @@ def price_change_history(silver_products_with_raw_key: DataFrame) -> DataFrame:
 def product_version_at_order(silver: Silver) -> DataFrame:
     """Each sales line with the product version in force on its order date (closed interval, NULL end open)."""
     versions = silver.products.select(
-        F.col("prd_key").alias("_v_key"), "prd_id", "cat_id", "prd_cost", "prd_start_dt", "prd_end_dt"
+        F.col("prd_key").alias("_v_key"), "prd_id", "cat_id", "prd_cost", "prd_start_dt", "prd_end_dt",
+        F.lit(True).alias("version_matched"),
     )
     lines = silver.sales.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", F.col("sls_order_dt").alias("order_date"), "sls_sales",
@@ -196,13 +197,13 @@ def product_version_at_order(silver: Silver) -> DataFrame:
     joined = joins.versions_in_force(lines, "sls_prd_key", "order_date", versions, "_v_key", "prd_start_dt", "prd_end_dt")
     return joined.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "order_date", "sls_sales", "prd_id", "cat_id", "prd_cost",
-        "sls_quantity",
+        "sls_quantity", "version_matched",
     )
 
 
 def historical_margin(silver: Silver) -> DataFrame:
     """Gross margin per category and year, costing each line at the version in force on its order date."""
-    lines = product_version_at_order(silver).where(F.col("order_date").isNotNull() & F.col("prd_id").isNotNull())
+    lines = product_version_at_order(silver).where(F.col("order_date").isNotNull() & F.col("version_matched"))
     categories = silver.categories.groupBy(text.text_key("id").alias("_cid")).agg(F.min("cat").alias("category"))
     with_cat = lines.join(categories, text.text_key("cat_id") == F.col("_cid"), "left")
     line_cost = F.col("sls_quantity").cast("bigint") * F.col("prd_cost").cast("bigint")
@@ -511,7 +512,7 @@ def run_price_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_product_version_at_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    return product_version_at_order(silver_sources(spark, source_dir)).drop("sls_quantity")
+    return product_version_at_order(silver_sources(spark, source_dir)).drop("sls_quantity", "version_matched")
 
 
 def run_historical_margin(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -130,9 +130,9 @@ FROM ordered WHERE n > 1
 _VERSION_AT_ORDER = """
 at_order AS (
   SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id, s.sls_order_dt AS order_date, s.sls_sales, s.sls_quantity,
-         p.prd_id, p.cat_id, p.prd_cost
+         p.prd_id, p.cat_id, p.prd_cost, p.matched
   FROM silver_sales s
-  LEFT JOIN silver_products p
+  LEFT JOIN (SELECT *, true AS matched FROM silver_products) p
     ON upper(rtrim(p.prd_key)) = upper(rtrim(s.sls_prd_key))
    AND p.prd_start_dt <= s.sls_order_dt AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)
 )
@@ -151,7 +151,7 @@ SELECT c.category, CAST(year(a.order_date) AS INTEGER) AS order_year, CAST(count
        CAST(sum(CAST(a.sls_quantity AS BIGINT) * a.prd_cost) AS BIGINT) AS cost,
        CAST(sum(a.sls_sales) - sum(CAST(a.sls_quantity AS BIGINT) * a.prd_cost) AS BIGINT) AS margin
 FROM at_order a LEFT JOIN cats c ON c.cid = upper(rtrim(a.cat_id))
-WHERE a.order_date IS NOT NULL AND a.prd_id IS NOT NULL
+WHERE a.order_date IS NOT NULL AND a.matched
 GROUP BY 1, 2
 """
 

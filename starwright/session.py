@@ -37,13 +37,6 @@ def build_session(master: str | None = None, app_name: str = "starwright", **con
     return builder.getOrCreate()
 
 
-def apply_runtime_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable part of :data:`RECOMMENDED_CONF` to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 

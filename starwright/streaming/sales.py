@@ -45,7 +45,9 @@ SILVER_STREAM = ("silver", "crm_sales_details_incremental")
 DAILY_PARTIALS = ("gold", "daily_sales_partials")
 LATE_LINES = ("gold", "late_sales_lines")
 
-#: Batch folder holding the silver rows cleaned from the bronze table itself (before any delivery).
+#: Raw lines of the bronze table that the incremental silver table holds.
+TAKEN = ("bronze", "crm_sales_details_taken")
+#: First batch of rows from the bronze table itself; later ones count down, deliveries count up from 0.
 BRONZE_BATCH = -1
 
 
@@ -142,12 +144,22 @@ def process_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, as_of:
     commit_batch(warehouse, batch_id, staged)
 
 
-def seed_silver_from_bronze(warehouse: Warehouse, crm_sales_details: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> None:
-    """Clean the bronze sales table once into the incremental silver table; later runs leave it alone."""
-    if committed_paths(warehouse, SILVER_STREAM, before=0):
+def append_bronze_sales(warehouse: Warehouse, crm_sales_details: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> None:
+    """Clean the bronze sales lines not taken by an earlier run and append them to the incremental silver table.
+
+    The raw lines taken are kept beside it; the difference counts repeated lines. Both appear together.
+    """
+    raw = crm_sales_details.select(*SALES_COLUMNS)
+    taken = committed_paths(warehouse, TAKEN, before=0)
+    if taken:
+        raw = raw.exceptAll(warehouse.spark.read.parquet(*taken).select(*SALES_COLUMNS))
+    batch = BRONZE_BATCH - len(taken)
+    kept = stage_batch_output(warehouse, TAKEN, batch, raw)
+    new = warehouse.spark.read.parquet(kept).select(*SALES_COLUMNS)
+    if taken and new.isEmpty():
         return
-    seeded = sales_from_bronze(crm_sales_details, as_of).withColumn("origin", F.lit("bronze"))
-    commit_batch(warehouse, BRONZE_BATCH, {SILVER_STREAM: stage_batch_output(warehouse, SILVER_STREAM, BRONZE_BATCH, seeded)})
+    cleaned = sales_from_bronze(new, as_of).withColumn("origin", F.lit("bronze"))
+    commit_batch(warehouse, batch, {TAKEN: kept, SILVER_STREAM: stage_batch_output(warehouse, SILVER_STREAM, batch, cleaned)})
 
 
 def ingest_sales_deliveries(
@@ -223,6 +235,6 @@ def late_arrivals(warehouse: Warehouse) -> DataFrame:
 
 
 def run_on_landing(spark: SparkSession, source_dir: str, landing_dir: str, warehouse: Warehouse) -> None:
-    """Seed the incremental silver table from the bronze sales of ``source_dir`` and process the landed files."""
-    seed_silver_from_bronze(warehouse, Bronze(spark, source_dir).sales)
+    """Append new bronze sales of ``source_dir`` to the incremental silver table and process the landed files."""
+    append_bronze_sales(warehouse, Bronze(spark, source_dir).sales)
     ingest_sales_deliveries(spark, landing_dir, warehouse)

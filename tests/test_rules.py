@@ -176,8 +176,9 @@ def _sortable(row):
 def test_hot_key_salting_keeps_results(spark):
     master = spark.createDataFrame([(1, i) for i in range(500)] + [(2, 0), (None, 1), (3, 2)], "k int, v int")
     lookup = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], "k2 int, name string")
-    hot = joins.hot_keys(master, F.col("k"), share=0.5, min_rows=0)
-    assert joins.hot_keys(master, F.col("k"), share=0.5) == []  # too small to hold a hot key
+    hot = joins.hot_keys(master, F.col("k"), share=0.5)
+    assert joins.hot_keys(master.limit(0), F.col("k"), share=0.5) == []
+    assert joins.salts_for(10) == 32 and joins.salts_for(10**9) == 500
     assert hot == [1]
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

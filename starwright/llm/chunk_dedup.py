@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm.storage import stored, texts
+from starwright.llm.storage import joinable, stored, texts
 
 #: A random 32-bit number for every byte value, the same in every run.
 GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 32, 256, np.uint32)
@@ -119,6 +119,7 @@ def repeated_passages(
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shortest: int = 100) -> DataFrame:
     """``docs`` with repeated passages cut out of their texts, and the cut ``removed_spans`` (NULL if none)."""
     spans = stored(repeated_passages(docs, id_col, text_col, shortest), "repeated-passages")
+    spans = joinable(spans, F.sum(F.size("spans")))
     spans = spans.select(F.col("doc_id").alias("_cut_id"), F.col("spans").alias("removed_spans"))
     data = F.col(text_col).cast("binary")
     bounds = F.concat(F.array(F.lit(0)), F.col("removed_spans.end"))

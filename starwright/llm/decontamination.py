@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm.storage import stored, texts
+from starwright.llm.storage import joinable, stored, texts
 
 SHINGLE_WORDS = 5
 #: Bits by which a window's fingerprint may differ from an item's: one less than the blocks of eight bits.
@@ -160,7 +160,7 @@ def find_benchmark(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item; rows with a NULL id stay."""
     found = find_benchmark(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias("_found_id")).distinct()
-    found = stored(found, "contaminated")
+    found = joinable(stored(found, "contaminated"))
     return docs.join(found, docs[id_col] == found._found_id, "left_anti")
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm.storage import stored, texts
+from starwright.llm.storage import joinable, stored, texts
 
 #: Random cosine features that stand for the kernel, the kernel's width in standard deviations, and the ridge.
 FEATURES = 200
@@ -193,7 +193,7 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that aren't judged poor; rows with a NULL ``doc_id`` stay."""
     poor = judged_documents(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("_poor_id"))
-    poor = stored(poor, "poor-documents")
+    poor = joinable(stored(poor, "poor-documents"))
     return docs.join(poor, docs.doc_id == poor._poor_id, "left_anti")
 
 

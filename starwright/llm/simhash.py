@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm.components import connected_components
-from starwright.llm.storage import stored, texts
+from starwright.llm.storage import joinable, stored, texts
 
 SEGMENTS = 32
 #: Words whose hashes are held at a time while a text's fingerprint is counted.
@@ -124,7 +124,8 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its group of near-duplicates; rows with a NULL id stay."""
     found = near_duplicates(docs, id_col, text_col, **options)
-    extra = stored(found.where("doc_id != component_id").select(F.col("doc_id").alias("_extra_id")), "extra-copies")
+    extra = found.where("doc_id != component_id").select(F.col("doc_id").alias("_extra_id"))
+    extra = joinable(stored(extra, "extra-copies"))
     return docs.join(extra, docs[id_col] == extra._extra_id, "left_anti")
 
 

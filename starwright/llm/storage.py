@@ -29,3 +29,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def texts(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
     """``doc_id`` and ``text`` (NULL read as empty) of a table, whatever its other columns are called."""
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *more)
+
+
+#: Rows of a table that every executor may hold.
+SMALL_ROWS = 1_000_000
+
+
+def joinable(table: DataFrame, rows: Column | None = None) -> DataFrame:
+    """A stored table as the right side of a join with texts.
+
+    If it has at most a million rows (or ``rows``, an aggregate, says so) it goes to every executor, so that no
+    text moves. A larger one is joined by a shuffle.
+    """
+    found = table.agg(F.count("*") if rows is None else F.coalesce(rows, F.lit(0))).first()[0]
+    return F.broadcast(table) if found <= SMALL_ROWS else table

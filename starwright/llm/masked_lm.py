@@ -64,7 +64,7 @@ class Network:
         slope = np.zeros_like(self.weights)
         to_tables, to_output, to_bias = Network(slope).parts()
         for i in range(2 * SIDE):
-            np.add.at(to_tables[i], around[:, i], back)
+            to_tables[i] += np.equal.outer(np.arange(CLASSES + 1), around[:, i]).astype(np.float32) @ back
         to_output += hidden.T @ error
         to_bias += error.sum(0)
         squares += slope**2

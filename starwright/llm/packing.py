@@ -13,6 +13,8 @@ from starwright.llm.tokens import read_definition, token_ids
 
 #: Documents packed together. Each group leaves about one sequence partly filled.
 GROUP_DOCS = 10_000
+#: Words whose ids a tokenizing worker remembers; packing needs the rest of its memory.
+REMEMBERED_WORDS = 200_000
 
 
 class OpenBins:
@@ -81,6 +83,7 @@ def pack(pieces: DataFrame, groups: int, capacity: int = 2048) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], *found], ["doc_id", "piece", "ids", "sequence_id", "offset"]
             )
+            pa.default_memory_pool().release_unused()
 
     size, group = (F.octet_length("ids") / 4).cast("int"), F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int")
     pieces = pieces.select("doc_id", "piece", "ids", size.alias("size"), group.alias("group"))
@@ -93,7 +96,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 0, capacity:
 
     Adds ``start``, the tokens of the document before the piece.
     """
-    pieces = token_ids(docs, definition, end_id, capacity, **columns)
+    pieces = token_ids(docs, definition, end_id, capacity, remembered=REMEMBERED_WORDS, **columns)
     packed = pack(pieces, 1 + docs.count() // GROUP_DOCS, capacity)
     return packed.withColumn("start", F.col("piece").cast("long") * capacity)
 

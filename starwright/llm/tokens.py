@@ -36,7 +36,8 @@ class Encoder:
     unless the tokenizer drops white space. Texts that spell special tokens are ordinary text.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS) -> None:
+        self.remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -86,8 +87,8 @@ class Encoder:
     def learn(self, words: set[str]) -> None:
         """Remember the ids of words as they stand after a space. The words met first are kept longest."""
         known, plain = self.known, []
-        if len(known) > REMEMBERED_WORDS:
-            for w in list(islice(reversed(known), REMEMBERED_WORDS // 2)):
+        if len(known) > self.remembered:
+            for w in list(islice(reversed(known), self.remembered // 2)):
                 del known[w]
         for w in words.difference(known):
             if len(w) > REMEMBERED_LENGTH:
@@ -125,8 +126,8 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+def encoder(definition: str, remembered: int = REMEMBERED_WORDS) -> Encoder:
+    return Encoder(definition, remembered)
 
 
 def read_definition(tokenizer: str, folder: str | None = None) -> str:
@@ -141,19 +142,20 @@ def token_ids(
     piece_tokens: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    remembered: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """``doc_id``, ``piece`` and ``ids`` of every whole text: its token ids, then ``end_id``, as little-endian
     unsigned 32-bit integers.
 
     With ``piece_tokens`` longer documents are cut into pieces of that many tokens, numbered from 0, the last one
-    shorter. A NULL text counts as empty and has the end id alone.
+    shorter. A NULL text counts as empty and has the end id alone. Workers remember the ids of ``remembered`` words.
     """
     source = texts(docs, id_col, text_col)
     id_type = source.schema["doc_id"].dataType.simpleString()
     end = array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_all = encoder(definition).encode_all
+        encode_all = encoder(definition, remembered).encode_all
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -167,5 +169,6 @@ def token_ids(
                         ids.append(found[begin : begin + step])
                 columns = [part.column(0).take(pa.array(rows)), pa.array(pieces, pa.int32()), pa.array(ids, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "ids"])
+            pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, f"doc_id {id_type}, piece int, ids binary")

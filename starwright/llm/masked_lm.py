@@ -163,8 +163,12 @@ def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     ``log_likelihood`` sums each word's log-probability given the words on both sides. A text without words has 0
     and a NULL mean. Repeated rows are scored alike and each count in training.
+
+    Files often hold one source or language each. All documents' words are therefore gathered and dealt anew, so
+    that each partition trains on a mixture like the whole corpus.
     """
-    ids = stored(word_ids(docs, id_col, text_col), "word-ids")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = stored(word_ids(docs, id_col, text_col).repartition(parts), "word-ids")
     id_type = ids.schema["doc_id"].dataType.simpleString()
     classes, within, network = fit(ids, **options)
 

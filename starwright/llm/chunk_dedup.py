@@ -94,8 +94,9 @@ def repeated_passages(
     """
     found = chunks(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     repeated = found.groupBy("digest").agg(F.count("*").alias("places")).where("places > 1")
-    copies = stored(found.join(repeated.select("digest"), "digest"), "repeated-chunks")
-    originals = copies.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("original"))
+    # Stored tables on both sides of a join let Spark split a digest that very many documents share.
+    copies = stored(found.join(stored(repeated.select("digest"), "repeated-digests"), "digest"), "repeated-chunks")
+    originals = stored(copies.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("original")), "originals")
     place = F.struct("doc_id", "start")
     copies = copies.join(originals, "digest").where(place != F.col("original")).select("doc_id", "start", "end")
     per_doc = copies.distinct().groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))

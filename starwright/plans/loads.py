@@ -25,7 +25,7 @@ from starwright.plans.silver import BUILDERS, AsOf, Silver
 from starwright.schemas import BRONZE, DELIVERED_SOURCES, GOLD, SILVER, SOURCE_TABLES, TEXT_WIDTH
 from starwright.session import DEFAULT_AS_OF
 from starwright.sources import csv_files, delivery
-from starwright.sources.bronze import Bronze
+from starwright.sources.bronze import Bronze, StoredBronze
 from starwright.sources.warehouse import Warehouse, new_run_id, warehouse_for
 
 AUDIT_SCHEMA = schema_of(("run_id", "string"), ("layer", "string"), ("table_name", "string"), ("rows_read", "bigint"), ("rows_written", "bigint"), ("status", "string"), ("error_message", "string"), ("started_at", "timestamp_ntz"), ("seconds", "bigint"))
@@ -173,7 +173,7 @@ def load_silver(
         except Exception as exc:  # recorded in the audit, then raised below
             failure = exc
             results.append((name, None, None, FAILED))
-            audit.append((run_id, "silver", name, None, None, FAILED, str(exc)[:4000], started,
+            audit.append((run_id, "silver", name, None, None, FAILED, str(exc), started,
                           int(time.monotonic() - clock)))
     append_audit(warehouse, audit)
     if failure is not None:
@@ -241,7 +241,7 @@ def refresh_warehouse(bronze: Bronze, warehouse: Warehouse, as_of: AsOf = DEFAUL
             reports.append(("quality", name, path, version, rows))
         warehouse.publish(reports, run_id)
     except Exception as exc:  # recorded in the audit, then raised
-        append_audit(warehouse, [(run_id, "gold", None, None, None, FAILED, str(exc)[:4000], started,
+        append_audit(warehouse, [(run_id, "gold", None, None, None, FAILED, str(exc), started,
                                   int(time.monotonic() - clock))])
         raise
     seconds = int(time.monotonic() - clock)
@@ -255,6 +255,46 @@ def refresh_warehouse(bronze: Bronze, warehouse: Warehouse, as_of: AsOf = DEFAUL
     return silver_rows.unionByName(gold_out)
 
 
+def load_extracts_and_deliveries(bronze: Bronze, delivered_sales: DataFrame, warehouse: Warehouse) -> None:
+    """Full reload of the six bronze tables: the extracts and every row delivered since.
+
+    Customer and product lines are parsed here; ``delivered_sales`` holds the sales lines that the delivery stream
+    has appended. Rejected lines are kept with their reason. All tables are published together. An error is
+    recorded with the table it struck and raised; the published tables then stay as they were.
+    """
+    run_id, staged, audit = new_run_id(), [], []
+    lines = bronze.extract_lines
+    for name in (*SOURCE_TABLES, "delivery_rejects"):
+        started, clock = _now(), time.monotonic()
+        try:
+            rows = delivery.quarantine(lines) if name == "delivery_rejects" else bronze[name]
+            if name in DELIVERED_SOURCES:
+                added = delivered_sales
+                if name != "crm_sales_details":
+                    added = delivery.accepted_rows(delivery.parse_lines(lines, name))
+                rows = rows.unionByName(added.select(*BRONZE[name].fieldNames()))
+            path, version, written = warehouse.stage(rows, "bronze", name)
+        except Exception as exc:  # recorded in the audit, then raised
+            seconds = int(time.monotonic() - clock)
+            append_audit(warehouse, [(run_id, "bronze", name, None, None, FAILED, str(exc), started, seconds)])
+            raise
+        staged.append(("bronze", name, path, version, written))
+        seconds = int(time.monotonic() - clock)
+        audit.append((run_id, "bronze", name, written, written, SUCCESS, None, started, seconds))
+    warehouse.publish(staged, run_id)
+    append_audit(warehouse, audit)
+
+
+def deliveries_to_gold(
+    bronze: Bronze, delivered_sales: DataFrame, warehouse: Warehouse, as_of: AsOf = DEFAULT_AS_OF
+) -> DataFrame:
+    """The sales fact after all deliveries: bronze is reloaded with them, and silver and gold are built from the
+    stored bronze tables. Running again with the same sources changes nothing."""
+    load_extracts_and_deliveries(bronze, delivered_sales, warehouse)
+    refresh_warehouse(StoredBronze(warehouse), warehouse, as_of)
+    return warehouse.read("gold", "fact_sales")
+
+
 # -- entry points taking (spark, source folder) -------------------------------------------------------------
 def run_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed sales rows of the deliveries; the rejected lines are stored in a reject table."""

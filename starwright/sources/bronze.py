@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.schemas import BRONZE, EXTRACT_LINES
+from starwright.sources.warehouse import Warehouse
 
 
 def conform_types(df: DataFrame, schema: StructType) -> DataFrame:
@@ -61,3 +62,14 @@ class Bronze:
     @property
     def extract_lines(self) -> DataFrame:
         return self["extract_lines"]
+
+
+class StoredBronze(Bronze):
+    """The bronze tables that a warehouse has published."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self.warehouse = warehouse
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return conform_types(self.warehouse.read("bronze", name), BRONZE[name])

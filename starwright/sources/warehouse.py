@@ -40,10 +40,15 @@ def new_run_id() -> str:
 
 
 class Warehouse:
-    """Versioned tables of the bronze, silver and gold layers under one root folder."""
+    """Versioned tables of the bronze, silver and gold layers under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    Their views are in one database per layer, whose name starts with ``view_prefix``; warehouses in one catalog
+    need different prefixes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, view_prefix: str = ""):
         self.spark = spark
+        self.view_prefix = view_prefix
         self.root = warehouse_root(spark, root)
         self._current: dict[tuple[str, str], str] | None = None
 
@@ -120,7 +125,7 @@ class Warehouse:
             catalog = self._catalog()
             if catalog is None:
                 return {}
-            latest = catalog.groupBy("layer", "table_name").agg(F.max(F.struct("version", "path")).alias("_last"))
+            latest = catalog.groupBy("layer", "table_name").agg(F.max(F.struct("published_at", "version", "path")).alias("_last"))
             self._current = {
                 (r["layer"], r["table_name"]): r["path"] for r in latest.select("layer", "table_name", "_last.path").collect()
             }
@@ -152,7 +157,7 @@ class Warehouse:
         """Repoint the catalog view ``<layer>.<name>`` (one database per layer) at a published version, so
         consumers read ``spark.table("gold.fact_sales")``; where the catalog refuses views, the session
         view ``<layer>_<name>`` is used instead."""
-        location = path.replace("`", "``")
+        layer, location = self.view_prefix + layer, path.replace("`", "``")
         try:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
             self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM parquet.`{location}`")

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.plans import checks, merges, mining, reports
+from starwright.plans import checks, loads, merges, mining, reports
 from starwright.plans.silver import Silver
 from starwright.sources import delivery
 from starwright.sources.bronze import Bronze
@@ -61,6 +61,33 @@ def test_a_sales_line_added_between_runs_is_appended_once(spark, source, tmp_pat
         add(spark, source, "crm_sales_details", sls_ord_num="SO-new")
 
 
+def test_a_delivered_sale_reaches_the_fact_with_its_delivered_customer(spark, source, tmp_path):
+    # Two files made up for the test: a new customer and a sale to that customer.
+    arrived = dt.datetime(2025, 3, 31, 12)
+    files = {"crm_cust_info": "987654321,CR9876543210,Ada,New,S,F,2025-03-30", "crm_sales_details": "SO-new,P,987654321,20250330,20250331,20250331,10,1,10"}
+    rows = [(f"{t}.csv", t, n, line, arrived) for t, new in files.items() for n, line in ((1, "header"), (2, new))]
+    lines = spark.read.parquet(f"{source}/extract_lines.parquet")
+    spark.createDataFrame(rows, lines.schema).write.mode("append").parquet(f"{source}/extract_lines.parquet")
+    bronze, warehouse = Bronze(spark, source), Warehouse(spark, f"{tmp_path}/warehouse", view_prefix="test_")
+    delivered, _ = sales.new_sales_lines(bronze.extract_lines.where("source = 'crm_sales_details'"), None)
+    counts = set()
+    for _ in range(2):
+        fact = loads.deliveries_to_gold(bronze, delivered, warehouse)
+        sold = fact.where("order_number = 'SO-new'").join(warehouse.read("gold", "dim_customers"), "customer_key")
+        assert [r.customer_id for r in sold.collect()] == [987654321]
+        counts.add(fact.count())
+    assert len(counts) == 1
+
+
+def test_a_failed_bronze_load_is_recorded(spark, source, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse", view_prefix="test_")
+    bronze = Bronze(spark, source)
+    with pytest.raises(Exception):
+        loads.load_extracts_and_deliveries(bronze, spark.range(1), warehouse)
+    assert [(r.table_name, r.status) for r in loads.read_audit(warehouse).collect()] == [("crm_sales_details", "failed")]
+    assert not warehouse.exists("bronze", "crm_cust_info")
+
+
 def silver(spark, sold, versions, categories):
     columns = "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, sls_sales int, sls_quantity int"
     product = "prd_id long, cat_id string, prd_key string, prd_nm string, prd_cost int, prd_line string, prd_start_dt date, prd_end_dt date"

@@ -170,20 +170,15 @@ def sales_with_attributes(
     customer, exactly as the fact does (a product number under two categories, or a customer with two
     location rows, multiplies the line) - so the result equals the fact joined back to its dimensions.
 
-    With ``measures`` (partial aggregates over silver sales columns such as ``F.sum("sls_sales")``), lines
-    are first aggregated per (product key, customer id, ``group_by``). The joins then see one row per
-    combination instead of one per line, and a hot product collapses in map-side partial aggregation;
+    With ``measures`` (partial aggregates over silver sales columns such as ``F.sum("sls_sales")``), lines meet
+    their products first and are then aggregated per (customer id, product attributes, ``group_by``). Products are
+    few, so sales are shuffled once, for that aggregation, and the customer join sees one row per combination;
     callers combine the partial measures after the join.
     """
-    sales = silver.sales
-    if measures:
-        sales = sales.groupBy(
-            text.text_key("sls_prd_key").alias("_prd"), F.col("sls_cust_id").alias("_cust"), *group_by
-        ).agg(*measures)
-    else:
-        sales = sales.withColumn("_prd", text.text_key("sls_prd_key")).withColumn("_cust", F.col("sls_cust_id"))
     prod = product_rows(silver).select(text.text_key("product_number").alias("_pk"), *product_attrs)
-    sales = sales.join(prod, F.col("_prd") == F.col("_pk"), "left").drop("_pk")
+    sales = silver.sales.join(prod, text.text_key("sls_prd_key") == F.col("_pk"), "left").drop("_pk")
+    customer = F.col("sls_cust_id").alias("_cust")
+    sales = sales.groupBy(customer, *product_attrs, *group_by).agg(*measures) if measures else sales.select("*", customer)
     cust = customer_rows(silver).select(F.col("customer_id").alias("_ck"), *customer_attrs)
     return sales.join(cust, F.col("_cust") == F.col("_ck"), "left").drop("_ck")
 
@@ -191,9 +186,8 @@ def sales_with_attributes(
 def sales_by_country_category(silver: Silver) -> DataFrame:
     """Total sales amount and fact rows per (customer country, product category); NULL is its own group.
 
-    Sales are summed per (product number, customer) before meeting the dimensions, so the joins and the
-    final shuffle carry one row per combination rather than one per line, and a hot product is collapsed
-    by map-side partial aggregation.
+    Sales are summed per (customer, category) before meeting the customers, so that join and the final shuffle
+    carry one row per combination rather than one per line.
     """
     partial = sales_with_attributes(
         silver,

@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.llm.storage import small_batches
 from starwright.llm.tokens import read_definition, token_ids
 
 #: Documents packed together. Each group leaves about one sequence partly filled.
@@ -73,6 +74,7 @@ def pack(pieces: DataFrame, groups: int, capacity: int = 2048) -> DataFrame:
     gaps. They are dealt by hash to ``groups`` groups, each packed by one task that reads its pieces from the
     longest down and keeps only its open sequences in memory. Repeated rows are packed like others.
     """
+    small_batches(pieces.sparkSession)
     id_type = pieces.schema["doc_id"].dataType.simpleString()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,8 +26,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bytes of rows that Spark hands to a Python worker at a time.
+BATCH_BYTES = 8 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Make the session hand rows to Python workers in batches of about 8 MB.
+
+    Each batch is held by the executor and the worker, before and after the work, and thousands of long texts
+    make a large one.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def texts(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
     """``doc_id`` and ``text`` (NULL read as empty) of a table, whatever its other columns are called."""
+    small_batches(docs.sparkSession)
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *more)
 
 

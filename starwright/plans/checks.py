@@ -260,123 +260,133 @@ def star_connectivity(gold: Gold) -> DataFrame:
 
 
 # -- reports ------------------------------------------------------------------------------------------------
-REPORT_SCHEMA = "table_name string, check_id string, check_name string, severity string, violations bigint, passed boolean"
-
-
-def _report_rows(spark: SparkSession, entries: list[tuple[str, str, str, str, DataFrame | Column | int]]) -> DataFrame:
-    """Assemble (table, id, name, severity, count) entries; a count is a one-row DataFrame with column ``n``
-    or a literal."""
-    frames = []
-    for table, check_id, name, severity, count in entries:
-        if isinstance(count, DataFrame):
-            n = count.select(F.col("n").cast("bigint").alias("violations"))
-        else:
-            n = spark.range(1).select(F.lit(int(count)).cast("bigint").alias("violations"))
-        frames.append(n.select(
-            F.lit(table).alias("table_name"), F.lit(check_id).alias("check_id"), F.lit(name).alias("check_name"),
-            F.lit(severity).alias("severity"), "violations",
-        ))
-    out = _union(frames)
-    return out.withColumn("passed", F.col("violations") == 0)
-
-
 def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
-def _fused(df: DataFrame, checks: dict[str, Column]) -> dict[str, DataFrame]:
-    """One aggregation pass counting every predicate; returns per-check one-row frames over that pass."""
-    counted = df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(k) for k, p in checks.items()])
-    return {k: counted.select(F.col(k).alias("n")) for k in checks}
+def _report(
+    spark: SparkSession,
+    checks: list[tuple[str, str, str, str]],
+    row_checks: Sequence[DataFrame],
+    counts: dict[str, DataFrame],
+) -> DataFrame:
+    """One row per check (table, id, name, severity) with its violations; a listing without a count has none.
+
+    ``row_checks`` hold ``check`` (an id) and ``violations``, for all row-level checks of a table in one pass;
+    ``counts`` has a one-row frame with column ``n`` for every other check.
+    """
+    listed = spark.createDataFrame(checks, "table_name string, check_id string, check_name string, severity string")
+    others = [df.select(F.lit(check).alias("check"), F.col("n").alias("violations")) for check, df in counts.items()]
+    found = listed.join(_union([*row_checks, *others]), F.col("check_id") == F.col("check"), "left")
+    violations = F.coalesce("violations", F.lit(0)).cast("bigint")
+    return found.select(*listed.columns, violations.alias("violations"), (violations == 0).alias("passed"))
 
 
-def _not_allowed(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
-    """Number of distinct values (NULL included) outside the allowed list."""
+def _not_allowed(df: DataFrame, table: str, column: str) -> DataFrame:
+    """Number of distinct values (NULL included) outside the column's allowed list."""
     values = df.select(F.col(column).alias("v")).distinct()
-    return values.where(~F.coalesce(F.col("v").isin(list(allowed)), F.lit(False))).agg(F.count(F.lit(1)).alias("n"))
+    return _count(values.where(~F.coalesce(F.col("v").isin(SILVER_DOMAINS[table][column]), F.lit(False))))
 
 
 def silver_quality_report(silver: Silver, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """The 27 silver checks as one row each: violations counted, severity (warn for the missing category
     and old birthdate checks, info for listings and previews, error otherwise) and pass flag."""
-    spark = silver.sales.sparkSession
-    c, p, s, d, l, g = silver.customers, silver.products, silver.sales, silver.demographics, silver.locations, silver.categories
-    cust_rows = _fused(c, {
-        "key": text.untrimmed("cst_key"), "first": text.untrimmed("cst_firstname"), "last": text.untrimmed("cst_lastname"),
-    })
-    prod_rows = _fused(p, {
-        "name": text.untrimmed("prd_nm"), "cost": cost_missing_or_negative(F.col("prd_cost")),
-        "order": F.col("prd_end_dt") < F.col("prd_start_dt"),
-    })
-    _, bad_order = date_flags(s)
-    sales_rows = _fused(s, {
-        "order": F.col("sls_order_dt").isNull(), "ship": F.col("sls_ship_dt").isNull(),
-        "due": F.col("sls_due_dt").isNull(), "sequence": bad_order,
-    })
-    cat_rows = _fused(g, {"spaces": quality.any_true([text.untrimmed(x) for x in ("cat", "subcat", "maintenance")])})
+    c, p, s, d, g = silver.customers, silver.products, silver.sales, silver.demographics, silver.categories
+    row_checks = [
+        quality.count_violations(c, {
+            "1.2": text.untrimmed("cst_key"), "1.3": text.untrimmed("cst_firstname"), "1.4": text.untrimmed("cst_lastname"),
+        }),
+        quality.count_violations(p, {
+            "2.2": text.untrimmed("prd_nm"), "2.3": cost_missing_or_negative(F.col("prd_cost")),
+            "2.5": F.col("prd_end_dt") < F.col("prd_start_dt"),
+        }),
+        quality.count_violations(s, {
+            "3.1": F.col("sls_order_dt").isNull(), "3.2": F.col("sls_ship_dt").isNull(),
+            "3.3": F.col("sls_due_dt").isNull(), "3.4": date_flags(s)[1],
+        }),
+        quality.count_violations(g, {"6.1": quality.any_true([text.untrimmed(x) for x in ("cat", "subcat", "maintenance")])}),
+    ]
     orphans = {name: _count(joins.orphan_rows(child, text.text_key(ck) if name != "sales_customer" else ck, parent, pk))
                for name, child, ck, parent, pk in _relationships(silver)}
-    entries = [
-        ("crm_cust_info", "1.1", "cst_id_primary_key", "error", _count(quality.primary_key_violations(c, "cst_id"))),
-        ("crm_cust_info", "1.2", "cst_key_untrimmed", "error", cust_rows["key"]),
-        ("crm_cust_info", "1.3", "cst_firstname_untrimmed", "error", cust_rows["first"]),
-        ("crm_cust_info", "1.4", "cst_lastname_untrimmed", "error", cust_rows["last"]),
-        ("crm_cust_info", "1.5", "marital_status_domain", "error", _not_allowed(c, "cst_marital_status", SILVER_DOMAINS["crm_cust_info"]["cst_marital_status"])),
-        ("crm_cust_info", "1.6", "gender_domain", "error", _not_allowed(c, "cst_gndr", SILVER_DOMAINS["crm_cust_info"]["cst_gndr"])),
-        ("crm_prd_info", "2.1", "prd_id_primary_key", "error", _count(quality.primary_key_violations(p, "prd_id"))),
-        ("crm_prd_info", "2.2", "prd_nm_untrimmed", "error", prod_rows["name"]),
-        ("crm_prd_info", "2.3", "cost_missing_or_negative", "error", prod_rows["cost"]),
-        ("crm_prd_info", "2.4", "product_line_domain", "error", _not_allowed(p, "prd_line", SILVER_DOMAINS["crm_prd_info"]["prd_line"])),
-        ("crm_prd_info", "2.5", "end_before_start", "error", prod_rows["order"]),
-        ("crm_prd_info", "2.6", "category_exists", "warn", orphans["product_category"]),
-        ("crm_sales_details", "3.1", "order_date_missing", "error", sales_rows["order"]),
-        ("crm_sales_details", "3.2", "ship_date_missing", "error", sales_rows["ship"]),
-        ("crm_sales_details", "3.3", "due_date_missing", "error", sales_rows["due"]),
-        ("crm_sales_details", "3.4", "date_order", "error", sales_rows["sequence"]),
-        ("crm_sales_details", "3.5", "measures", "error", _count(measure_violations(silver))),
-        ("crm_sales_details", "3.6", "product_exists", "error", orphans["sales_product"]),
-        ("crm_sales_details", "3.7", "customer_exists", "error", orphans["sales_customer"]),
-        ("erp_cust_az12", "4.1", "birthdate_range", "warn", _count(birthdate_range_violations(silver, as_of))),
-        ("erp_cust_az12", "4.2", "gender_domain", "error", _not_allowed(d, "gen", SILVER_DOMAINS["erp_cust_az12"]["gen"])),
-        ("erp_cust_az12", "4.3", "customer_exists", "error", orphans["demographics_customer"]),
-        ("erp_loc_a101", "5.1", "country_listing", "info", 0),
-        ("erp_loc_a101", "5.2", "customer_exists", "error", orphans["location_customer"]),
-        ("erp_px_cat_g1v2", "6.1", "untrimmed_text", "error", cat_rows["spaces"]),
-        ("erp_px_cat_g1v2", "6.2", "maintenance_domain", "error", _not_allowed(g, "maintenance", SILVER_DOMAINS["erp_px_cat_g1v2"]["maintenance"])),
-        ("erp_px_cat_g1v2", "6.3", "preview", "info", 0),
+    counts = {
+        "1.1": _count(quality.primary_key_violations(c, "cst_id")),
+        "1.5": _not_allowed(c, "crm_cust_info", "cst_marital_status"),
+        "1.6": _not_allowed(c, "crm_cust_info", "cst_gndr"),
+        "2.1": _count(quality.primary_key_violations(p, "prd_id")),
+        "2.4": _not_allowed(p, "crm_prd_info", "prd_line"),
+        "2.6": orphans["product_category"],
+        "3.5": _count(measure_violations(silver)),
+        "3.6": orphans["sales_product"],
+        "3.7": orphans["sales_customer"],
+        "4.1": _count(birthdate_range_violations(silver, as_of)),
+        "4.2": _not_allowed(d, "erp_cust_az12", "gen"),
+        "4.3": orphans["demographics_customer"],
+        "5.2": orphans["location_customer"],
+        "6.2": _not_allowed(g, "erp_px_cat_g1v2", "maintenance"),
+    }
+    checks = [
+        ("crm_cust_info", "1.1", "cst_id_primary_key", "error"),
+        ("crm_cust_info", "1.2", "cst_key_untrimmed", "error"),
+        ("crm_cust_info", "1.3", "cst_firstname_untrimmed", "error"),
+        ("crm_cust_info", "1.4", "cst_lastname_untrimmed", "error"),
+        ("crm_cust_info", "1.5", "marital_status_domain", "error"),
+        ("crm_cust_info", "1.6", "gender_domain", "error"),
+        ("crm_prd_info", "2.1", "prd_id_primary_key", "error"),
+        ("crm_prd_info", "2.2", "prd_nm_untrimmed", "error"),
+        ("crm_prd_info", "2.3", "cost_missing_or_negative", "error"),
+        ("crm_prd_info", "2.4", "product_line_domain", "error"),
+        ("crm_prd_info", "2.5", "end_before_start", "error"),
+        ("crm_prd_info", "2.6", "category_exists", "warn"),
+        ("crm_sales_details", "3.1", "order_date_missing", "error"),
+        ("crm_sales_details", "3.2", "ship_date_missing", "error"),
+        ("crm_sales_details", "3.3", "due_date_missing", "error"),
+        ("crm_sales_details", "3.4", "date_order", "error"),
+        ("crm_sales_details", "3.5", "measures", "error"),
+        ("crm_sales_details", "3.6", "product_exists", "error"),
+        ("crm_sales_details", "3.7", "customer_exists", "error"),
+        ("erp_cust_az12", "4.1", "birthdate_range", "warn"),
+        ("erp_cust_az12", "4.2", "gender_domain", "error"),
+        ("erp_cust_az12", "4.3", "customer_exists", "error"),
+        ("erp_loc_a101", "5.1", "country_listing", "info"),
+        ("erp_loc_a101", "5.2", "customer_exists", "error"),
+        ("erp_px_cat_g1v2", "6.1", "untrimmed_text", "error"),
+        ("erp_px_cat_g1v2", "6.2", "maintenance_domain", "error"),
+        ("erp_px_cat_g1v2", "6.3", "preview", "info"),
     ]
-    return _report_rows(spark, entries)
-
-
-def _repeated_value_count(df: DataFrame, column: str) -> DataFrame:
-    return _count(quality.duplicate_values(df, column))
+    return _report(s.sparkSession, checks, row_checks, counts)
 
 
 def gold_quality_report(gold: Gold) -> DataFrame:
-    """The eleven gold checks as one row each, with violations, severity and pass flag."""
-    spark = gold.fact_sales.sparkSession
+    """The eleven gold checks as one row each, with violations, severity and pass flag. The fact is read once."""
     cust, prod, fact = gold.dim_customers, gold.dim_products, gold.fact_sales
-    gender = _fused(cust, {"gender": ~F.coalesce(F.col("gender").isin("Female", "Male", "n/a"), F.lit(False))})
-    fact_rows = _fused(fact, {
-        "connectivity": F.col("product_key").isNull() | F.col("customer_key").isNull(),
-        "customer": F.col("customer_key").isNull(),
-        "product": F.col("product_key").isNull(),
-        "measures": measures.measure_violation("sales_amount", "quantity", "price"),
-    })
-    entries = [
-        ("dim_customers", "1.1", "customer_key_unique", "error", _repeated_value_count(cust, "customer_key")),
-        ("dim_customers", "1.2", "customer_number_unique", "error", _repeated_value_count(cust, "customer_number")),
-        ("dim_customers", "1.3", "gender_domain", "error", gender["gender"]),
-        ("dim_products", "2.1", "product_key_unique", "error", _repeated_value_count(prod, "product_key")),
-        ("dim_products", "2.2", "product_number_unique", "error", _repeated_value_count(prod, "product_number")),
-        ("dim_products", "2.3", "category_pairs", "info", 0),
-        ("fact_sales", "3.1", "connectivity", "error", fact_rows["connectivity"]),
-        ("fact_sales", "3.2", "customer_match", "error", fact_rows["customer"]),
-        ("fact_sales", "3.3", "product_match", "error", fact_rows["product"]),
-        ("fact_sales", "3.4", "measures", "error", fact_rows["measures"]),
-        ("fact_sales", "3.5", "preview", "info", 0),
+    no_product, no_customer = F.col("product_key").isNull(), F.col("customer_key").isNull()
+    row_checks = [
+        quality.count_violations(cust, {"1.3": ~F.coalesce(F.col("gender").isin("Female", "Male", "n/a"), F.lit(False))}),
+        quality.count_violations(fact, {
+            "3.1": no_product | no_customer, "3.2": no_customer, "3.3": no_product,
+            "3.4": measures.measure_violation("sales_amount", "quantity", "price"),
+        }),
+    ]
+    counts = {
+        "1.1": _count(quality.duplicate_values(cust, "customer_key")),
+        "1.2": _count(quality.duplicate_values(cust, "customer_number")),
+        "2.1": _count(quality.duplicate_values(prod, "product_key")),
+        "2.2": _count(quality.duplicate_values(prod, "product_number")),
+    }
+    checks = [
+        ("dim_customers", "1.1", "customer_key_unique", "error"),
+        ("dim_customers", "1.2", "customer_number_unique", "error"),
+        ("dim_customers", "1.3", "gender_domain", "error"),
+        ("dim_products", "2.1", "product_key_unique", "error"),
+        ("dim_products", "2.2", "product_number_unique", "error"),
+        ("dim_products", "2.3", "category_pairs", "info"),
+        ("fact_sales", "3.1", "connectivity", "error"),
+        ("fact_sales", "3.2", "customer_match", "error"),
+        ("fact_sales", "3.3", "product_match", "error"),
+        ("fact_sales", "3.4", "measures", "error"),
+        ("fact_sales", "3.5", "preview", "info"),
     ]
-    return _report_rows(spark, entries)
+    return _report(fact.sparkSession, checks, row_checks, counts)
 
 
 def profile_bronze(bronze: Bronze, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

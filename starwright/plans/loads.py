@@ -10,6 +10,9 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -50,6 +53,21 @@ def read_audit(warehouse: Warehouse) -> DataFrame:
     return audit
 
 
+@contextmanager
+def bronze_audit(warehouse: Warehouse, run_id: str, name: str, audit: list[tuple]) -> Iterator[dict[str, int]]:
+    """Time the load of one bronze table. The block fills in ``read`` and ``written``, which go to ``audit``; an error
+    is recorded in the audit table at once and raised."""
+    started, clock, rows = _now(), time.monotonic(), {}
+    try:
+        yield rows
+    except Exception as exc:
+        seconds = int(time.monotonic() - clock)
+        append_audit(warehouse, [(run_id, "bronze", name, None, None, FAILED, str(exc), started, seconds)])
+        raise
+    seconds = int(time.monotonic() - clock)
+    audit.append((run_id, "bronze", name, rows["read"], rows["written"], SUCCESS, None, started, seconds))
+
+
 # -- CSV deliveries -----------------------------------------------------------------------------------------
 def conform_schema(df: DataFrame, schema: StructType, width: int = TEXT_WIDTH) -> tuple[DataFrame, DataFrame]:
     """Split rows into (conforming, rejected): a row conforms when every text column is NULL or at most
@@ -69,41 +87,7 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, as_
     readable until the whole load has succeeded; a rerun gives the same tables, never doubled rows.
     Returns one row per source: files, files_failed, rows_loaded, rows_rejected.
     """
-    run_id = new_run_id()
-    staged, audit, results = [], [], []
-    rejects = None
-    cached = []
-    for source in DELIVERED_SOURCES:
-        started = _now()
-        clock = time.monotonic()
-        # Parsed once and kept (memory, spilling to disk) for the write, the statistics and the rejects;
-        # deliveries are small next to the warehouse, and a lost block is recomputed from the lines.
-        parsed = delivery.parse_lines(lines, source).persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(parsed)
-        path, version, rows = warehouse.stage(
-            delivery.accepted_rows(parsed).select(*BRONZE[source].fieldNames()), "bronze", source
-        )
-        staged.append(("bronze", source, path, version, rows))
-        rej = delivery.rejected_rows(parsed)
-        rejects = rej if rejects is None else rejects.unionByName(rej)
-        stats = parsed.agg(
-            F.countDistinct("file_name").alias("files"),
-            F.countDistinct(F.when(~F.col("file_loads"), F.col("file_name"))).alias("files_failed"),
-            F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"),
-            F.count_if(F.col("is_data")).alias("data_lines"),
-        ).first()
-        results.append((source, int(stats["files"]), int(stats["files_failed"]), rows, int(stats["rows_rejected"])))
-        audit.append((run_id, "bronze", source, int(stats["data_lines"]), rows, SUCCESS, None, started,
-                      int(time.monotonic() - clock)))
-    rpath, rversion, rrows = warehouse.stage(rejects, "bronze", "delivery_rejects")
-    staged.append(("bronze", "delivery_rejects", rpath, rversion, rrows))
-    for parsed in cached:
-        parsed.unpersist()
-    warehouse.publish(staged, run_id)
-    append_audit(warehouse, audit)
-    return spark.createDataFrame(
-        results, "table_name string, files bigint, files_failed bigint, rows_loaded bigint, rows_rejected bigint"
-    )
+    return _load_lines(spark, {source: lines for source in DELIVERED_SOURCES}, warehouse, "delivery_rejects")
 
 
 def load_bronze_files(
@@ -111,30 +95,42 @@ def load_bronze_files(
 ) -> DataFrame:
     """Full reload of bronze tables from CSV extracts in ``<source_dir>/<table>/`` (one or more files each).
 
-    All tables and the reject table are staged first and published together; the old tables stay
-    readable until the whole load succeeds. Returns one row per table: files, files_failed, rows_loaded,
-    rows_rejected.
+    Like :func:`load_bronze`, but from files on storage and for all six sources.
     """
+    lines = {t: csv_files.read_delivery_files(spark, f"{source_dir.rstrip('/')}/{t}", t) for t in tables}
+    return _load_lines(spark, lines, warehouse, "extract_rejects")
+
+
+def _load_lines(spark: SparkSession, lines: dict[str, DataFrame], warehouse: Warehouse, reject_table: str) -> DataFrame:
+    """Parse each table's lines and publish all tables and their rejects together; audit every table."""
     run_id = new_run_id()
-    staged, results, rejects = [], [], None
-    for name in tables:
-        lines = csv_files.read_delivery_files(spark, f"{source_dir.rstrip('/')}/{name}", name)
-        parsed = delivery.parse_lines(lines, name)
-        path, version, rows = warehouse.stage(
-            delivery.accepted_rows(parsed).select(*BRONZE[name].fieldNames()), "bronze", name
-        )
-        staged.append(("bronze", name, path, version, rows))
-        rej = delivery.rejected_rows(parsed)
-        rejects = rej if rejects is None else rejects.unionByName(rej)
-        stats = parsed.agg(
-            F.countDistinct("file_name").alias("files"),
-            F.countDistinct(F.when(~F.col("file_loads"), F.col("file_name"))).alias("files_failed"),
-            F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"),
-        ).first()
-        results.append((name, int(stats["files"]), int(stats["files_failed"]), rows, int(stats["rows_rejected"])))
-    rpath, rversion, rrows = warehouse.stage(rejects, "bronze", "extract_rejects")
-    staged.append(("bronze", "extract_rejects", rpath, rversion, rrows))
+    staged, audit, results, parsed_tables = [], [], [], []
+    for name, own_lines in lines.items():
+        with bronze_audit(warehouse, run_id, name, audit) as rows:
+            # Parsed once and kept (memory, spilling to disk) for the write, the statistics and the rejects;
+            # a lost block is recomputed from the lines.
+            parsed = delivery.parse_lines(own_lines, name).persist(StorageLevel.MEMORY_AND_DISK)
+            parsed_tables.append(parsed)
+            accepted = delivery.accepted_rows(parsed).select(*BRONZE[name].fieldNames())
+            path, version, written = warehouse.stage(accepted, "bronze", name)
+            stats = parsed.agg(
+                F.countDistinct("file_name").alias("files"),
+                F.countDistinct(F.when(~F.col("file_loads"), F.col("file_name"))).alias("files_failed"),
+                F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"),
+                F.count_if("is_data").alias("data_lines"),
+            ).first()
+            rows |= {"read": int(stats["data_lines"]), "written": written}
+        staged.append(("bronze", name, path, version, written))
+        results.append((name, int(stats["files"]), int(stats["files_failed"]), written, int(stats["rows_rejected"])))
+    with bronze_audit(warehouse, run_id, reject_table, audit) as rows:
+        rejects = reduce(DataFrame.unionByName, map(delivery.rejected_rows, parsed_tables))
+        path, version, written = warehouse.stage(rejects, "bronze", reject_table)
+        rows |= {"read": written, "written": written}
+    staged.append(("bronze", reject_table, path, version, written))
+    for parsed in parsed_tables:
+        parsed.unpersist()
     warehouse.publish(staged, run_id)
+    append_audit(warehouse, audit)
     return spark.createDataFrame(
         results, "table_name string, files bigint, files_failed bigint, rows_loaded bigint, rows_rejected bigint"
     )
@@ -265,8 +261,7 @@ def load_extracts_and_deliveries(bronze: Bronze, delivered_sales: DataFrame, war
     run_id, staged, audit = new_run_id(), [], []
     lines = bronze.extract_lines
     for name in (*SOURCE_TABLES, "delivery_rejects"):
-        started, clock = _now(), time.monotonic()
-        try:
+        with bronze_audit(warehouse, run_id, name, audit) as counts:
             rows = delivery.quarantine(lines) if name == "delivery_rejects" else bronze[name]
             if name in DELIVERED_SOURCES:
                 added = delivered_sales
@@ -274,13 +269,8 @@ def load_extracts_and_deliveries(bronze: Bronze, delivered_sales: DataFrame, war
                     added = delivery.accepted_rows(delivery.parse_lines(lines, name))
                 rows = rows.unionByName(added.select(*BRONZE[name].fieldNames()))
             path, version, written = warehouse.stage(rows, "bronze", name)
-        except Exception as exc:  # recorded in the audit, then raised
-            seconds = int(time.monotonic() - clock)
-            append_audit(warehouse, [(run_id, "bronze", name, None, None, FAILED, str(exc), started, seconds)])
-            raise
+            counts |= {"read": written, "written": written}
         staged.append(("bronze", name, path, version, written))
-        seconds = int(time.monotonic() - clock)
-        audit.append((run_id, "bronze", name, written, written, SUCCESS, None, started, seconds))
     warehouse.publish(staged, run_id)
     append_audit(warehouse, audit)
 

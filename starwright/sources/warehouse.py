@@ -167,11 +167,11 @@ class Warehouse:
 
 def warehouse_for(spark: SparkSession, source_dir: str, root: str | None = None) -> Warehouse:
     """The warehouse fed by one source folder: ``root`` if given, else a folder under the checkpoint
-    directory named after the source folder, so that warehouses of different sources never mix."""
+    directory named after the source folder, so that warehouses of different sources, and their views, never mix."""
     if root:
         return Warehouse(spark, root)
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return Warehouse(spark, f"{warehouse_root(spark)}/{digest}")
+    return Warehouse(spark, f"{warehouse_root(spark)}/{digest}", view_prefix=f"w{digest}_")
 
 
 def publish_view(spark: SparkSession, layer: str, name: str, df: DataFrame) -> str:

@@ -168,3 +168,21 @@ def test_bronze_load_from_csv_folders(spark):
     got = {r.table_name: (r.files, r.files_failed, r.rows_loaded, r.rows_rejected) for r in report.collect()}
     assert got == {"erp_loc_a101": (1, 0, 2, 1), "erp_cust_az12": (1, 0, 2, 0)}
     assert sorted(r.gen for r in warehouse.read("bronze", "erp_cust_az12").collect()) == [" F", "Male"]
+
+
+def test_one_csv_file_read_by_several_tasks_keeps_its_line_numbers(spark, tmp_path):
+    from starwright.sources import csv_files
+
+    written = [f"line {i} " + "x" * (i % 40) for i in range(1, 2001)]
+    (tmp_path / "large.csv").write_text("\r\n".join(written) + "\r\n", newline="")
+    settings = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        lines = csv_files.read_delivery_files(spark, str(tmp_path), "crm_prd_info").collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert [x.line for x in sorted(lines, key=lambda x: x.line_no)] == written
+    assert sorted(x.line_no for x in lines) == list(range(1, 2001))

@@ -67,10 +67,10 @@ class Encoder:
     def word(self, word: str, after_space: bool) -> bytes | None:
         """The ids of letters with punctuation after them, straight from the model; None for anything else."""
         letters = word.rstrip(string.punctuation)
+        if not letters.isalpha():
+            return None
         ids = self.known.get(letters) if after_space else None
         if ids is None:
-            if not letters.isalpha():
-                return None
             before = self.before if after_space else ""
             if letters.isascii():
                 spelled = before + (letters.lower() if self.ascii_lower else letters)

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from starwright.llm.storage import joinable, stored, texts
 
 SHINGLE_WORDS = 5
-#: Bits by which a window's fingerprint may differ from an item's: one less than the blocks of eight bits.
-MAX_BITS = 7
+BITS = 256
+#: Bits by which a window's fingerprint may differ from an item's. At a similarity of 0.8 about 40 differ, between
+#: unrelated texts 128; the room above 40 is for words that a passage repeats, which weigh more than others.
+MAX_BITS = 96
 #: Items held by a task at a time; a longer benchmark takes more passes over the documents.
 ITEMS_PER_PASS = 20_000
 PUNCTUATION = string.punctuation.encode()
@@ -40,40 +42,36 @@ def similarity(a: Counter, b: Counter) -> float:
 
 
 def votes(words: list[bytes]) -> np.ndarray:
-    """Each word's vote, 1 or -1, on each of 64 bits."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    """Each word's vote, 1 or -1, on each of 256 bits."""
+    hashes = b"".join(xxhash.xxh3_128_digest(w, seed) for w in words for seed in range(BITS // 128))
+    bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, BITS // 8), axis=1)
     return bits.astype(np.int32) * 2 - 1
 
 
 def signs(sums: np.ndarray) -> np.ndarray:
-    """Fingerprints, as eight blocks of eight bits, of rows of summed votes."""
-    return np.packbits(sums > 0, axis=1, bitorder="little")
+    """Fingerprints, as four 64-bit numbers, of rows of summed votes."""
+    return np.packbits(sums > 0, axis=1).view(np.uint64)
 
 
 class ItemIndex:
-    """Benchmark items by size and by each of the eight blocks of their fingerprints.
-
-    Two fingerprints that differ in at most seven bits agree in one block at least, so looking up a window's
-    blocks finds every item of its size within that distance.
-    """
+    """Benchmark items and their fingerprints by size; a window's is compared with those of all items of its size."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        self.ids, self.shingles, self.prints = [], [], []
-        self.blocks: dict[tuple[int, int, int], list[int]] = defaultdict(list)
+        self.ids, self.shingles = [], []
+        rows: dict[int, list[int]] = defaultdict(list)
+        prints: dict[int, list[np.ndarray]] = defaultdict(list)
         self.sizes: dict[tuple[bytes, ...], set[int]] = defaultdict(set)
         for item_id, text in items:
             words = words_of(text)
             if not words:
                 continue
-            row, found = len(self.ids), signs(votes(words).sum(0)[None])[0]
+            rows[len(words)].append(len(self.ids))
+            prints[len(words)].append(signs(votes(words).sum(0)[None])[0])
             self.ids.append(item_id)
             self.shingles.append(shingles_of(words))
-            self.prints.append(found)
-            for block, value in enumerate(found.tolist()):
-                self.blocks[len(words), block, value].append(row)
             for shingle in self.shingles[-1]:
                 self.sizes[shingle].add(len(words))
+        self.by_size = {size: (np.array(rows[size]), np.stack(prints[size])) for size in rows}
         self.words = {w for s in self.sizes for w in s}
         self.shingle_sizes = {len(s) for s in self.sizes}
 
@@ -96,17 +94,17 @@ class ItemIndex:
         words = words_of(text)
         best: dict[int, tuple[float, int, int]] = {}
         for size, found in self.windows(words).items():
+            rows, items = self.by_size[size]
             starts = np.array(sorted(found))
             if not len(starts):
                 continue
             for part in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):
                 first = int(part[0])
                 sums = np.cumsum(votes(words[first : int(part[-1]) + size]), axis=0)
-                sums = np.concatenate([np.zeros((1, 64), sums.dtype), sums])
+                sums = np.concatenate([np.zeros((1, BITS), sums.dtype), sums])
                 prints = signs(sums[part - first + size] - sums[part - first])
                 for start, own in zip(part.tolist(), prints):
-                    near = {row for b, v in enumerate(own.tolist()) for row in self.blocks.get((size, b, v), ())}
-                    near = [r for r in near if np.bitwise_count(self.prints[r] ^ own).sum() <= MAX_BITS]
+                    near = rows[np.bitwise_count(items ^ own).sum(1) <= MAX_BITS].tolist()
                     inside = shingles_of(words[start : start + size]) if near else None
                     for row in near:
                         alike = similarity(inside, self.shingles[row])

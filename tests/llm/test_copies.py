@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from starwright.llm.chunk_dedup import chunk_ends, remove_repeats
 from starwright.llm.components import connected_components
-from starwright.llm.decontamination import drop_contaminated, find_benchmark
+from starwright.llm.decontamination import drop_contaminated, find_benchmark, shingles_of, similarity, words_of
 from starwright.llm.simhash import cells, close_fingerprints, drop_near_duplicates, fingerprint, near_duplicates
 
 
@@ -113,3 +113,24 @@ def test_benchmark_items_are_found_wherever_they_stand(table, odd_rows, items):
     kept = drop_contaminated(table([*rows, *odd_rows]), items)
     assert kept.count() == 2 + len(odd_rows) and kept.columns == table([]).columns
     assert find_benchmark(table(rows), items.limit(0)).count() == 0 == find_benchmark(table([]), items).count()
+
+
+def test_changed_benchmark_items_are_found_as_by_brute_force(spark, table):
+    rng = random.Random(4)
+    items = {i: prose(3000 + i, 30 + i % 30).split() for i in range(60)}
+    rows = []
+    for i, words in items.items():
+        cut, inside = len(words) - rng.randint(1, len(words) // 9), list(words)
+        inside[rng.randrange(len(words))] = "other"
+        rows += [(100 + i, [*words[:cut], *prose(4000 + i, 12).split()]), (200 + i, [*prose(5000 + i, 6).split(), *inside])]
+        rows.append((300 + i, [*words[:cut], *["same"] * 12]))
+    want = set()
+    for doc, text in rows:
+        for item, words in items.items():
+            size, goal = len(words), shingles_of(words_of(" ".join(words)))
+            windows = [words_of(" ".join(text[a : a + size])) for a in range(len(text) - size + 1)]
+            if any(similarity(shingles_of(w), goal) >= 0.8 for w in windows):
+                want.add((doc, item))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = find_benchmark(table([(i, " ".join(t)) for i, t in rows]), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 120

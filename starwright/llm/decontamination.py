@@ -78,7 +78,8 @@ class ItemIndex:
     def windows(self, words: list[bytes]) -> dict[int, set[int]]:
         """By size, the starts of item-sized windows that hold a shingle of an item of that size.
 
-        Other windows share no shingle with such an item, so their similarity to it is zero.
+        Other windows share no shingle with such an item, so their similarity to it is zero. A text shorter than
+        an item is one window as a whole.
         """
         known = np.fromiter(map(self.words.__contains__, words), bool, len(words))
         found: dict[int, set[int]] = defaultdict(set)
@@ -86,7 +87,8 @@ class ItemIndex:
             runs = np.convolve(known, np.ones(n, int), "valid") if len(words) >= n else np.zeros(0)
             for at in np.flatnonzero(runs == n).tolist():
                 for size in self.sizes.get(tuple(words[at : at + n]), ()):
-                    found[size].update(range(max(0, at + n - size), min(at, len(words) - size) + 1))
+                    last = max(0, len(words) - size)
+                    found[size].update(range(max(0, at + n - size), min(at, last) + 1))
         return found
 
     def search(self, text: str, least: float) -> dict[int, tuple[float, int, int]]:
@@ -95,6 +97,7 @@ class ItemIndex:
         best: dict[int, tuple[float, int, int]] = {}
         for size, found in self.windows(words).items():
             rows, items = self.by_size[size]
+            size = min(size, len(words))
             starts = np.array(sorted(found))
             if not len(starts):
                 continue
@@ -123,8 +126,9 @@ def find_benchmark(
     """``doc_id``, ``item_id``, ``similarity``, ``first_word`` and ``n_words`` of benchmark items inside documents.
 
     ``benchmark`` has ``item_id`` and ``text``. Case and ASCII punctuation don't count. A row stands for the most
-    similar window, the first of equals, of an item's size. Items without words match nothing. The benchmark goes
-    to the tasks in groups of at most 20,000 items, one pass over the documents for each.
+    similar window, the first of equals, of an item's size, or the whole of a shorter text. Items without
+    words match nothing. The benchmark goes to the tasks in groups of at most 20,000 items, one pass over the
+    documents for each.
     """
     source = texts(docs, id_col, text_col)
     id_type = source.schema["doc_id"].dataType.simpleString()

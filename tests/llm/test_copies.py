@@ -134,3 +134,12 @@ def test_changed_benchmark_items_are_found_as_by_brute_force(spark, table):
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
     found = find_benchmark(table([(i, " ".join(t)) for i, t in rows]), benchmark)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 120
+
+
+def test_a_document_shorter_than_a_benchmark_item_is_compared_as_a_whole(table, items):
+    words = next(r.text for r in items.collect() if r.item_id == 11).split()
+    rows = [(1, " ".join(words[:-1])), (2, " ".join(words[1:])), (3, " ".join(words[:3] + words[4:])), (4, " ".join(words[:20]))]
+    found = {r.doc_id: r for r in find_benchmark(table(rows), items).collect()}
+    assert set(found) == {1, 2, 3} and {r.item_id for r in found.values()} == {11}
+    assert all((r.first_word, r.n_words) == (0, len(words) - 1) for r in found.values())
+    assert [r.doc_id for r in drop_contaminated(table(rows), items).collect()] == [4]

@@ -64,7 +64,9 @@ class Network:
         slope = np.zeros_like(self.weights)
         to_tables, to_output, to_bias = Network(slope).parts()
         for i in range(2 * SIDE):
-            to_tables[i] += np.equal.outer(np.arange(CLASSES + 1), around[:, i]).astype(np.float32) @ back
+            order = np.argsort(around[:, i], kind="stable")
+            seen, first = np.unique(around[order, i], return_index=True)
+            to_tables[i, seen] = np.add.reduceat(back[order], first)
         to_output += hidden.T @ error
         to_bias += error.sum(0)
         squares += slope**2
@@ -111,11 +113,11 @@ def surroundings(batch: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate([np.zeros(0, "<u2"), *data]), np.stack(places, 1), sizes
 
 
-def fit(ids: DataFrame, rounds: int = 2, learn_one_in: int = 8, rate: float = 0.1):
+def fit(ids: DataFrame, rounds: int = 2, rate: float = 0.1):
     """Class of each id, log-probability of each id within its class, and the trained network.
 
-    Counts cover every word. In each round every partition trains the current network on its own documents, on
-    one in ``learn_one_in`` of their words, and the results are averaged, weighted by the words learned from.
+    In each round every partition trains the current network on every word of its own documents, and the results
+    are averaged, weighted by the number of words.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +145,7 @@ def fit(ids: DataFrame, rounds: int = 2, learn_one_in: int = 8, rate: float = 0.
             for batch in batches:
                 for start in range(0, batch.num_rows, 200):
                     words, around, _ = surroundings(batch.column(0).slice(start, 200), classes)
-                    chosen = np.random.default_rng(number).permutation(len(words))[: -(-len(words) // learn_one_in)]
+                    chosen = np.random.default_rng(number).permutation(len(words))
                     for at in range(0, len(chosen), BATCH):
                         some = chosen[at : at + BATCH]
                         own.learn(around[some], classes[words[some]], squares, rate)

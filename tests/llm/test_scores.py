@@ -20,9 +20,9 @@ def test_words_are_likelier_among_words_of_their_language(table, odd_rows):
     rng = random.Random(0)
     rows = [(100 + i, " ".join(rng.choices((LEFT, RIGHT)[i % 2], k=60))) for i in range(400)]
     mixed = [(900 + i, " ".join(rng.choices(LEFT + RIGHT, k=60))) for i in range(20)]
-    found = {r.doc_id: r for r in pseudo_likelihood(table([*rows, *mixed, *odd_rows[:3]]), learn_one_in=1, rounds=3).collect()}
+    found = {r.doc_id: r for r in pseudo_likelihood(table([*rows, *mixed, *odd_rows[:3]])).collect()}
     pure = np.mean([found[i].mean_log_likelihood for i, _ in rows])
-    assert pure > np.mean([found[i].mean_log_likelihood for i, _ in mixed]) + 0.2
+    assert pure > np.mean([found[i].mean_log_likelihood for i, _ in mixed]) + 1
     assert (found[2].n_words, found[2].log_likelihood, found[2].mean_log_likelihood) == (0, 0.0, None)
     assert pseudo_likelihood(table([])).count() == 0 and pseudo_likelihood(table(odd_rows)).count() == len(odd_rows)
 

@@ -14,8 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KMER_UNITS = 5
-#: Anchor hashes in a fingerprint: the smallest ones, a fair sample of all anchors of the text.
-SKETCH = 128
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -50,22 +48,55 @@ def anchors(text: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """Up to 128 smallest distinct anchor hashes of a text, in order, as hexadecimal numbers between spaces."""
-    hashes = F.sort_array(F.array_distinct(F.transform(anchors(text), lambda a: a["hash"])))
-    digits = F.transform(F.slice(hashes, 1, SKETCH), lambda h: F.lpad(F.lower(F.hex(h)), 8, "0"))
-    return F.array_join(digits, " ")
+    """All anchors of a text, sorted, as 64-bit numbers: the hash in the upper half, the position in the lower."""
+    return F.sort_array(F.transform(anchors(text), lambda a: F.shiftleft(a["hash"], 32) + a["position"]))
+
+
+def upper(x: Column) -> Column:
+    return F.shiftright(x, 32)
+
+
+def lower(x: Column) -> Column:
+    return x.bitwiseAND(F.lit(0xFFFFFFFF))
+
+
+def common_shift(a: Column, b: Column) -> Column:
+    """How far anchors of ``b`` stand behind the same ones of ``a``: the distance that most of them have.
+
+    Of an anchor that a text repeats, the first place counts. Without shared anchors it is 0.
+    """
+
+    def firsts(prints: Column, side: int) -> Column:
+        """First places of anchors, with the text's side as the lowest bit."""
+        new = F.filter(prints, lambda x, i: (i == 0) | (upper(x) != upper(F.get(prints, i - 1))))
+        return F.transform(new, lambda x: x + lower(x) + F.lit(side))
+
+    def distance(x: Column, y: Column) -> Column:
+        apart = F.shiftright(lower(y), 1) - F.shiftright(lower(x), 1)
+        return F.when(upper(x) == upper(y), F.when(x.bitwiseAND(F.lit(1)) == 0, apart).otherwise(-apart))
+
+    def add(done: Column, x: Column) -> Column:
+        run = F.when(x == done["last"], done["run"] + 1).otherwise(F.lit(1))
+        best = F.when(run > done["most"], x).otherwise(done["best"])
+        return F.struct(x.alias("last"), run.alias("run"), best.alias("best"), F.greatest(run, done["most"]).alias("most"))
+
+    both = F.sort_array(F.concat(firsts(a, 0), firsts(b, 1)))
+    found = with_value(both, lambda m: F.transform(m, lambda x, i: distance(x, F.get(m, i + 1))))
+    zero = F.lit(0).cast("long")
+    start = F.struct(zero.alias("last"), F.lit(0).alias("run"), zero.alias("best"), F.lit(0).alias("most"))
+    return F.aggregate(F.sort_array(F.filter(found, lambda x: x.isNotNull())), start, add, lambda done: done["best"])
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of anchors that two fingerprinted texts have in common, from 0 to 1.
+    """Share of anchors that two fingerprinted texts have in common, from 0 to 1.
 
-    Exact if both texts have few anchors. Two texts without words are alike.
+    Anchors count as common only where their positions agree up to one shift for the whole text, so passages in
+    another order and text moved by an insertion in the middle don't. Two texts without words are alike.
     """
 
-    def shared(x: Column, y: Column) -> Column:
-        union = F.slice(F.sort_array(F.array_union(x, y)), 1, SKETCH)
-        both = F.array_intersect(x, y)
-        return with_value(union, lambda u: F.size(F.array_intersect(u, both)) / F.size(u))
+    def alike(x: Column, y: Column) -> Column:
+        moved = with_value(common_shift(x, y), lambda shift: F.transform(x, lambda anchor: anchor + shift))
+        return with_value(F.size(F.array_intersect(moved, y)), lambda n: n / (F.size(x) + F.size(y) - n))
 
-    pair = F.array(F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b")))
-    return F.when(a == b, F.lit(1.0)).otherwise(F.get(F.transform(pair, lambda p: shared(p["a"], p["b"])), F.lit(0)))
+    pair = F.array(F.struct(a.alias("a"), b.alias("b")))
+    return F.when(a == b, F.lit(1.0)).otherwise(F.get(F.transform(pair, lambda p: alike(p["a"], p["b"])), F.lit(0)))

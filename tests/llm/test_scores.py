@@ -79,6 +79,18 @@ def test_anchors_depend_on_their_own_text_only(spark, table, odd_rows):
     assert near[4, 5] == near[2, 3] == near[3, 7] == 1 and near[1, 3] == 0
 
 
+def test_fingerprints_show_order_and_single_changes(table):
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(20_000)]
+    changed = [*words[:9000], "changed", *words[9001:]]
+    texts = {1: words, 2: changed, 3: words[10_000:] + words[:10_000], 4: ["new", *words], 5: words[:10_000] * 2}
+    docs = table([(i, " ".join(w)) for i, w in texts.items()]).select("doc_id", fingerprint(F.col("text")).alias("b"))
+    first = docs.where("doc_id = 1").select(F.col("b").alias("a"))
+    near = {r.doc_id: r.near for r in docs.crossJoin(first).select("doc_id", likeness(F.col("a"), F.col("b")).alias("near")).collect()}
+    assert near[1] == 1 and 0.999 < near[2] < 1 and 0.999 < near[4] < 1
+    assert abs(near[3] - 1 / 3) < 0.02 and abs(near[5] - 1 / 3) < 0.02
+
+
 def test_archives_give_back_every_payload(spark):
     big = "".join(chr(97 + i % 23) for i in range(5000)) + "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\né"
     pages = [(3, "http://a/", big), (1, "http://b/\n", big), (2, None, None), (4, "u", "short"), (5, "u", "short"), (6, "v", big), (None, "w", big), (1, "again", big)]

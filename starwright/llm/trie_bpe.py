@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -35,16 +36,17 @@ class Merges:
     """The merge rules of a BPE model: which tokens exist, and which may stand side by side."""
 
     def __init__(self, vocabulary: dict[str, int], merges: Iterable[tuple[str, str]], end: str) -> None:
-        self.ids, self.end = vocabulary, end
+        self.end = end
         self.rank = {(a, b): n for n, (a, b) in enumerate(merges)}
         self.parts = {a + b: (a, b) for a, b in self.rank}
-        self.borders: dict[tuple[str, str], bool] = {}
+        self.borders: dict[int, bool] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
         whole = {t for t in vocabulary if t not in self.parts}
         for (a, b), n in self.rank.items():
             if a in whole and b in whole and self.keeps_border(a, b, n):
                 whole.add(a + b)
-        self.whole = whole
+        self.whole = {t: vocabulary[t] for t in whole}
+        self.spelled = {i: t for t, i in vocabulary.items()}
         self.longest = max(map(self.length, whole))
 
     def length(self, token: str) -> int:
@@ -87,41 +89,38 @@ class Merges:
                 node = node.setdefault(letter, {})
             node[word[-1] + self.end] = word
         found: dict[str, list[int]] = {}
-        last = [("", 0)]  # by depth on the way to the current node: the last token and where it starts
+        last, starts = [0], [0]  # by depth on the way to the current node: its last token and where that starts
         waiting = [(1, edge, child) for edge, child in trie.items()]
         while waiting:
             depth, path, child = waiting.pop()
-            del last[depth:]
-            last.append(self.last_token(path, last, depth))
+            start, token = self.last_token(path, last, depth)
+            last[depth:], starts[depth:] = (token,), (start,)
             if isinstance(child, dict):
                 waiting += [(depth + 1, path + edge, c) for edge, c in child.items()]
-            else:
-                found[child] = self.read_back(last)
+                continue
+            ids = [token]
+            while start:
+                ids.append(last[start])
+                start = starts[start]
+            found[child] = ids[::-1]
         return found
 
-    def last_token(self, path: str, last: list[tuple[str, int]], depth: int) -> tuple[str, int]:
-        """The token at the end of a path of ``depth`` letters, and where it starts."""
+    def last_token(self, path: str, last: list[int], depth: int) -> tuple[int, int]:
+        """Where the last token of a path of ``depth`` letters starts, and its id."""
         whole, borders = self.whole, self.borders
         for start in range(depth - 1, max(-1, depth - 1 - self.longest), -1):
-            token = path[start:]
-            if token in whole:
+            token = whole.get(path[start:])
+            if token is not None:
                 if not start:
-                    return token, 0
-                pair = last[start][0], token
+                    return 0, token
+                pair = last[start] << 32 | token
                 fits = borders.get(pair)
                 if fits is None:
-                    fits = borders[pair] = self.keeps_border(*pair)
+                    fits = borders[pair] = self.keeps_border(self.spelled[last[start]], path[start:])
                 if fits:
-                    return token, start
+                    return start, token
         raise ValueError(f"the vocabulary has no token for the end of {path!r}")
 
-    def read_back(self, last: list[tuple[str, int]]) -> list[int]:
-        ids, at = [], len(last) - 1
-        while at:
-            token, at = last[at]
-            ids.append(self.ids[token])
-        return ids[::-1]
-
 
 class TrieEncoder:
     """Encodes texts as the tokenizers library does by the same definition.
@@ -157,7 +156,7 @@ class TrieEncoder:
         if len(known) + len(new) > self.remembered:
             self.known = known = {c: known[c] for c in chunks if c in known}
         ids = self.merges.encode(set(chain.from_iterable(new.values())))
-        spelled = {w: np.array(i, "<i4").tobytes() for w, i in ids.items()}
+        spelled = {w: array("i", i).tobytes() for w, i in ids.items()}
         known.update((c, b"".join(map(spelled.__getitem__, words))) for c, words in new.items())
 
     def encode_all(self, batch: list[str]) -> list[bytes]:

@@ -13,7 +13,7 @@ import math
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,9 @@ from starwright.llm.storage import small_batches, texts
 from starwright.llm.tokens import SPELLED, read_definition
 
 #: Chunks of text between spaces whose ids a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 350_000
+#: Texts whose new words go through one trie.
+TOGETHER = 1000
 #: Below this character text is in its normal form, and every library tells letters and digits apart alike.
 PLAIN_END = "\u0250"
 
@@ -154,7 +156,10 @@ class TrieEncoder:
         known = self.known
         new = {c: self.words(c) for c in chunks if c not in known}
         if len(known) + len(new) > self.remembered:
-            self.known = known = {c: known[c] for c in chunks if c in known}
+            # Frequent chunks were met first.
+            kept = {*islice(known, self.remembered // 2), *chunks}
+            for c in [c for c in known if c not in kept]:
+                del known[c]
         ids = self.merges.encode(set(chain.from_iterable(new.values())))
         spelled = {w: array("i", i).tobytes() for w, i in ids.items()}
         known.update((c, b"".join(map(spelled.__getitem__, words))) for c, words in new.items())
@@ -192,9 +197,11 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = trie_encoder(definition)
         for batch in batches:
-            found = encoder.encode_all(batch.column(1).to_pylist())
-            ids = lists(pa.array(np.frombuffer(b"".join(found), "<i4")), np.array([len(f) // 4 for f in found], np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            for start in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(start, TOGETHER)
+                found = encoder.encode_all(part.column(1).to_pylist())
+                ids = lists(pa.array(np.frombuffer(b"".join(found), "<i4")), np.array([len(f) // 4 for f in found], np.int64))
+                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
             pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, f"doc_id {id_type}, ids array<int>")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from comparison import assert_same_rows, data_dir, duck
 from starwright.plans import (
     checks,
     checks_sql,

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparison import data_dir
 from starwright.plans import checks, gold, loads, merges, mining, reports, silver
 from starwright.sources.bronze import Bronze
 from starwright.sources.warehouse import Warehouse

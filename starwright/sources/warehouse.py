@@ -2,15 +2,19 @@
 
 Layout under the warehouse root::
 
-    <root>/<layer>/<table>/v=<version>/      one folder per written version (Parquet)
-    <root>/_catalog/                         publication records (Parquet, append only)
-    <root>/<layer>/<table>/_appended/        append-only tables (audit, key maps, streams)
+    <root>/<layer>/<table>/<columns>/v=<version>/   one folder per written version (Parquet), by its columns
+    <root>/_catalog/                                publication records (Parquet, append only)
+    <root>/<layer>/<table>/_appended/               append-only tables (audit, key maps, streams)
 
 A table version is written completely into a new folder first. It becomes visible only when a publication
 record naming it is appended to the catalog. Spark's file committer moves a job's files into place only when
 the job commits, so readers of the catalog see either every record of a publication or none of them: several
 tables published in one call switch over together. A failed write leaves the previously published versions
 readable. Old versions are kept, so a reader that resolved a path keeps a consistent snapshot.
+
+Each table also has a view. Views never change when a table is published: they look up the current version in the
+catalog themselves, and a query over several views looks once for all of them. So every query sees one state of the
+whole warehouse, also while tables are being published.
 """
 
 from __future__ import annotations
@@ -57,8 +61,10 @@ class Warehouse:
     def catalog_path(self) -> str:
         return f"{self.root}/_catalog"
 
-    def version_path(self, layer: str, name: str, version: str) -> str:
-        return f"{self.root}/{layer}/{name}/v={version}"
+    def versions_path(self, layer: str, name: str, schema: StructType) -> str:
+        """Folder of all versions of a table with the same columns, so that one scan can choose among them."""
+        columns = hashlib.sha1(schema.simpleString().encode()).hexdigest()[:8]
+        return f"{self.root}/{layer}/{name}/{columns}"
 
     def appended_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}/_appended"
@@ -72,7 +78,7 @@ class Warehouse:
         The row count is observed during the write itself, so the data is not scanned twice.
         """
         version = new_version()
-        path = self.version_path(layer, name, version)
+        path = f"{self.versions_path(layer, name, df.schema)}/v={version}"
         obs = Observation(f"rows_{layer}_{name}_{version}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
@@ -81,17 +87,17 @@ class Warehouse:
         return path, version, int(obs.get["rows"])
 
     def publish(self, staged: list[tuple[str, str, str, str, int]], run_id: str | None = None) -> None:
-        """Make staged versions current together: one catalog append for all ``(layer, name, path,
-        version, rows)`` entries, then point the session's views at them."""
+        """Make staged versions current together: one catalog append for all ``(layer, name, path, version,
+        rows)`` entries. Tables published for the first time get their views before, which are empty until then."""
         run_id = run_id or new_run_id()
+        for layer, name, path, _version, _rows in staged:
+            self._create_view(layer, name, path)
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         records = [(layer, name, path, version, run_id, int(rows), now) for layer, name, path, version, rows in staged]
         self.spark.createDataFrame(records, CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.catalog_path
         )
         self._current = None
-        for layer, name, path, _version, _rows in staged:
-            self._point_view(layer, name, path)
 
     def full_refresh(self, df: DataFrame, layer: str, name: str, run_id: str | None = None) -> int:
         """Replace a table's contents: write a new version, then publish it. Returns rows written."""
@@ -153,16 +159,33 @@ class Warehouse:
         return self.current_path(layer, name) is not None
 
     # -- views -------------------------------------------------------------------------------------------
-    def _point_view(self, layer: str, name: str, path: str) -> None:
-        """Repoint the catalog view ``<layer>.<name>`` (one database per layer) at a published version, so
-        consumers read ``spark.table("gold.fact_sales")``; where the catalog refuses views, the session
-        view ``<layer>_<name>`` is used instead."""
-        layer, location = self.view_prefix + layer, path.replace("`", "``")
-        try:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM parquet.`{location}`")
-        except Exception:  # a catalog without persistent views: fall back to a session view
-            self.spark.read.parquet(path).createOrReplaceTempView(f"{layer}_{name}")
+    def _create_view(self, layer: str, name: str, path: str) -> None:
+        """Create the view ``<layer>.<name>`` (one database per layer), unless it already reads the folder that
+        ``path`` is in; only a table whose columns have changed needs a new one.
+
+        The catalog is listed before the table's files, so every version it names is complete in that list.
+        The version is a partition column, so only the current version's files are read.
+        """
+        database, versions = f"`{self.view_prefix}{layer}`", path.rsplit("/", 1)[0].replace("`", "``")
+        view, catalog = f"{database}.`{name}`", self.catalog_path.replace("`", "``")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        if not self.path_exists(self.catalog_path):
+            self.spark.createDataFrame([], CATALOG_SCHEMA).write.mode("append").parquet(self.catalog_path)
+        if self.spark.catalog.tableExists(view):
+            text = self.spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
+            if f"`{versions}`" in text:
+                return
+        self.spark.sql(f"""
+            CREATE OR REPLACE VIEW {view} AS
+            WITH latest AS (
+                SELECT concat_ws('.', layer, table_name) AS name, max_by(version, struct(published_at, version)) AS version
+                FROM parquet.`{catalog}` GROUP BY layer, table_name
+            ), published AS (
+                SELECT map_from_entries(collect_list(struct(name, version))) AS versions FROM latest
+            )
+            SELECT * EXCEPT (v) FROM parquet.`{versions}`
+            WHERE v = (SELECT versions FROM published)['{layer}.{name}']
+        """)
 
 
 def warehouse_for(spark: SparkSession, source_dir: str, root: str | None = None) -> Warehouse:

@@ -212,6 +212,58 @@ def test_published_tables_are_views_by_layer(spark):
     assert spark.table("gold.numbers_view_test").count() == 2
 
 
+BOTH = "SELECT a.run AS a, b.run AS b FROM gold.first_of_two a CROSS JOIN gold.second_of_two b"
+
+
+def _stage_run(spark, wh, run):
+    staged = []
+    for name in ("first_of_two", "second_of_two"):
+        path, version, rows = wh.stage(spark.createDataFrame([(run,)], "run int"), "gold", name)
+        staged.append(("gold", name, path, version, rows))
+    return staged
+
+
+def test_a_publication_stopped_between_two_views_shows_one_consistent_set(spark, monkeypatch):
+    wh = _warehouse(spark)
+    wh.publish(_stage_run(spark, wh, 1))
+    staged, steps = _stage_run(spark, wh, 2), []
+
+    def create_view(layer, name, path):
+        steps.append(name)
+        if len(steps) == 2:
+            raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(wh, "_create_view", create_view)
+        with pytest.raises(InterruptedError):
+            wh.publish(staged)
+    assert [tuple(r) for r in spark.sql(BOTH).collect()] == [(1, 1)]
+    reader = spark.sql(BOTH)
+    wh.publish(staged)
+    assert [tuple(r) for r in reader.collect()] == [(1, 1)]
+    assert [tuple(r) for r in spark.sql(BOTH).collect()] == [(2, 2)]
+
+
+def test_a_query_over_two_views_looks_up_the_versions_once_and_reads_only_those(spark):
+    wh = _warehouse(spark)
+    for run in (1, 2, 3):
+        wh.publish(_stage_run(spark, wh, run))
+    query = spark.sql(BOTH)
+    assert query.collect() == [(3, 3)]
+    plan = query._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("PartitionFilters: [isnotnull(v") == 2 and "ReusedSubquery" in plan
+    read = spark.sql("SELECT DISTINCT input_file_name() AS file FROM gold.first_of_two").collect()
+    assert len(read) == 1
+
+
+def test_a_table_with_new_columns_gets_a_new_view(spark):
+    wh = _warehouse(spark)
+    wh.full_refresh(spark.range(4), "gold", "changed_columns")
+    wh.full_refresh(spark.range(2).withColumn("more", F.lit("x")), "gold", "changed_columns")
+    assert spark.table("gold.changed_columns").columns == ["id", "more"]
+    assert spark.table("gold.changed_columns").count() == 2
+
+
 def test_customer_merge_ignores_delivery_order(spark):
     # Made-up customer records: two deliveries touching the same ids, with a same-day tie.
     cols = "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, " \

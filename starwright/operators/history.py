@@ -47,25 +47,63 @@ def _is_date(df: DataFrame, name: str) -> bool:
     return df.schema[name].dataType.typeName() == "date"
 
 
-def version_window(partition_key: Column, start: str, order_tie: str) -> Window:
-    """Versions of one item (``partition_key``) ordered by start (NULL first), then ``order_tie``."""
-    return Window.partitionBy(partition_key).orderBy(F.col(start).asc_nulls_first(), F.col(order_tie).asc_nulls_first())
+#: Rows of one group that a single task sorts.
+GROUP_ROWS = 2_000_000
 
 
-def validity_intervals(
-    df: DataFrame, partition_key: Column, start: str, order_tie: str, end_name: str = "valid_to"
+def split_by_order(df: DataFrame, group: str, order_by: Sequence[str], parts: int) -> DataFrame:
+    """``df`` sorted by group and order (NULLs first) into ``parts`` ranges, with ``_part``, a row's range, and ``_at``,
+    which grows with its place. A large group lies in several ranges, one after the other.
+
+    The ranges are checkpointed, as a second run of the partitioner could draw other borders.
+    """
+    order = [F.col(c).asc_nulls_first() for c in (group, *order_by)]
+    frozen = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint()
+    return frozen.withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
+
+
+def with_neighbour(
+    df: DataFrame, group: Column, order_by: Sequence[str], values: Column, name: str, step: int = 1, group_rows: int = GROUP_ROWS
 ) -> DataFrame:
-    """Rebuild a type-2 history: each version ends the day before the next version's start; the last
-    version (or one followed by a NULL start) stays open with a NULL end. Stored end dates are ignored."""
-    nxt = F.lead(F.col(start)).over(version_window(partition_key, start, order_tie))
-    return df.withColumn(end_name, F.date_sub(nxt.cast("date"), 1))
+    """Add ``values`` (a struct) of the next row of the same group (``step`` 1) or the one before (-1) as ``name``, NULL
+    where there is none. Rows with a NULL group form a group.
+
+    If a group has more than ``group_rows`` rows, the table is split by group and order instead of by group alone, so that
+    several tasks share the group. Neighbours across a border come from one row for each range.
+    """
+    shift, outermost = (F.lead, F.min_by) if step > 0 else (F.lag, F.max_by)
+    keyed = df.withColumns({"_group": group, "_values": values})
+    sizes = keyed.groupBy("_group").agg(F.count(F.lit(1)).alias("rows")).agg(F.max("rows").alias("largest"), F.sum("rows").alias("all"))
+    largest, rows = sizes.first()
+    if (largest or 0) <= group_rows:
+        order = Window.partitionBy("_group").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+        return keyed.withColumn(name, shift("_values").over(order)).drop("_group", "_values")
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + rows // group_rows)
+    ranges = split_by_order(keyed, "_group", order_by, parts)
+    borders = ranges.groupBy("_part").agg(outermost(F.struct("_group", "_values"), "_at").alias("_border"))
+    borders = borders.select("_part", shift("_border").over(Window.orderBy("_part")).alias("_beyond"))
+    inside = shift("_values").over(Window.partitionBy("_part", "_group").orderBy("_at"))
+    beyond = F.when(F.col("_beyond._group").eqNullSafe(F.col("_group")), F.col("_beyond._values"))
+    both = ranges.withColumn("_inside", inside).join(F.broadcast(borders), "_part")
+    return both.select(*df.columns, F.coalesce("_inside", beyond).alias(name))
 
 
 def next_version_start(
-    df: DataFrame, partition_key: Column, start: str, order_tie: str, name: str = "next_start"
+    df: DataFrame, partition_key: Column, start: str, order_tie: str, name: str = "next_start", group_rows: int = GROUP_ROWS
 ) -> DataFrame:
-    """Add the next version's start beside each version, to compare with its stored end date."""
-    return df.withColumn(name, F.lead(F.col(start)).over(version_window(partition_key, start, order_tie)))
+    """Add the next version's start beside each version, to compare with its stored end date. An item's versions
+    (``partition_key``) are ordered by start (NULL first), then ``order_tie``."""
+    found = with_neighbour(df, partition_key, [start, order_tie], F.struct(F.col(start).alias("start")), name, 1, group_rows)
+    return found.withColumn(name, F.col(name)["start"])
+
+
+def validity_intervals(
+    df: DataFrame, partition_key: Column, start: str, order_tie: str, end_name: str = "valid_to", group_rows: int = GROUP_ROWS
+) -> DataFrame:
+    """Rebuild a type-2 history: each version ends the day before the next version's start; the last
+    version (or one followed by a NULL start) stays open with a NULL end. Stored end dates are ignored."""
+    found = next_version_start(df, partition_key, start, order_tie, end_name, group_rows)
+    return found.withColumn(end_name, F.date_sub(F.col(end_name).cast("date"), 1))
 
 
 def current_versions(df: DataFrame, end: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starwright.functions.text import col, text_key
@@ -35,21 +35,17 @@ def salts_for(total: int) -> int:
     return max(HOT_KEY_SALTS, -(-total // ROWS_PER_SALT))
 
 
-def hot_keys(
-    df: DataFrame,
-    key: Column,
-    share: float = HOT_KEY_SHARE,
-    total: int | None = None,
-) -> list:
-    """Non-NULL key values held by at least ``share`` of the rows: an exact grouped count
-    (partially aggregated, so the hot keys themselves are counted map-side). At most ``1 / share`` values
-    come back."""
-    total = df.count() if total is None else total
-    if total == 0:
-        return []
-    counts = df.groupBy(key.alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
-    threshold = share * total
-    return [r["_hot"] for r in counts.where(F.col("_hot").isNotNull() & (F.col("_n") >= threshold)).collect()]
+def hot_keys(df: DataFrame, keys: Sequence[Column], share: float = HOT_KEY_SHARE) -> tuple[list[list], int]:
+    """For each key its non-NULL values that may be held by ``share`` of the rows or more, and the number of rows.
+
+    One pass over the table summarises all keys together, with at most ``1 / share`` counters each. No value over the
+    share is missing; a few rarer ones may be among them, which costs a join some copied lookup rows but no result.
+    """
+    names = [f"_hot{i}" for i in range(len(keys))]
+    counted = Observation()
+    seen = df.observe(counted, F.count(F.lit(1)).alias("rows")).select(*[k.alias(n) for k, n in zip(keys, names)])
+    frequent = seen.stat.freqItems(names, share).first()
+    return [[v for v in found or [] if v is not None] for found in frequent], int(counted.get["rows"])
 
 
 def left_join_on_key(
@@ -163,8 +159,7 @@ def versions_in_force(
     of comparing all pairs; NULL and hot item keys are spread over many tasks (see :func:`left_join_on_key`).
     """
     key = text_key(fact_key)
-    total = facts.count() if salt_hot_keys else 0
-    hot = hot_keys(facts.select(key.alias("_key")), F.col("_key"), total=total) if salt_hot_keys else None
+    (hot,), total = hot_keys(facts, [key]) if salt_hot_keys else ([None], 0)
     in_force = (F.col(start) <= col(at)) & (F.col(end).isNull() | (col(at) <= F.col(end)))
     return left_join_on_key(facts, key, versions, text_key(version_key), "v", hot, salts_for(total), in_force)
 
@@ -191,21 +186,17 @@ def lookup_surrogate_keys(
     """Replace business keys by dimension keys: for each ``(dimension, fact column, dimension business key,
     dimension surrogate key, text)`` left-join and add the surrogate key; unmatched facts keep a NULL key.
 
-    With ``salt_hot_keys`` the fact keys holding at least 1% of the rows are found
-    first (one grouped count) and salted in the join, so a product or customer with a large share of all
-    lines is joined by many tasks.
+    With ``salt_hot_keys`` the frequent values of all fact keys are found first, in one pass, and salted in the join,
+    so a product or customer with a large share of all lines is joined by many tasks.
     """
+    keys = [text_key(fact_col) if is_text else F.col(fact_col) for _, fact_col, _, _, is_text in dims]
+    hot, total = hot_keys(fact, keys) if salt_hot_keys else ([None] * len(dims), 0)
     out = fact
-    total = fact.count() if salt_hot_keys else 0
-    for i, (dim, fact_col, business_key, surrogate_key, is_text) in enumerate(dims):
+    for i, (dim, _, business_key, surrogate_key, is_text) in enumerate(dims):
         k = f"_bk{i}"
         side = dim.select(F.col(business_key).alias(k), surrogate_key)
-        key = text_key(fact_col) if is_text else F.col(fact_col)
-        hot = hot_keys(fact.select(key.alias("_key")), F.col("_key"), total=total) if salt_hot_keys else None
-        if is_text:
-            out = left_join_on_text_key(out, fact_col, side, k, f"sk{i}", hot, salts_for(total)).drop(k)
-        else:
-            out = left_join_on_key(out, F.col(fact_col), side, F.col(k), f"sk{i}", hot, salts_for(total)).drop(k)
+        lookup_key = text_key(k) if is_text else F.col(k)
+        out = left_join_on_key(out, keys[i], side, lookup_key, f"sk{i}", hot[i], salts_for(total)).drop(k)
     return out
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions import dates, text
-from starwright.operators import joins
+from starwright.operators import history, joins
 from starwright.plans import gold as gold_plan
 from starwright.plans.gold import Gold, gold_sources, sales_with_attributes
 from starwright.plans.silver import AsOf, Silver, products_with_raw_key, silver_sources
@@ -171,16 +171,12 @@ def heavy_hitter_products(silver: Silver, share: float = 0.01) -> DataFrame:
 def price_change_history(silver_products_with_raw_key: DataFrame) -> DataFrame:
     """Cost changes between consecutive versions of each product (grouped by the full raw key)."""
     versions = silver_products_with_raw_key.where(F.col("prd_key").isNotNull())
-    w = Window.partitionBy(text.text_key("_raw_key")).orderBy(
-        F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()
+    with_prev = history.with_neighbour(
+        versions, text.text_key("_raw_key"), ["prd_start_dt", "prd_id"], F.struct("prd_cost"), "_previous", step=-1
     )
-    with_prev = versions.select(
-        "prd_key", "prd_id", "prd_start_dt", F.lag("prd_cost").over(w).alias("previous_cost"), "prd_cost",
-        F.lag("prd_id").over(w).alias("_prev_id"), F.row_number().over(w).alias("_n"),
-    )
-    return with_prev.where(F.col("_n") > 1).select(
-        "prd_key", "prd_id", "prd_start_dt", "previous_cost", "prd_cost",
-        (F.col("prd_cost") - F.col("previous_cost")).cast("int").alias("cost_change"),
+    return with_prev.where(F.col("_previous").isNotNull()).select(
+        "prd_key", "prd_id", "prd_start_dt", F.col("_previous.prd_cost").alias("previous_cost"), "prd_cost",
+        (F.col("prd_cost") - F.col("_previous.prd_cost")).cast("int").alias("cost_change"),
     )
 
 

@@ -84,6 +84,23 @@ def test_latest_per_key_with_ties(spark):
     assert got == [(1, "K1", "B", D(2020, 2, 1)), (2, None, "z", D(2020, 1, 1))]
 
 
+def test_a_dominant_item_is_shared_by_several_tasks(spark):
+    # Half of all versions belong to one item and a quarter to none; some starts are missing or repeated.
+    rows = [("A" if n % 2 else None if n % 4 else f"P{n % 40}", None if n % 50 == 7 else dt.date(2020, 1, 1) + dt.timedelta(n * 7 % 90), n)
+            for n in range(1200)]
+    df = spark.createDataFrame(rows, "item string, start date, id int")
+    for step in (1, -1):
+        found = [
+            history.with_neighbour(df, F.col("item"), ["start", "id"], F.struct("id", "start"), "beside", step, group_rows=limit)
+            for limit in (10_000, 100)
+        ]
+        plain, split = [sorted(map(repr, f.collect())) for f in found]
+        assert plain == split and len(plain) == 1200
+    ranges = history.split_by_order(df, "item", ["start", "id"], 12)
+    parts = {r.item: r.parts for r in ranges.groupBy("item").agg(F.countDistinct("_part").alias("parts")).collect()}
+    assert parts["A"] >= 5 and parts[None] >= 2
+
+
 def test_validity_intervals(spark):
     rows = [(1, "AA-01-PN-1", dt.datetime(2023, 1, 1)), (2, "aa-01-pn-1 ", dt.datetime(2024, 3, 1)),
             (3, "BB-01-PN-2", dt.datetime(2024, 3, 1)), (4, "BB-01-PN-2", dt.datetime(2024, 3, 1))]
@@ -176,10 +193,10 @@ def _sortable(row):
 def test_hot_key_salting_keeps_results(spark):
     master = spark.createDataFrame([(1, i) for i in range(500)] + [(2, 0), (None, 1), (3, 2)], "k int, v int")
     lookup = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], "k2 int, name string")
-    hot = joins.hot_keys(master, F.col("k"), share=0.5)
-    assert joins.hot_keys(master.limit(0), F.col("k"), share=0.5) == []
+    (hot, other), rows = joins.hot_keys(master, [F.col("k"), F.col("v")], share=0.25)
+    assert joins.hot_keys(master.limit(0), [F.col("k")], share=0.5) == ([[]], 0)
     assert joins.salts_for(10) == 32 and joins.salts_for(10**9) == 500
-    assert hot == [1]
+    assert 1 in hot and len(hot) <= 4 and len(other) <= 4 and rows == 503
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         salted = sorted(_sortable(r) for r in joins.left_join_on_key(master, F.col("k"), lookup, F.col("k2"), "h", hot, 4).collect())
@@ -187,3 +204,20 @@ def test_hot_key_salting_keeps_results(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     plain = sorted(_sortable(r) for r in master.join(lookup, master.k == lookup.k2, "left").collect())
     assert salted == plain and len(salted) == 1003
+
+
+def test_one_pass_over_the_fact_finds_the_hot_keys_of_both_dimensions(spark):
+    # A third of all lines has one product, another third one customer; each line is counted when it is read.
+    lines = [("P1" if n % 3 else f"Q{n}", 7 if n % 3 == 1 else n, n) for n in range(3000)]
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize(lines, 4).map(lambda r: (read.add(1), r)[1])
+    fact = spark.createDataFrame(rows, "p string, c int, line int")
+    (products, customers), total = joins.hot_keys(fact, [text.text_key("p"), F.col("c")])
+    assert "P1" in products and 7 in customers and total == 3000 == read.value
+    dims = [
+        (spark.createDataFrame([("p1 ", 10), ("Q0", 11)], "number string, product_key int"), "p", "number", "product_key", True),
+        (spark.createDataFrame([(7, 20), (3, 21)], "id int, customer_key int"), "c", "id", "customer_key", False),
+    ]
+    found = joins.lookup_surrogate_keys(fact, dims).collect()
+    want = {n: (10 if p == "P1" else 11 if p == "Q0" else None, {7: 20, 3: 21}.get(c)) for p, c, n in lines}
+    assert {r.line: (r.product_key, r.customer_key) for r in found} == want and len(found) == 3000

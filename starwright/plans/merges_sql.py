@@ -45,3 +45,18 @@ UNION ALL
 SELECT cst_id, CAST((SELECT coalesce(max(customer_key), 0) FROM first_map) + row_number() OVER (ORDER BY cst_id) AS BIGINT)
 FROM new_ids
 """
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH {_MERGED_CUSTOMERS},
+records AS ({silver_customers_sql("merged_customers", "cst_id, cst_create_date")}),
+marked AS (
+  SELECT *, row_number() OVER w = 1
+    OR (cst_firstname, cst_lastname, cst_marital_status, cst_gndr) IS DISTINCT FROM
+       lag((cst_firstname, cst_lastname, cst_marital_status, cst_gndr)) OVER w AS is_new
+  FROM records WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date ASC NULLS FIRST)
+)
+SELECT cst_id AS customer_id, cst_firstname AS first_name, cst_lastname AS last_name, cst_marital_status AS marital_status,
+       cst_gndr AS gender, cst_create_date AS valid_from,
+       lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date ASC NULLS FIRST) - 1 AS valid_to
+FROM marked WHERE is_new
+"""

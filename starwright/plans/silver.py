@@ -34,10 +34,14 @@ def customers_from_bronze(crm_cust_info: DataFrame, as_of: AsOf = DEFAULT_AS_OF)
         newest="cst_create_date",
         tie_breakers=CUSTOMER_TIE_BREAKERS,
     )
-    cleaned = cleanse.trim_columns(newest, ["cst_firstname", "cst_lastname"])
+    return cleanse.audit_stamp(clean_customers(newest), as_of)
+
+
+def clean_customers(records: DataFrame) -> DataFrame:
+    """Customer records with names trimmed, marital status and gender decoded."""
+    cleaned = cleanse.trim_columns(records, ["cst_firstname", "cst_lastname"])
     cleaned = cleanse.decode_codes(cleaned, "cst_marital_status", text.MARITAL_STATUS_CODES)
-    cleaned = cleanse.decode_codes(cleaned, "cst_gndr", text.GENDER_CODES)
-    return cleanse.audit_stamp(cleaned, as_of)
+    return cleanse.decode_codes(cleaned, "cst_gndr", text.GENDER_CODES)
 
 
 def products_from_bronze(crm_prd_info: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

@@ -3,8 +3,8 @@ own names. Tests compare the Spark jobs with these statements; the run date is p
 
 AS_OF_SQL = "TIMESTAMP '2025-04-01 00:00:00'"
 
-def silver_customers_sql(source: str = "crm_cust_info") -> str:
-    """Silver customers over any relation with the raw customer columns."""
+def silver_customers_sql(source: str = "crm_cust_info", per: str = "cst_id") -> str:
+    """Silver customers over any relation with the raw customer columns: the preferred record for each ``per``."""
     return f"""
 SELECT cst_id, cst_key, trim(cst_firstname) AS cst_firstname, trim(cst_lastname) AS cst_lastname,
        CASE upper(trim(cst_marital_status)) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END
@@ -13,7 +13,7 @@ SELECT cst_id, cst_key, trim(cst_firstname) AS cst_firstname, trim(cst_lastname)
        cst_create_date, {AS_OF_SQL} AS dwh_create_date
 FROM (
   SELECT *, row_number() OVER (
-    PARTITION BY cst_id
+    PARTITION BY {per}
     ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST,
              cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
   FROM {source} WHERE cst_id IS NOT NULL

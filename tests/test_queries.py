@@ -9,6 +9,7 @@ from comparison import assert_same_rows, data_dir, duck
 from starwright.plans import (
     checks,
     checks_sql,
+    customer_history,
     gold,
     gold_sql,
     loads,
@@ -57,6 +58,7 @@ for _name in [
     CASES[_name] = (getattr(loads, f"run_{_name}"), getattr(loads_sql, f"{_name.upper()}_SQL"))
 for _name in ["customer_upsert", "product_history_merge", "stable_surrogate_keys"]:
     CASES[_name] = (getattr(merges, f"run_{_name}"), getattr(merges_sql, f"{_name.upper()}_SQL"))
+CASES["customer_history"] = (customer_history.run_customer_history, merges_sql.CUSTOMER_HISTORY_SQL)
 
 ORDERED = {"value_combinations", "country_listing"}
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -105,9 +106,9 @@ class Warehouse:
         self.publish([(layer, name, path, version, rows)], run_id)
         return rows
 
-    def append(self, df: DataFrame, layer: str, name: str) -> None:
+    def append(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
         """Append rows to an append-only table (never truncated)."""
-        df.write.mode("append").parquet(self.appended_path(layer, name))
+        df.write.mode("append").partitionBy(*partition_by).parquet(self.appended_path(layer, name))
 
     # -- reading -----------------------------------------------------------------------------------------
     def path_exists(self, path: str) -> bool:

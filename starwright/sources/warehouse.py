@@ -56,6 +56,7 @@ class Warehouse:
         self.view_prefix = view_prefix
         self.root = warehouse_root(spark, root)
         self._current: dict[tuple[str, str], str] | None = None
+        self._written: dict[str, tuple[str, str]] = {}
 
     # -- paths -------------------------------------------------------------------------------------------
     @property
@@ -84,6 +85,7 @@ class Warehouse:
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written[path] = layer, name
         writer.parquet(path)
         return path, version, int(obs.get["rows"])
 
@@ -110,6 +112,15 @@ class Warehouse:
         """Append rows to an append-only table (never truncated)."""
         df.write.mode("append").partitionBy(*partition_by).parquet(self.appended_path(layer, name))
 
+    def remove_replaced(self) -> None:
+        """Remove the versions that this object has written and that are not current any more. Their readers fail."""
+        current = self.current_paths()
+        for path, table in list(self._written.items()):
+            if current.get(table) != path:
+                hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+                del self._written[path]
+
     # -- reading -----------------------------------------------------------------------------------------
     def path_exists(self, path: str) -> bool:
         """Whether a folder exists on the warehouse's file system (HDFS, object store or local)."""

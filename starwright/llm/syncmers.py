@@ -52,6 +52,11 @@ def fingerprint(text: Column) -> Column:
     return F.sort_array(F.transform(anchors(text), lambda a: F.shiftleft(a["hash"], 32) + a["position"]))
 
 
+def as_text(prints: Column) -> Column:
+    """A fingerprint written as one string: its numbers with spaces between; without anchors it is empty."""
+    return F.array_join(prints.cast("array<string>"), " ")
+
+
 def upper(x: Column) -> Column:
     return F.shiftright(x, 32)
 

@@ -19,15 +19,11 @@ __all__ = [
     "convert_int_dates",
     "decode_codes",
     "decode_synonyms",
-    "derive_unit_price",
     "drop_null_keys",
     "fill_defaults",
     "normalize_values",
     "null_future_dates",
-    "project_rename",
-    "repair_amount",
     "repair_measures",
-    "source_precedence",
     "split_composite_key",
     "strip_key_prefix",
     "strip_key_separators",

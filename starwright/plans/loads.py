@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -80,14 +80,15 @@ def conform_schema(df: DataFrame, schema: StructType, width: int = TEXT_WIDTH) -
     return ordered.where(~bad), ordered.where(bad)
 
 
+FILE_AUDIT_SCHEMA = schema_of(("run_id", "string"), ("table_name", "string"), ("file_name", "string"), ("status", "string"), ("rows_loaded", "bigint"), ("rows_rejected", "bigint"), ("error_message", "string"))
+
+
 def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Full reload of the delivered CRM bronze tables from their CSV lines.
 
-    Each table and the reject table are staged first and published together, so the old tables stay
-    readable until the whole load has succeeded; a rerun gives the same tables, never doubled rows.
-    Returns one row per source: files, files_failed, rows_loaded, rows_rejected.
+    Returns one row per source: files, files_failed, rows_loaded, rows_rejected. See :func:`load_source_files`.
     """
-    return _load_lines(spark, {source: lines for source in DELIVERED_SOURCES}, warehouse, "delivery_rejects")
+    return by_table(load_source_files(dict.fromkeys(DELIVERED_SOURCES, lines), warehouse, "delivery_rejects"), DELIVERED_SOURCES)
 
 
 def load_bronze_files(
@@ -98,42 +99,77 @@ def load_bronze_files(
     Like :func:`load_bronze`, but from files on storage and for all six sources.
     """
     lines = {t: csv_files.read_delivery_files(spark, f"{source_dir.rstrip('/')}/{t}", t) for t in tables}
-    return _load_lines(spark, lines, warehouse, "extract_rejects")
+    return by_table(load_source_files(lines, warehouse), tables)
+
+
+def by_table(files: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The results of :func:`load_source_files` summed up by table; a table without files has a row of zeros."""
+    names = files.sparkSession.createDataFrame([(t,) for t in tables], "table_name string")
+    counts = {
+        "files": F.count("file_name"),
+        "files_failed": F.count_if(F.col("status") == FAILED),
+        "rows_loaded": F.coalesce(F.sum("rows_loaded"), F.lit(0)),
+        "rows_rejected": F.coalesce(F.sum("rows_rejected"), F.lit(0)),
+    }
+    return names.join(files, "table_name", "left").groupBy("table_name").agg(*[c.cast("bigint").alias(n) for n, c in counts.items()])
+
+
+def file_results(parsed: DataFrame, table: str) -> DataFrame:
+    """One row per file of a table: whether it loads, its loaded and rejected lines, and why it failed.
+
+    The lines of a failed file all count as rejected; headers and empty lines never count.
+    """
+    files = parsed.groupBy("file_name").agg(
+        F.bool_and("file_loads").alias("loads"),
+        F.count_if(F.col("is_data") & F.col("reason").isNull()).alias("rows_loaded"),
+        F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"),
+        F.count_if(F.col("line_reason").isNotNull()).alias("faulty"),
+    )
+    error = F.format_string(f"%d of %d lines are faulty, more than the {delivery.MAX_ERRORS} allowed", "faulty", "rows_rejected")
+    return files.select(
+        F.lit(table).alias("table_name"),
+        "file_name",
+        F.when(F.col("loads"), SUCCESS).otherwise(FAILED).alias("status"),
+        "rows_loaded",
+        "rows_rejected",
+        F.when(~F.col("loads"), error).alias("error_message"),
+    )
+
 
+def load_source_files(lines: dict[str, DataFrame], warehouse: Warehouse, reject_table: str = "extract_rejects") -> DataFrame:
+    """Full reload of bronze tables from the lines of their CSV files, given by table.
 
-def _load_lines(spark: SparkSession, lines: dict[str, DataFrame], warehouse: Warehouse, reject_table: str) -> DataFrame:
-    """Parse each table's lines and publish all tables and their rejects together; audit every table."""
+    A file with too many faulty lines loads nothing, and the other files load all the same. Each table and the table of
+    rejected lines are staged first and published together, so the old tables stay readable until the whole load has
+    succeeded; a rerun gives the same tables, never doubled rows. The audit has a row with the duration for each table.
+
+    Returns one row per file, which is also kept in the audit table ``file_loads`` under the run's id.
+    """
     run_id = new_run_id()
-    staged, audit, results, parsed_tables = [], [], [], []
+    staged, audit, parsed_tables = [], [], []
     for name, own_lines in lines.items():
         with bronze_audit(warehouse, run_id, name, audit) as rows:
-            # Parsed once and kept (memory, spilling to disk) for the write, the statistics and the rejects;
+            # Parsed once and kept (memory, spilling to disk) for the write, the files' results and the rejects;
             # a lost block is recomputed from the lines.
             parsed = delivery.parse_lines(own_lines, name).persist(StorageLevel.MEMORY_AND_DISK)
-            parsed_tables.append(parsed)
+            parsed_tables.append((name, parsed))
             accepted = delivery.accepted_rows(parsed).select(*BRONZE[name].fieldNames())
             path, version, written = warehouse.stage(accepted, "bronze", name)
-            stats = parsed.agg(
-                F.countDistinct("file_name").alias("files"),
-                F.countDistinct(F.when(~F.col("file_loads"), F.col("file_name"))).alias("files_failed"),
-                F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"),
-                F.count_if("is_data").alias("data_lines"),
-            ).first()
-            rows |= {"read": int(stats["data_lines"]), "written": written}
+            rows |= {"read": parsed.where("is_data").count(), "written": written}
         staged.append(("bronze", name, path, version, written))
-        results.append((name, int(stats["files"]), int(stats["files_failed"]), written, int(stats["rows_rejected"])))
     with bronze_audit(warehouse, run_id, reject_table, audit) as rows:
-        rejects = reduce(DataFrame.unionByName, map(delivery.rejected_rows, parsed_tables))
+        rejects = reduce(DataFrame.unionByName, (delivery.rejected_rows(parsed) for _, parsed in parsed_tables))
         path, version, written = warehouse.stage(rejects, "bronze", reject_table)
         rows |= {"read": written, "written": written}
     staged.append(("bronze", reject_table, path, version, written))
-    for parsed in parsed_tables:
+    results = reduce(DataFrame.unionByName, (file_results(parsed, name) for name, parsed in parsed_tables))
+    results = results.withColumn("run_id", F.lit(run_id)).select(*FILE_AUDIT_SCHEMA.fieldNames())
+    warehouse.append(results.coalesce(1), "audit", "file_loads")
+    for _, parsed in parsed_tables:
         parsed.unpersist()
     warehouse.publish(staged, run_id)
     append_audit(warehouse, audit)
-    return spark.createDataFrame(
-        results, "table_name string, files bigint, files_failed bigint, rows_loaded bigint, rows_rejected bigint"
-    )
+    return warehouse.read_appended("audit", "file_loads", FILE_AUDIT_SCHEMA).where(F.col("run_id") == run_id).drop("run_id")
 
 
 # -- silver -------------------------------------------------------------------------------------------------

@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) for parsing delivered CSV lines and conforming the customer extract, over
 the tables registered as views under their own names."""
 
-#: Target columns and types of each delivered source, in CSV field order.
+from starwright.schemas import DELIVERED_SOURCES
+
+#: Target columns and types of each source, in CSV field order.
 _SOURCES = {
     "crm_cust_info": [
         ("cst_id", "BIGINT"), ("cst_key", "VARCHAR"), ("cst_firstname", "VARCHAR"), ("cst_lastname", "VARCHAR"),
@@ -16,6 +18,9 @@ _SOURCES = {
         ("sls_ship_dt", "INTEGER"), ("sls_due_dt", "INTEGER"), ("sls_sales", "INTEGER"), ("sls_quantity", "INTEGER"),
         ("sls_price", "INTEGER"),
     ],
+    "erp_cust_az12": [("cid", "VARCHAR"), ("bdate", "DATE"), ("gen", "VARCHAR")],
+    "erp_loc_a101": [("cid", "VARCHAR"), ("cntry", "VARCHAR")],
+    "erp_px_cat_g1v2": [("id", "VARCHAR"), ("cat", "VARCHAR"), ("subcat", "VARCHAR"), ("maintenance", "VARCHAR")],
 }
 
 
@@ -77,7 +82,7 @@ WHERE is_data AND reason IS NULL
 
 QUARANTINE_REJECTS_SQL = "\nUNION ALL\n".join(
     f"SELECT file_name, line_no, source, line, reason FROM ({parsed_lines_sql(s)}) p WHERE reason IS NOT NULL"
-    for s in _SOURCES
+    for s in DELIVERED_SOURCES
 )
 
 DELIVERY_FILE_REPORT_SQL = "\nUNION ALL\n".join(
@@ -89,7 +94,7 @@ DELIVERY_FILE_REPORT_SQL = "\nUNION ALL\n".join(
        CAST(count(*) FILTER (WHERE line_reason IS NOT NULL) AS BIGINT) AS rejected,
        count(*) FILTER (WHERE line_reason IS NOT NULL) <= 10 AS loaded
 FROM ({parsed_lines_sql(s)}) p GROUP BY file_name"""
-    for s in _SOURCES
+    for s in DELIVERED_SOURCES
 )
 
 CONFORM_SCHEMA_SQL = """
@@ -106,7 +111,7 @@ LOAD_BRONZE_SQL = "\nUNION ALL\n".join(
        CAST(count(*) FILTER (WHERE is_data AND reason IS NULL) AS BIGINT) AS rows_loaded,
        CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rows_rejected
 FROM ({parsed_lines_sql(s)}) p"""
-    for s in _SOURCES
+    for s in DELIVERED_SOURCES
 )
 
 

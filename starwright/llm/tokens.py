@@ -33,7 +33,7 @@ class Encoder:
     Such tokenizers never merge over the start of a word, so a text's ids are those of its words (each with the
     space before it) in order; nor do they merge letters with the punctuation after them. Words repeat, and
     remembering their ids saves most of the work. A text with white space beside white space is encoded whole,
-    unless the tokenizer drops white space. Texts that spell special tokens are ordinary text.
+    unless the tokenizer drops white space. So is one that spells a special token, which becomes that token.
     """
 
     def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS) -> None:
@@ -42,7 +42,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.space = " " if self.ids(" ") else ""
         self.known: dict[str, bytes] = {}
         self.before = SPELLED[32] if self.space else ""
@@ -113,6 +113,8 @@ class Encoder:
 
     def encode_all(self, batch: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
+        if any(s in t for s in self.special for t in batch):
+            return [self.ids(t) if any(s in t for s in self.special) else self.encode_all([t])[0] for t in batch]
         words = [t.split(" ") for t in batch]
         firsts = [self.ids(w.pop(0)) if self.space else b"" for w in words]
         self.learn(set().union(*words))

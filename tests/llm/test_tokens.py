@@ -14,12 +14,11 @@ from starwright.llm.storage import new_folder
 from starwright.llm.tokens import encoder, read_definition, token_ids
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
-ODD = ["", " ", "a  b", "a \nb", "end. \n", "don't can't!! x's", "é é ΑΣ. Σ İ", "a\x01b", "日本 語。12ab", "<|endoftext|> x", "x" * 300 + " y"]
+ODD = ["", " ", "a  b", "a \nb", "end. \n", "don't can't!! x's", "é é ΑΣ. Σ İ", "a\x01b", "日本 語。12ab", "<|endoftext|> x", "a <|endoftext|>b<|startoftext|>", "<|ENDOFTEXT|> <|end", "x" * 300 + " y"]
 
 
 def whole(file, text):
     tokenizer = Tokenizer.from_str(read_definition(file))
-    tokenizer.encode_special_tokens = True
     return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from starwright.llm.storage import joinable, stored, texts
 
 SHINGLE_WORDS = 5
-BITS = 256
-#: Bits by which a window's fingerprint may differ from an item's. At a similarity of 0.8 about 40 differ, between
-#: unrelated texts 128; the room above 40 is for words that a passage repeats, which weigh more than others.
-MAX_BITS = 96
+BITS = 128
+BLOCKS = BITS // 16
+#: Bits by which a window's fingerprint may differ from an item's. At a similarity of 0.8 about 19 differ, with a
+#: standard deviation of 4; between unrelated texts 64 do.
+MAX_BITS = 39
 #: Items held by a task at a time; a longer benchmark takes more passes over the documents.
 ITEMS_PER_PASS = 20_000
 PUNCTUATION = string.punctuation.encode()
@@ -41,20 +43,36 @@ def similarity(a: Counter, b: Counter) -> float:
     return shared / (a.total() + b.total() - shared) if shared else 0.0
 
 
-def votes(words: list[bytes]) -> np.ndarray:
-    """Each word's vote, 1 or -1, on each of 256 bits."""
-    hashes = b"".join(xxhash.xxh3_128_digest(w, seed) for w in words for seed in range(BITS // 128))
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, BITS // 8), axis=1)
-    return bits.astype(np.int32) * 2 - 1
+def fingerprints(words: list[bytes], size: int) -> np.ndarray:
+    """The fingerprint of every window of ``size`` words, as rows of eight 16-bit blocks.
 
-
-def signs(sums: np.ndarray) -> np.ndarray:
-    """Fingerprints, as four 64-bit numbers, of rows of summed votes."""
-    return np.packbits(sums > 0, axis=1).view(np.uint64)
+    Shingles vote on each bit. The first, second and further copies of a shingle in a window vote independently, so
+    that the angle between two sums of votes follows the weighted similarity, however often a passage repeats itself.
+    """
+    width = min(SHINGLE_WORDS, size)
+    shingles = [b" ".join(words[i : i + width]) for i in range(len(words) - width + 1)]
+    inside = size - width + 1
+    counts: Counter = Counter()
+    hashes, signs = [], []
+    for at, shingle in enumerate(shingles):
+        if at >= inside:
+            gone = shingles[at - inside]
+            hashes.append(xxhash.xxh3_128_digest(gone, counts[gone]))
+            counts[gone] -= 1
+            signs.append(-1)
+        counts[shingle] += 1
+        hashes.append(xxhash.xxh3_128_digest(shingle, counts[shingle]))
+        signs.append(1)
+    bits = np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8).reshape(-1, BITS // 8), axis=1)
+    sums = np.cumsum((bits.astype(np.int32) * 2 - 1) * np.array(signs)[:, None], axis=0)
+    return np.packbits(sums[inside - 1 :: 2] > 0, axis=1).view(np.uint16)
 
 
 class ItemIndex:
-    """Benchmark items and their fingerprints by size; a window's is compared with those of all items of its size."""
+    """Benchmark items by size, with an index of their fingerprints' blocks.
+
+    If two fingerprints differ by at most 39 bits, one of their eight blocks differs by at most 4.
+    """
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.ids, self.shingles = [], []
@@ -66,7 +84,7 @@ class ItemIndex:
             if not words:
                 continue
             rows[len(words)].append(len(self.ids))
-            prints[len(words)].append(signs(votes(words).sum(0)[None])[0])
+            prints[len(words)].append(fingerprints(words, len(words))[0])
             self.ids.append(item_id)
             self.shingles.append(shingles_of(words))
             for shingle in self.shingles[-1]:
@@ -74,6 +92,19 @@ class ItemIndex:
         self.by_size = {size: (np.array(rows[size]), np.stack(prints[size])) for size in rows}
         self.words = {w for s in self.sizes for w in s}
         self.shingle_sizes = {len(s) for s in self.sizes}
+        # Neighbouring windows have most blocks in common, so few lookups are new.
+        self.block_matches = lru_cache(maxsize=50_000)(self.find_block)
+
+    def find_block(self, size: int, block: int, value: int) -> np.ndarray:
+        """Which items of a size have a block close to a value."""
+        items = self.by_size[size][1][:, block]
+        return np.flatnonzero(np.bitwise_count(items ^ np.uint16(value)) <= MAX_BITS // BLOCKS)
+
+    def near(self, size: int, fingerprint: np.ndarray) -> list[int]:
+        """The rows of all items of a size whose fingerprints differ by at most 39 bits."""
+        rows, prints = self.by_size[size]
+        close = np.unique(np.concatenate([self.block_matches(size, b, v) for b, v in enumerate(fingerprint.tolist())]))
+        return rows[close[np.bitwise_count(prints[close] ^ fingerprint).sum(1) <= MAX_BITS]].tolist()
 
     def windows(self, words: list[bytes]) -> dict[int, set[int]]:
         """By size, the starts of item-sized windows that hold a shingle of an item of that size.
@@ -95,19 +126,16 @@ class ItemIndex:
         """For each item found in a text: its similarity, and the best window's first word and size."""
         words = words_of(text)
         best: dict[int, tuple[float, int, int]] = {}
-        for size, found in self.windows(words).items():
-            rows, items = self.by_size[size]
-            size = min(size, len(words))
+        for item_size, found in self.windows(words).items():
+            size = min(item_size, len(words))
             starts = np.array(sorted(found))
             if not len(starts):
                 continue
             for part in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):
                 first = int(part[0])
-                sums = np.cumsum(votes(words[first : int(part[-1]) + size]), axis=0)
-                sums = np.concatenate([np.zeros((1, BITS), sums.dtype), sums])
-                prints = signs(sums[part - first + size] - sums[part - first])
-                for start, own in zip(part.tolist(), prints):
-                    near = rows[np.bitwise_count(items ^ own).sum(1) <= MAX_BITS].tolist()
+                prints = fingerprints(words[first : int(part[-1]) + size], size)
+                for start, own in zip(part.tolist(), prints[part - first]):
+                    near = self.near(item_size, own)
                     inside = shingles_of(words[start : start + size]) if near else None
                     for row in near:
                         alike = similarity(inside, self.shingles[row])

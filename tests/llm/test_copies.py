@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from starwright.llm.chunk_dedup import chunk_ends, remove_repeats
 from starwright.llm.components import connected_components
-from starwright.llm.decontamination import drop_contaminated, find_benchmark, shingles_of, similarity, words_of
+from starwright.llm.decontamination import ItemIndex, drop_contaminated, find_benchmark, shingles_of, similarity, words_of
 from starwright.llm.simhash import cells, close_fingerprints, drop_near_duplicates, fingerprint, near_duplicates
 
 
@@ -136,6 +136,24 @@ def test_changed_benchmark_items_are_found_as_by_brute_force(spark, table):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 120
 
 
+def test_long_and_repetitive_benchmark_items_are_found_as_by_brute_force():
+    rng = random.Random(5)
+    for n in range(120):
+        size = rng.choice([10, 15, 25, 60, 150, 300, 500])
+        item = prose(6000 + n, size).split()
+        if n % 3 == 0:
+            item[size // 2 :] = (item[:3] * size)[: size - size // 2]
+        copy = item[: size - rng.randint(0, size // 8)]
+        if n % 2:
+            copy[rng.randrange(len(copy))] = "other"
+        text = [*prose(7000 + n, 8).split(), *copy, *["same"] * size]
+        index, goal = ItemIndex([(n, " ".join(item))]), shingles_of(words_of(" ".join(item)))
+        windows = [similarity(shingles_of(words_of(" ".join(text[a : a + size]))), goal) for a in range(len(text) - size + 1)]
+        found = index.search(" ".join(text), 0.8)
+        assert bool(found) == (max(windows) >= 0.8)
+        assert not found or found[0][:2] == (max(windows), windows.index(max(windows)))
+
+
 def test_a_document_shorter_than_a_benchmark_item_is_compared_as_a_whole(table, items):
     words = next(r.text for r in items.collect() if r.item_id == 11).split()
     rows = [(1, " ".join(words[:-1])), (2, " ".join(words[1:])), (3, " ".join(words[:3] + words[4:])), (4, " ".join(words[:20]))]

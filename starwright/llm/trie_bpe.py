@@ -27,7 +27,7 @@ from starwright.llm.storage import small_batches, texts
 from starwright.llm.tokens import SPELLED, read_definition
 
 #: Chunks of text between spaces whose ids a Python worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 #: Texts whose new words go through one trie.
 TOGETHER = 1000
 #: Below this character text is in its normal form, and every library tells letters and digits apart alike.

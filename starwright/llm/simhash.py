@@ -93,7 +93,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     b = near.select("cell", F.col("fingerprint").alias("b"))
     differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     same_cell = a.cell == b.cell
-    return a.join(b, same_cell & (F.col("a") < F.col("b")) & (differing <= max_bits)).select("a", "b").distinct()
+    # The cells are some 50 times the fingerprints, which Spark can't know; it would send them whole to every executor.
+    return a.join(b.hint("merge"), same_cell & (F.col("a") < F.col("b")) & (differing <= max_bits)).select("a", "b").distinct()
 
 
 def near_duplicates(

@@ -45,6 +45,12 @@ def test_every_pair_within_two_bits_is_found(spark):
     assert {(r.a, r.b) for r in found.collect()} == want and len(want) >= 80
 
 
+def test_grid_cells_are_never_sent_whole_to_every_executor(spark):
+    pairs = close_fingerprints(spark.createDataFrame([(1,), (3,), (1 << 40,)], "fingerprint long"))
+    assert sorted(map(tuple, pairs.collect())) == [(1, 3), (1, 1 << 40)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 @given(st.integers(0, 2**64 - 1), st.sets(st.integers(0, 63), max_size=2))
 def test_fingerprints_within_two_bits_share_a_cell(value, bits):
     other = value ^ sum(1 << b for b in bits)

@@ -79,6 +79,8 @@ def repeat_purchases(silver_sales: DataFrame, warehouse: Warehouse, cutoff: _dt.
     if model is not None:
         path = f"{warehouse.root}/models/repeat_purchases/{new_version()}"
         model.save(path)
+        # Read back, it has no summary of its training, which refers to the session and so can't always go to tasks.
+        model = PipelineModel.load(path)
     scored = score(customers_at(days, F.lit(cutoff)), model)
     return scored.select("customer_id", "bought_again", "probability"), path
 

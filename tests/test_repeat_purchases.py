@@ -4,6 +4,7 @@ import datetime as dt
 
 from comparison import data_dir
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starwright.plans.repeat_purchases import CUTOFF, customers_at, purchase_days, repeat_purchases, score
@@ -40,3 +41,15 @@ def test_the_half_year_ends_the_day_before_the_same_day(spark, tmp_path):
     found, path = repeat_purchases(silver, Warehouse(spark, str(tmp_path)))
     assert sorted(map(tuple, found.collect())) == [(-1, True, 0.5), (1, True, 0.5), (2, False, 0.5)]
     assert path is None
+
+
+def test_customers_are_scored_in_a_session_that_has_observed_a_table(spark, tmp_path):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    # Orders made up for the test: everyone buys on the first of January, those with an even number in each half year too.
+    orders = [(c, dt.date(2023, 1, 1)) for c in range(20)]
+    orders += [(c, dt.date(y, m, 5)) for c in range(0, 20, 2) for y, m in ((2023, 9), (2024, 3), (2024, 9))]
+    silver = spark.createDataFrame(orders, "sls_cust_id long, sls_order_dt date")
+    found = {r.customer_id: r for r in repeat_purchases(silver, Warehouse(spark, str(tmp_path)))[0].collect()}
+    assert len(found) == 20 and all(r.bought_again == (c % 2 == 0) == (r.probability > 0.5) for c, r in found.items())

@@ -164,7 +164,8 @@ def load_source_files(lines: dict[str, DataFrame], warehouse: Warehouse, reject_
     staged.append(("bronze", reject_table, path, version, written))
     results = reduce(DataFrame.unionByName, (file_results(parsed, name) for name, parsed in parsed_tables))
     results = results.withColumn("run_id", F.lit(run_id)).select(*FILE_AUDIT_SCHEMA.fieldNames())
-    warehouse.append(results.coalesce(1), "audit", "file_loads")
+    # One file for a small table; coalesce(1) would also have one task do all the counting before.
+    warehouse.append(results.repartition(1), "audit", "file_loads")
     for _, parsed in parsed_tables:
         parsed.unpersist()
     warehouse.publish(staged, run_id)

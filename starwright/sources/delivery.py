@@ -90,7 +90,8 @@ def parse_lines(lines: DataFrame, source: str, max_errors: int = MAX_ERRORS) ->
     per_file = parsed.groupBy(F.col("file_name").alias("_file")).agg(
         F.count_if(F.col("line_reason").isNotNull()).alias("_rejected")
     )
-    joined = parsed.join(per_file, F.col("file_name") == F.col("_file"))
+    # One small row for each file goes to the lines; a shuffle by file would put all lines of a file in one task.
+    joined = parsed.join(F.broadcast(per_file), F.col("file_name") == F.col("_file"))
     loads = F.col("_rejected") <= max_errors
     final_reason = F.when(F.col("line_reason").isNotNull(), F.col("line_reason")).when(
         F.col("is_data") & ~loads, F.lit(FILE_FAILED)

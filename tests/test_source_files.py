@@ -2,6 +2,7 @@
 
 from starwright.plans.loads import load_source_files, read_audit
 from starwright.schemas import EXTRACT_LINES
+from starwright.sources.delivery import parse_lines
 from starwright.sources.warehouse import Warehouse
 
 
@@ -26,3 +27,18 @@ def test_a_failed_file_does_not_stop_the_others(spark, tmp_path):
         assert warehouse.read("bronze", "extract_rejects").count() == 14
         audited = [r.table_name for r in read_audit(warehouse).where("seconds IS NOT NULL").collect()]
         assert sorted(audited) == sorted(["erp_cust_az12", "erp_loc_a101", "extract_rejects"] * run)
+
+
+def test_the_lines_of_a_file_stay_in_many_tasks(spark, tmp_path):
+    plans = {}
+
+    class Watched(Warehouse):
+        def append(self, df, layer, name, partition_by=()):
+            plans[name] = df._jdf.queryExecution().executedPlan().toString()
+            super().append(df, layer, name, partition_by)
+
+    lines = lines_of(spark, "erp_loc_a101", {"one.csv": ["CR1,DE"] * 20})
+    plans["parsed"] = parse_lines(lines, "erp_loc_a101")._jdf.queryExecution().executedPlan().toString()
+    load_source_files({"erp_loc_a101": lines}, Watched(spark, str(tmp_path), view_prefix="watched_"))
+    assert "BroadcastHashJoin" in plans["parsed"] and "SortMergeJoin" not in plans["parsed"]
+    assert "Coalesce" not in plans["file_loads"]

@@ -36,7 +36,8 @@ def read_delivery_files(
     parts = read.groupBy("_path", "_part").agg(F.min("_order").alias("_first"), F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("_path").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
-    lines = read.join(parts.select("_path", "_part", (F.col("_first") - before).alias("_start")), ["_path", "_part"])
+    starts = parts.select("_path", "_part", (F.col("_first") - before).alias("_start"))
+    lines = read.join(F.broadcast(starts), ["_path", "_part"])
     arrival = F.lit(received_at).cast("timestamp_ntz") if received_at else F.col("_mtime").cast("timestamp_ntz")
     return lines.select(
         "file_name",

@@ -2,6 +2,7 @@
 
 from starwright.plans.loads import load_source_files, read_audit
 from starwright.schemas import EXTRACT_LINES
+from starwright.sources.csv_files import read_delivery_files
 from starwright.sources.delivery import parse_lines
 from starwright.sources.warehouse import Warehouse
 
@@ -42,3 +43,10 @@ def test_the_lines_of_a_file_stay_in_many_tasks(spark, tmp_path):
     load_source_files({"erp_loc_a101": lines}, Watched(spark, str(tmp_path), view_prefix="watched_"))
     assert "BroadcastHashJoin" in plans["parsed"] and "SortMergeJoin" not in plans["parsed"]
     assert "Coalesce" not in plans["file_loads"]
+
+
+def test_lines_of_files_on_storage_are_numbered_where_they_are_read(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("header\nCR1,DE\nCR2,US\n")
+    lines = read_delivery_files(spark, str(tmp_path), "erp_loc_a101")
+    assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "header"), (2, "CR1,DE"), (3, "CR2,US")]

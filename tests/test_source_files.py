@@ -1,7 +1,11 @@
 """Loading files of which one is broken. All lines here are made up for the test."""
 
+from pyspark.sql import functions as F
+
 from starwright.plans.loads import load_source_files, read_audit
 from starwright.schemas import EXTRACT_LINES
+from starwright.session import READ_BYTES
+from starwright.sources.bronze import Bronze
 from starwright.sources.csv_files import read_delivery_files
 from starwright.sources.delivery import parse_lines
 from starwright.sources.warehouse import Warehouse
@@ -50,3 +54,9 @@ def test_lines_of_files_on_storage_are_numbered_where_they_are_read(spark, tmp_p
     lines = read_delivery_files(spark, str(tmp_path), "erp_loc_a101")
     assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "header"), (2, "CR1,DE"), (3, "CR2,US")]
+
+
+def test_a_task_reads_a_bounded_part_of_a_table(spark, tmp_path):
+    spark.range(3_000_000).select(F.xxhash64("id").alias("value")).coalesce(1).write.parquet(f"{tmp_path}/numbers.parquet")
+    assert Bronze(spark, str(tmp_path))["numbers"].rdd.getNumPartitions() >= 2
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == READ_BYTES

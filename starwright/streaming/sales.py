@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,11 +122,15 @@ def process_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, as_of:
     spark = warehouse.spark
     earlier = read_batches(warehouse, APPENDED, before=batch_id)
     hashes = None if earlier is None else earlier.select("line_hash").distinct()
-    lines, rejects = new_sales_lines(batch.where(F.col("source") == "crm_sales_details"), hashes)
+    delivered = batch.where(F.col("source") == "crm_sales_details")
+    # Kept while the batch is split up: Spark then parses the lines once, not for every use in `new_sales_lines`.
+    parsed = delivery.parse_lines(delivered, "crm_sales_details").persist(StorageLevel.MEMORY_AND_DISK)
+    lines, rejects = new_sales_lines(delivered, hashes)
     staged = {
         APPENDED: stage_batch_output(warehouse, APPENDED, batch_id, lines),
         QUARANTINE: stage_batch_output(warehouse, QUARANTINE, batch_id, rejects),
     }
+    parsed.unpersist()
     appended = spark.read.parquet(staged[APPENDED])
     cleaned = sales_from_bronze(appended.drop("batch_id"), as_of, carry=("received_at",))
     staged[SILVER_STREAM] = stage_batch_output(

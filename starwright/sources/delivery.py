@@ -58,9 +58,11 @@ def parse_lines(lines: DataFrame, source: str, max_errors: int = MAX_ERRORS) ->
     reason (after the file rule; NULL for accepted lines), file_loads, then the target's typed columns.
     """
     schema = BRONZE[source]
-    own = lines.where(F.col("source") == source)
+    # Taken out of an array, the fields are a column of their own; else Spark would split the line for every use of one.
+    fields = F.explode(F.array(F.split(F.col("line"), ",", -1))).alias("_fields")
+    own = lines.where(F.col("source") == source).select("*", fields)
     is_data = (F.col("line_no") != 1) & (F.col("line") != "")
-    fields = F.split(F.col("line"), ",", -1)
+    fields = F.col("_fields")
     n = len(schema.fields)
     typed, parses, too_long = [], [], []
     for i, field in enumerate(schema.fields):

@@ -66,6 +66,18 @@ def test_int_dates(spark):
         spark.createDataFrame([(20230229,)], "d int").select(dates.int_to_date("d", strict=True)).collect()
 
 
+def test_int_dates_are_reckoned_without_parsing_text(spark):
+    days = [10000101, 19000229, 20000229, 20240229, 20240230, 20240431, 20241231, 20241301, 20240001, 20240100, 20240199, 99991231, 99999999]
+    def real(n):
+        try:
+            return D(n // 10000, n // 100 % 100, n % 100)
+        except ValueError:
+            return None
+    found = spark.createDataFrame([(n,) for n in days], "d int").select("d", dates.int_to_date("d").alias("day"))
+    assert {r.d: r.day for r in found.collect()} == {n: real(n) for n in days}
+    assert "yyyyMMdd" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_future_birthdates_nulled(spark):
     df = spark.createDataFrame([(D(2025, 4, 1),), (D(2025, 4, 2),), (D(1916, 2, 10),)], "b date")
     got = [r[0] for r in df.select(dates.null_after("b", dt.datetime(2025, 4, 1))).collect()]

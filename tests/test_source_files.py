@@ -7,7 +7,7 @@ from starwright.schemas import EXTRACT_LINES
 from starwright.session import READ_BYTES
 from starwright.sources.bronze import Bronze
 from starwright.sources.csv_files import read_delivery_files
-from starwright.sources.delivery import parse_lines
+from starwright.sources.delivery import accepted_rows, parse_lines
 from starwright.sources.warehouse import Warehouse
 
 
@@ -49,6 +49,13 @@ def test_the_lines_of_a_file_stay_in_many_tasks(spark, tmp_path):
     assert "Coalesce" not in plans["file_loads"]
 
 
+def test_a_line_is_split_once(spark):
+    parsed = parse_lines(lines_of(spark, "erp_cust_az12", {"one.csv": ["CR1,1980-02-29,F"]}), "erp_cust_az12")
+    plan = accepted_rows(parsed)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the rows, once for the count of faulty lines.
+    assert plan.count("split(") == 2
+
+
 def test_lines_of_files_on_storage_are_numbered_where_they_are_read(spark, tmp_path):
     (tmp_path / "one.csv").write_text("header\nCR1,DE\nCR2,US\n")
     lines = read_delivery_files(spark, str(tmp_path), "erp_loc_a101")

@@ -23,7 +23,7 @@ CLASSES = 128
 HIDDEN = 32
 SIDE = 2
 #: Positions scored, and positions learned from, at a time.
-BLOCK = 1 << 14
+BLOCK = 1 << 11
 BATCH = 512
 
 
@@ -49,7 +49,7 @@ class Network:
         """Hidden layer and log-probabilities of the classes, for rows of the four classes around a word."""
         tables, output, bias = self.parts()
         hidden = np.tanh(sum(tables[i][around[:, i]] for i in range(2 * SIDE)))
-        scores = hidden @ output + bias
+        scores = (output.T @ hidden.T + bias[:, None]).T  # so laid out, rows are summed side by side
         scores -= scores.max(1, keepdims=True)
         return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
@@ -61,14 +61,10 @@ class Network:
         error[np.arange(len(target)), target] -= 1
         error /= len(target)
         back = (error @ output.T) * (1 - hidden**2)
-        slope = np.zeros_like(self.weights)
-        to_tables, to_output, to_bias = Network(slope).parts()
-        for i in range(2 * SIDE):
-            order = np.argsort(around[:, i], kind="stable")
-            seen, first = np.unique(around[order, i], return_index=True)
-            to_tables[i, seen] = np.add.reduceat(back[order], first)
-        to_output += hidden.T @ error
-        to_bias += error.sum(0)
+        back, columns = back.astype(float).ravel(), np.arange(HIDDEN)
+        places = [(HIDDEN * side[:, None] + columns).ravel() for side in around.T.astype(np.int64)]
+        to_tables = [np.bincount(at, back, tables[0].size) for at in places]
+        slope = np.concatenate([*to_tables, (hidden.T @ error).ravel(), error.sum(0)]).astype(np.float32)
         squares += slope**2
         self.weights -= rate * slope / (np.sqrt(squares) + 1e-6)
 

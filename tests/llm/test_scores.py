@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from starwright.llm.masked_lm import pseudo_likelihood
+from starwright.llm.masked_lm import CLASSES, Network, pseudo_likelihood
 from starwright.llm.quality import isotonic, score_quality
 from starwright.llm.storage import new_folder
 from starwright.llm.syncmers import anchors, fingerprint, likeness
@@ -28,6 +28,18 @@ def test_words_are_likelier_among_words_of_their_language(table, odd_rows):
     assert pseudo_likelihood(table([])).count() == 0 and pseudo_likelihood(table(odd_rows)).count() == len(odd_rows)
 
 
+def test_a_training_step_changes_only_the_classes_seen_and_lowers_the_loss():
+    network, rng = Network.new(), np.random.default_rng(1)
+    around, target = rng.integers(0, 9, (300, 4)).astype(np.uint8), rng.integers(0, 5, 300)
+    loss = [-network.forward(around)[1][np.arange(300), target].mean()]
+    before = network.parts()[0].copy()
+    network.learn(around, target, np.full(len(network.weights), 1e-3, np.float32), 0.01)
+    loss.append(-network.forward(around)[1][np.arange(300), target].mean())
+    changed = (network.parts()[0] != before).any(2)
+    assert loss[1] < loss[0]
+    assert [set(np.flatnonzero(c)) for c in changed] == [set(around[:, i]) for i in range(4)] and changed.shape[1] == CLASSES + 1
+
+
 def test_quality_is_learned_from_the_allowed_labels(spark, table, odd_rows):
     rng = random.Random(0)
     good = [(i, " ".join(rng.choices(LEFT + RIGHT, k=40)) + ".") for i in range(10, 210)]

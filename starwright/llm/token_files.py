@@ -188,8 +188,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                part = batch.slice(start, 2000)
+            for start in range(0, batch.num_rows, 8000):
+                part = batch.slice(start, 8000)
                 data, lengths_in_bytes = joined(part.column(3))
                 sizes = part.column(2).to_numpy()
                 blocks = -(-sizes // BLOCK)

@@ -93,6 +93,11 @@ class Encoder:
         for w in words.difference(known):
             if len(w) > REMEMBERED_LENGTH:
                 continue
+            if w.isascii() and w.isalpha():  # most words
+                if w not in known:
+                    spelled = self.before + (w.lower() if self.ascii_lower else w)
+                    known[w] = array("I", [t.id for t in self.tokenize(spelled)]).tobytes()
+                continue
             line, end, next_line = w.partition("\n")
             ids = self.word(line, True)
             if end and ids is not None:

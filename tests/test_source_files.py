@@ -67,3 +67,15 @@ def test_a_task_reads_a_bounded_part_of_a_table(spark, tmp_path):
     spark.range(3_000_000).select(F.xxhash64("id").alias("value")).coalesce(1).write.parquet(f"{tmp_path}/numbers.parquet")
     assert Bronze(spark, str(tmp_path))["numbers"].rdd.getNumPartitions() >= 2
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == READ_BYTES
+
+
+def test_small_shuffled_partitions_are_merged_up_to_a_bound(spark, tmp_path):
+    Bronze(spark, str(tmp_path))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 32)
+    try:
+        # About 60 MB, which would make four tasks, one for each core.
+        values = spark.range(6_000_000).select(F.xxhash64("id").alias("value")).repartition("value")
+        assert values.rdd.getNumPartitions() >= 7
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
